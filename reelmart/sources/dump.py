@@ -97,6 +97,52 @@ def bad_lines(lines: DataFrame) -> DataFrame:
     return out
 
 
+def classify(lines: DataFrame) -> DataFrame:
+    """Every line with its kind and, for bad data lines, reason and field.
+
+    Header lines and good lines have NULL reason; lines of files of an
+    unknown kind are bad with reason 'unknown_kind'.
+    """
+    none = F.lit(None).cast("string")
+    parts = [parse_kind(lines, k).select(*LINE_COLUMNS, F.lit(k.kind).alias("kind"),
+                                         "reason", "field")
+             for k in DUMP_KINDS.values()]
+    kinded = with_kind(lines)
+    parts.append(kinded.filter(F.col("line_number") == 1)
+                 .select(*LINE_COLUMNS, "kind", none.alias("reason"), none.alias("field")))
+    parts.append(kinded.filter(~F.col("kind").isin(list(DUMP_KINDS)) & (F.col("line_number") != 1))
+                 .select(*LINE_COLUMNS, "kind", F.lit("unknown_kind").alias("reason"),
+                         none.alias("field")))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def file_tallies(classified: DataFrame) -> DataFrame:
+    """Per file: file_lines, data_lines and first_bad_line of classified lines.
+
+    Only counts and a minimum, so it can be kept as streaming state and
+    merged in any order.
+    """
+    data = F.col("line_number") != 1
+    return classified.groupBy("file_name", "kind").agg(
+        F.count(F.lit(1)).alias("file_lines"),
+        F.sum(F.when(data, 1).otherwise(0)).alias("data_lines"),
+        F.min(F.when(F.col("reason").isNotNull(), F.col("line_number"))).alias("first_bad_line"))
+
+
+def outcome_columns(tallies: DataFrame) -> DataFrame:
+    """Report columns from per-file tallies."""
+    failed = F.col("first_bad_line").isNotNull()
+    return tallies.select(
+        "file_name", "kind", F.col("file_lines").cast("bigint").alias("file_lines"),
+        F.col("data_lines").cast("bigint").alias("data_lines"),
+        F.when(failed, F.lit("failed")).otherwise(F.lit("loaded")).alias("status"),
+        F.col("first_bad_line").cast("bigint").alias("first_bad_line"),
+        F.when(failed, F.lit(0)).otherwise(F.col("data_lines")).cast("bigint").alias("loaded_rows"))
+
+
 def file_outcomes(lines: DataFrame, bad: DataFrame | None = None) -> DataFrame:
     """Per file: kind, file_lines, data_lines, status, first_bad_line, loaded_rows.
 

@@ -26,13 +26,16 @@ class ImportTables:
         return getattr(self, name)
 
 
+def cast_to_schema(df: DataFrame, name: str) -> DataFrame:
+    """The declared columns of import table ``name``, cast to their types."""
+    schema = IMPORT_SCHEMAS[name]
+    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One table of ``folder``, its columns cast to the declared types."""
     df = spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
-    schema = IMPORT_SCHEMAS.get(name)
-    if schema is None:
-        return df
-    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+    return cast_to_schema(df, name) if name in IMPORT_SCHEMAS else df
 
 
 def read_imports(spark: SparkSession, folder: str) -> ImportTables:
