@@ -44,11 +44,12 @@ def with_surrogate_key(df: DataFrame, key: str, order_by: list[str],
     return keyed.select(value.cast("bigint").alias(key), *df.columns)
 
 
-def null_safe_match(left: DataFrame, right: DataFrame, cols: list[str]) -> Column:
-    """Join condition that treats NULL as equal to NULL on every column."""
+def null_safe_match(left: DataFrame, right: DataFrame, cols: list[str],
+                    right_cols: list[str] | None = None) -> Column:
+    """Join condition that treats NULL as equal to NULL on every column pair."""
     cond = None
-    for c in cols:
-        term = left[c].eqNullSafe(right[c])
+    for c, rc in zip(cols, right_cols or cols):
+        term = left[c].eqNullSafe(right[rc])
         cond = term if cond is None else cond & term
     return cond
 
@@ -57,8 +58,10 @@ def new_rows(existing: DataFrame, candidates: DataFrame, cols: list[str]) -> Dat
     """Distinct ``cols`` of ``candidates`` that ``existing`` does not hold.
 
     NULL equals NULL, so repeating an insert never duplicates a row that
-    contains NULLs.  Still planned as an equi-join.
+    contains NULLs.  Still planned as an equi-join.  The existing side is
+    renamed, so both inputs may derive from the same table.
     """
     distinct = candidates.select(*cols).dropDuplicates(cols)
-    present = existing.select(*cols)
-    return distinct.join(present, null_safe_match(distinct, present, cols), "left_anti")
+    renamed = [f"__present_{c}" for c in cols]
+    present = existing.select(*[F.col(c).alias(r) for c, r in zip(cols, renamed)])
+    return distinct.join(present, null_safe_match(distinct, present, cols, renamed), "left_anti")

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from reelmart.functions.catalogue import century_of, decade_of
 from reelmart.functions.lists import nth_item
-from reelmart.operators.keys import null_safe_match, with_surrogate_key
+from reelmart.operators.keys import with_surrogate_key
 from reelmart.plans.staging import stage_name_basics, stage_ratings, stage_title_basics
 from reelmart.schemas import WAREHOUSE_TABLES
 from reelmart.sources.tables import ImportTables
@@ -112,6 +112,9 @@ def fact_title_ratings(ratings: DataFrame, titles: DataFrame) -> DataFrame:
         "title_key", F.col("start_year").alias("date_key"), "average_rating", "num_votes")
 
 
+_ROLE = ["category", "job", "character_name"]
+
+
 def fact_title_principals(principals: DataFrame, titles: DataFrame, people: DataFrame,
                           roles: DataFrame) -> DataFrame:
     """Credits resolved to title, person and role keys; unknown titles or people drop out.
@@ -121,8 +124,10 @@ def fact_title_principals(principals: DataFrame, titles: DataFrame, people: Data
     """
     c = principals.select("tconst", "ordering", "nconst", "category", "job",
                           F.col("characters").alias("character_name"))
-    r = roles.select("role_key", "category", "job", "character_name")
-    with_role = c.join(r, null_safe_match(c, r, ["category", "job", "character_name"])) \
+    # Renamed, as the roles may derive from the same credits in one plan.
+    r = roles.select("role_key", *[F.col(k).alias(f"r_{k}") for k in _ROLE])
+    matches = [c[k].eqNullSafe(r[f"r_{k}"]) for k in _ROLE]
+    with_role = c.join(r, matches[0] & matches[1] & matches[2]) \
         .select("tconst", "ordering", "nconst", "role_key")
     p = people.select(F.col("nconstid"), "person_key")
     with_person = with_role.join(p, with_role.nconst == p.nconstid) \
