@@ -1,4 +1,9 @@
-"""Text codecs of the dump format: tab-separated fields with backslash escapes."""
+"""Text codecs of the dump format: tab-separated fields with backslash escapes.
+
+The expressions are written as Spark SQL text over a named column, so a
+parser of many fields is planned with one call per column instead of one
+per operator.
+"""
 
 from __future__ import annotations
 
@@ -9,24 +14,46 @@ from pyspark.sql import functions as F
 NULL_MARKER = "\\N"
 
 
-def decode_escapes(field: Column) -> Column:
-    """Decode the dump's backslash escapes: \\\\ to \\, \\t tab, \\n newline, \\r return.
+def sql_string(text: str) -> str:
+    """``text`` as a Spark SQL string literal."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def quoted_name(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
+def decode_escapes_sql(field: str) -> str:
+    """SQL decoding the dump's backslash escapes in column ``field``.
 
-    Escapes are read left to right: splitting on the two-character sequence
-    ``\\\\`` first leaves pieces in which every backslash starts an escape of
-    its own, so ``\\\\t`` decodes to the text ``\\t`` and not to a tab.
-    Unknown escapes stay as they are.
+    \\\\ becomes \\, \\t tab, \\n newline, \\r return.  Escapes are read left to
+    right: splitting on the two-character sequence \\\\ first leaves pieces
+    in which every backslash starts an escape of its own, so \\\\t decodes to
+    the text \\t and not to a tab.  Unknown escapes stay as they are.
     """
-    pieces = F.split(field, r"\\\\", -1)
-    decoded = F.transform(pieces, lambda p: F.regexp_replace(
-        F.regexp_replace(F.regexp_replace(p, r"\\t", "\t"), r"\\n", "\n"), r"\\r", "\r"))
-    return F.when(F.instr(field, "\\") > 0, F.array_join(decoded, "\\")).otherwise(field)
+    f = quoted_name(field)
+    piece = "p"
+    for escape, char in (("t", "\t"), ("n", "\n"), ("r", "\r")):
+        piece = f"regexp_replace({piece}, {sql_string(chr(92) * 2 + escape)}, {sql_string(char)})"
+    backslash = sql_string("\\")
+    return (f"CASE WHEN instr({f}, {backslash}) > 0 THEN array_join(transform("
+            f"split({f}, {sql_string(chr(92) * 4)}, -1), p -> {piece}), {backslash}) ELSE {f} END")
+
+
+def dump_value_sql(field: str) -> str:
+    """SQL of a raw dump field as text: the bare NULL marker is NULL, the rest decoded."""
+    f = quoted_name(field)
+    return f"CASE WHEN {f} = {sql_string(NULL_MARKER)} THEN NULL ELSE {decode_escapes_sql(field)} END"
+
+
+def decode_escapes(field: str) -> Column:
+    """Column ``field`` with the dump's backslash escapes decoded."""
+    return F.expr(decode_escapes_sql(field))
 
 
-def dump_value(field: Column) -> Column:
-    """A raw dump field as text: the bare NULL marker is NULL, the rest is decoded."""
-    return F.when(field == F.lit(NULL_MARKER), F.lit(None).cast("string")) \
-            .otherwise(decode_escapes(field))
+def dump_value(field: str) -> Column:
+    """Column ``field`` as dump text: the bare NULL marker is NULL, the rest decoded."""
+    return F.expr(dump_value_sql(field))
 
 
 def quote_tsv_field(value: Column) -> Column:

@@ -85,8 +85,14 @@ def fact_title_principals(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def build_warehouse(spark: SparkSession, folder: str) -> DataFrame:
-    """Full refresh into a new folder; returns table_name, row_count."""
+    """Full refresh into a new folder; returns table_name, row_count.
+
+    The new build replaces the session's current one for ``folder``, so the
+    queries that follow read this refresh.
+    """
     result = build.build_warehouse(_imports(spark, folder), fresh_folder(spark, "build"))
+    with _lock:
+        _builds[(spark.sparkContext.applicationId, folder.rstrip("/"))] = result.path
     return result.row_counts
 
 

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -52,21 +54,38 @@ def reconcile_row_counts(lines: DataFrame) -> DataFrame:
 def import_dataset(lines: DataFrame, path: str) -> ImportResult:
     """Import every dump file into the new folder ``path``.
 
-    Stores the quarantined lines (``_bad_lines``) first; the per-file report
-    (``_report``) is derived from them, and the typed rows of every loaded
-    file go to one table per kind.  The bad lines are parsed once and read
-    back, so each step reads the stored result.
+    Each kind's lines are parsed once and kept (memory, spilling to disk)
+    for the run: the quarantined lines (``_bad_lines``) are stored first,
+    the per-file report (``_report``) is derived from them, and the typed
+    rows of every loaded file go to one table per kind.  A lost cached block
+    is recomputed from the same input, so the result cannot change.
     """
     spark = lines.sparkSession
     root = path.rstrip("/")
-    malformed_dump_lines(lines).write.mode("errorifexists").parquet(f"{root}/_bad_lines")
-    bad = spark.read.parquet(f"{root}/_bad_lines")
-    dump.file_outcomes(lines, bad).select(*REPORT_COLUMNS) \
-        .write.mode("errorifexists").parquet(f"{root}/_report")
-    report = spark.read.parquet(f"{root}/_report")
-    for kind in DUMP_KINDS.values():
-        dump.loaded_rows(lines, kind, report) \
-            .write.mode("errorifexists").parquet(f"{root}/{kind.table}")
+    parsed = {k.kind: dump.parse_kind(lines, k).persist(StorageLevel.MEMORY_AND_DISK)
+              for k in DUMP_KINDS.values()}
+    try:
+        bad = [p.filter(F.col("reason").isNotNull())
+                .select("file_name", "line_number", "reason", "field", "line")
+               for p in parsed.values()]
+        bad.append(dump.with_kind(lines)
+                   .filter(~F.col("kind").isin(list(DUMP_KINDS)) & (F.col("line_number") != 1))
+                   .select("file_name", "line_number", F.lit("unknown_kind").alias("reason"),
+                           F.lit(None).cast("string").alias("field"), "line"))
+        reduce(DataFrame.unionByName, bad).write.mode("errorifexists").parquet(f"{root}/_bad_lines")
+        stored_bad = spark.read.parquet(f"{root}/_bad_lines")
+        dump.file_outcomes(lines, stored_bad).select(*REPORT_COLUMNS) \
+            .write.mode("errorifexists").parquet(f"{root}/_report")
+        report = spark.read.parquet(f"{root}/_report")
+        failed_files = report.filter(F.col("status") == "failed").select("file_name")
+        for kind in DUMP_KINDS.values():
+            parsed[kind.kind].filter(F.col("reason").isNull()) \
+                .join(failed_files, "file_name", "left_anti") \
+                .select("file_name", "line_number", *kind.columns) \
+                .write.mode("errorifexists").parquet(f"{root}/{kind.table}")
+    finally:
+        for p in parsed.values():
+            p.unpersist()
     failed = report.filter(F.col("status") == "failed").limit(1).count() > 0
     return ImportResult(report=report, failed=failed, path=root)
 
@@ -82,11 +101,13 @@ def normalize_untyped_titles(lines: DataFrame) -> DataFrame:
     rows = (dump.with_kind(lines)
             .filter((F.col("kind") == kind.kind) & (F.col("line_number") != 1))
             .withColumn("__f", F.split("line", "\t", -1))
-            .filter(F.size("__f") == len(names)))
+            .filter(F.size("__f") == len(names))
+            .select("file_name", "line_number",
+                    *[F.col("__f")[i].alias(f"__r{i}") for i in range(len(names))]))
     ints = {"startYear", "endYear", "runtimeMinutes"}
     cols = []
     for i, name in enumerate(names):
-        text = dump_value(F.try_element_at(F.col("__f"), F.lit(i + 1)))
+        text = dump_value(f"__r{i}")
         if name in ints:
             text = lenient_int(text)
         elif name == "isAdult":

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from reelmart.functions.text import NULL_MARKER, dump_value
+from reelmart.functions.text import NULL_MARKER, dump_value_sql, quoted_name, sql_string
 from reelmart.schemas import DUMP_KINDS, DumpKind
 
 _INT = r"^[+-]?[0-9]+$"
@@ -36,21 +36,21 @@ def with_kind(lines: DataFrame) -> DataFrame:
     return lines.withColumn("kind", kind_of(F.col("file_name")))
 
 
-def _typed(text: Column, dtype: T.DataType) -> tuple[Column, Column | None, str | None]:
-    """(typed value, failure test, failure reason) of one decoded field."""
+def _typed_sql(text: str, dtype: T.DataType) -> tuple[str, str | None]:
+    """(SQL of the typed value, failure reason) of decoded column ``text``."""
+    d = quoted_name(text)
     if isinstance(dtype, T.IntegerType):
-        value = F.when(text.rlike(_INT), text.try_cast("int"))
-        return value, text.isNotNull() & value.isNull(), "bad_integer"
+        return f"CASE WHEN {d} RLIKE {sql_string(_INT)} THEN try_cast({d} AS INT) END", "bad_integer"
     if isinstance(dtype, T.DecimalType):
-        target = f"decimal({dtype.precision},{dtype.scale})"
-        value = F.when(text.rlike(_DECIMAL), text.try_cast(target))
-        return value, text.isNotNull() & value.isNull(), "bad_decimal"
+        target = f"DECIMAL({dtype.precision},{dtype.scale})"
+        return (f"CASE WHEN {d} RLIKE {sql_string(_DECIMAL)} THEN try_cast({d} AS {target}) END",
+                "bad_decimal")
     if isinstance(dtype, T.BooleanType):
-        low = F.lower(text)
-        value = F.when(low.isin(_BOOLEANS_TRUE), F.lit(True)) \
-                 .when(low.isin(_BOOLEANS_FALSE), F.lit(False))
-        return value, text.isNotNull() & value.isNull(), "bad_boolean"
-    return text, None, None
+        yes = ", ".join(sql_string(v) for v in _BOOLEANS_TRUE)
+        no = ", ".join(sql_string(v) for v in _BOOLEANS_FALSE)
+        return (f"CASE WHEN lower({d}) IN ({yes}) THEN true WHEN lower({d}) IN ({no}) THEN false END",
+                "bad_boolean")
+    return d, None
 
 
 def parse_kind(lines: DataFrame, kind: DumpKind) -> DataFrame:
@@ -58,32 +58,35 @@ def parse_kind(lines: DataFrame, kind: DumpKind) -> DataFrame:
 
     Returns file_name, line_number, line, the typed columns and
     ``reason``/``field`` of the leftmost failure (both NULL for a good line).
-    Header lines (line 1) are left out.
+    Header lines (line 1) are left out.  The raw field, its decoded text and
+    its typed value are separate projections, so each is computed once per
+    field and the failure tests reuse them.
     """
-    rows = (with_kind(lines)
-            .filter(F.col("file_name").startswith(kind.kind + ".")
-                    & (F.col("kind") == kind.kind) & (F.col("line_number") != 1))
-            .withColumn("__f", F.split(F.col("line"), "\t", -1)))
     fields = kind.schema.fields
-    raw = [F.try_element_at(F.col("__f"), F.lit(i + 1)) for i in range(len(fields))]
-    count_ok = F.size("__f") == len(fields)
-    typed, checks = [], []
-    for f, r in zip(fields, raw):
-        text = dump_value(r)
-        value, bad, reason = _typed(text, f.dataType)
+    n = len(fields)
+    rows = lines.filter(F.col("file_name").startswith(kind.kind + ".")
+                        & (kind_of(F.col("file_name")) == kind.kind)
+                        & (F.col("line_number") != 1))
+    raw = rows.selectExpr(*LINE_COLUMNS, f"split(line, {sql_string(chr(9))}, -1) AS __f") \
+        .selectExpr(*LINE_COLUMNS, "size(__f) AS __n",
+                    *[f"try_element_at(__f, {i + 1}) AS __r{i}" for i in range(n)])
+    decoded = raw.selectExpr("*", *[f"{dump_value_sql(f'__r{i}')} AS __d{i}" for i in range(n)])
+    typed_exprs, checks = [], []
+    for i, f in enumerate(fields):
+        value, reason = _typed_sql(f"__d{i}", f.dataType)
+        typed_exprs.append(f"{value} AS __v{i}")
         if not f.nullable:
-            checks.append((r == F.lit(NULL_MARKER), "null_required", f.name))
-        if bad is not None:
-            checks.append((bad, reason, f.name))
-        typed.append(value.alias(f.name))
-    reason = F.when(~count_ok, F.lit("field_count"))
-    field = F.when(~count_ok, F.lit(None).cast("string"))
-    for test, why, name in checks:
-        reason = reason.when(test, F.lit(why))
-        field = field.when(test, F.lit(name))
-    return rows.select(*LINE_COLUMNS,
-                       *[F.when(count_ok, c).alias(f.name) for c, f in zip(typed, fields)],
-                       reason.alias("reason"), field.alias("field"))
+            checks.append((f"__r{i} = {sql_string(NULL_MARKER)}", "null_required", f.name))
+        if reason is not None:
+            checks.append((f"__d{i} IS NOT NULL AND __v{i} IS NULL", reason, f.name))
+    typed = decoded.selectExpr("*", *typed_exprs)
+    reason = " ".join([f"CASE WHEN __n <> {n} THEN 'field_count'"]
+                      + [f"WHEN {test} THEN '{why}'" for test, why, _ in checks] + ["END"])
+    field = " ".join([f"CASE WHEN __n <> {n} THEN NULL"]
+                     + [f"WHEN {test} THEN {sql_string(name)}" for test, _, name in checks] + ["END"])
+    outputs = [f"CAST(CASE WHEN __n = {n} THEN __v{i} END AS {f.dataType.simpleString()}) "
+               f"AS {quoted_name(f.name)}" for i, f in enumerate(fields)]
+    return typed.selectExpr(*LINE_COLUMNS, *outputs, f"{reason} AS reason", f"{field} AS field")
 
 
 def bad_lines(lines: DataFrame) -> DataFrame:

@@ -4,8 +4,6 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import functions as F
-
 from reelmart.functions.text import dump_value
 from reelmart.plans import imports
 from reelmart.sources.files import read_dump_files, read_tsv_export, to_tsv_lines
@@ -23,7 +21,7 @@ def lines_df(spark, files: dict[str, list[str]]):
 def test_field_values(spark):
     raw = ['"Open quote', "", "\\N", "a\\\\b", "\\\\N", "x\\ty", "\\\\t", "tab\\"]
     df = spark.createDataFrame([(r,) for r in raw], "f string")
-    got = [r[0] for r in df.select(dump_value(F.col("f"))).collect()]
+    got = [r[0] for r in df.select(dump_value("f")).collect()]
     assert got == ['"Open quote', "", None, "a\\b", "\\N", "x\ty", "\\t", "tab\\"]
 
 
