@@ -13,6 +13,7 @@ from reelmart.functions.text import dump_value
 from reelmart.operators.keys import new_rows, with_surrogate_key
 from reelmart.plans.staging import lenient_flag, lenient_int
 from reelmart.schemas import DUMP_KINDS, IMPORT_SCHEMAS
+from reelmart.session import run_concurrently
 from reelmart.sources import dump
 from reelmart.sources.files import to_tsv_lines
 
@@ -78,11 +79,13 @@ def import_dataset(lines: DataFrame, path: str) -> ImportResult:
             .write.mode("errorifexists").parquet(f"{root}/_report")
         report = spark.read.parquet(f"{root}/_report")
         failed_files = report.filter(F.col("status") == "failed").select("file_name")
-        for kind in DUMP_KINDS.values():
+        def store(kind) -> None:
             parsed[kind.kind].filter(F.col("reason").isNull()) \
                 .join(failed_files, "file_name", "left_anti") \
                 .select("file_name", "line_number", *kind.columns) \
                 .write.mode("errorifexists").parquet(f"{root}/{kind.table}")
+
+        run_concurrently({k.kind: (lambda k=k: store(k)) for k in DUMP_KINDS.values()})
     finally:
         for p in parsed.values():
             p.unpersist()

@@ -12,6 +12,7 @@ from reelmart.operators.distribution import approx_percentiles, box_stats
 from reelmart.operators.ranking import top_k
 from reelmart.plans import olap, stats
 from reelmart.plans.warehouse import Warehouse
+from reelmart.session import run_concurrently
 
 PANEL_SIZE = 15
 
@@ -116,10 +117,13 @@ def refresh_reports(wh: Warehouse, path: str) -> DataFrame:
     """
     spark = wh.dim_date.sparkSession
     root = path.rstrip("/")
-    counts = []
-    for name, df in dashboard_tables(wh).items():
+
+    def store(name: str, df: DataFrame) -> DataFrame:
         df.write.mode("errorifexists").parquet(f"{root}/{name}")
-        counts.append(spark.read.parquet(f"{root}/{name}")
-                      .agg(F.count(F.lit(1)).alias("row_count"))
-                      .select(F.lit(name).alias("report"), "row_count"))
-    return reduce(lambda a, b: a.unionByName(b), counts)
+        return (spark.read.parquet(f"{root}/{name}")
+                .agg(F.count(F.lit(1)).alias("row_count"))
+                .select(F.lit(name).alias("report"), "row_count"))
+
+    counts = run_concurrently({name: (lambda n=name, df=df: store(n, df))
+                               for name, df in dashboard_tables(wh).items()})
+    return reduce(lambda a, b: a.unionByName(b), counts.values())

@@ -19,6 +19,7 @@ from reelmart.functions.lists import nth_item
 from reelmart.operators.keys import with_surrogate_key
 from reelmart.plans.staging import stage_name_basics, stage_ratings, stage_title_basics
 from reelmart.schemas import WAREHOUSE_TABLES
+from reelmart.session import run_concurrently
 from reelmart.sources.tables import ImportTables
 
 
@@ -179,19 +180,28 @@ def write_table(df: DataFrame, path: str, name: str) -> DataFrame:
 def write_warehouse(imports: ImportTables, path: str) -> Warehouse:
     """Build and store the warehouse in the new folder ``path``.
 
-    Dimensions are written and read back first; the facts are then resolved
-    against the stored dimensions, so they use the keys of the same run.
+    The four dimensions are written (concurrently) and read back first; the
+    facts are then resolved against the stored dimensions, so they use the
+    keys of the same run.
     """
-    d_date = write_table(dim_date(imports.title_basics_import), path, "dim_date")
-    d_person = write_table(dim_person(imports.name_basics_import), path, "dim_person")
-    d_role = write_table(dim_role(imports.principals), path, "dim_role")
-    d_title = write_table(dim_title(imports.title_basics_import, imports.episode, imports.akas),
-                          path, "dim_title")
-    f_ratings = write_table(fact_title_ratings(imports.ratings, d_title), path,
-                            "fact_title_ratings")
-    f_credits = write_table(fact_title_principals(imports.principals, d_title, d_person, d_role),
-                            path, "fact_title_principals")
-    return Warehouse(d_date, d_person, d_role, d_title, f_ratings, f_credits)
+    dims = run_concurrently({
+        "dim_date": lambda: write_table(dim_date(imports.title_basics_import), path, "dim_date"),
+        "dim_person": lambda: write_table(dim_person(imports.name_basics_import), path,
+                                          "dim_person"),
+        "dim_role": lambda: write_table(dim_role(imports.principals), path, "dim_role"),
+        "dim_title": lambda: write_table(dim_title(imports.title_basics_import, imports.episode,
+                                                   imports.akas), path, "dim_title"),
+    })
+    d_title, d_person, d_role = dims["dim_title"], dims["dim_person"], dims["dim_role"]
+    facts = run_concurrently({
+        "fact_title_ratings": lambda: write_table(fact_title_ratings(imports.ratings, d_title),
+                                                  path, "fact_title_ratings"),
+        "fact_title_principals": lambda: write_table(
+            fact_title_principals(imports.principals, d_title, d_person, d_role), path,
+            "fact_title_principals"),
+    })
+    return Warehouse(dims["dim_date"], d_person, d_role, d_title, facts["fact_title_ratings"],
+                     facts["fact_title_principals"])
 
 
 def row_counts(wh: Warehouse) -> DataFrame:

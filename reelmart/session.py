@@ -67,3 +67,19 @@ def local_path(path: str) -> str:
         while path.startswith("//"):
             path = path[1:]
     return os.path.abspath(path)
+
+
+def run_concurrently(tasks: dict, max_workers: int = 4) -> dict:
+    """Run independent Spark actions from a few driver threads at once.
+
+    Each task is a callable that submits its own jobs (a write, a count);
+    Spark schedules the concurrent jobs over the free executor cores.
+    Returns each task's result by name; the first failure is raised.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    if len(tasks) <= 1 or max_workers <= 1:
+        return {name: task() for name, task in tasks.items()}
+    with ThreadPoolExecutor(max_workers=min(max_workers, len(tasks))) as pool:
+        futures = {name: pool.submit(task) for name, task in tasks.items()}
+        return {name: future.result() for name, future in futures.items()}
