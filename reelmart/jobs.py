@@ -22,8 +22,7 @@ _lock = threading.Lock()
 _builds: dict[tuple[str, str], str] = {}
 
 
-def warehouse(spark: SparkSession, folder: str) -> Warehouse:
-    """The session's stored warehouse built from ``folder`` (built on first use)."""
+def _build_path(spark: SparkSession, folder: str) -> str:
     key = (spark.sparkContext.applicationId, folder.rstrip("/"))
     with _lock:
         path = _builds.get(key)
@@ -31,7 +30,12 @@ def warehouse(spark: SparkSession, folder: str) -> Warehouse:
             path = fresh_folder(spark, "warehouse")
             wh_plans.write_warehouse(read_imports(spark, folder), path)
             _builds[key] = path
-    return wh_plans.read_warehouse(spark, path)
+    return path
+
+
+def warehouse(spark: SparkSession, folder: str) -> Warehouse:
+    """The session's stored warehouse built from ``folder`` (built on first use)."""
+    return wh_plans.read_warehouse(spark, _build_path(spark, folder))
 
 
 def _imports(spark: SparkSession, folder: str) -> ImportTables:
@@ -123,7 +127,8 @@ def width_violations(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def fact_load_rejects(spark: SparkSession, folder: str) -> DataFrame:
-    return quality.fact_load_rejects(_imports(spark, folder))
+    """The rows the session's build dropped, as stored beside its facts."""
+    return wh_plans.read_rejects(spark, _build_path(spark, folder))
 
 
 # OLAP queries

@@ -89,7 +89,12 @@ def import_dataset(lines: DataFrame, path: str) -> ImportResult:
     finally:
         for p in parsed.values():
             p.unpersist()
-    failed = report.filter(F.col("status") == "failed").limit(1).count() > 0
+    # One row marking the run: 'failed' when any file failed.
+    failed_count = F.count_if(F.col("status") == "failed")
+    report.agg(F.when(failed_count > 0, "failed").otherwise("loaded").alias("status"),
+               failed_count.alias("failed_files"), F.count(F.lit(1)).alias("files")) \
+        .write.mode("errorifexists").parquet(f"{root}/_status")
+    failed = spark.read.parquet(f"{root}/_status").first()["status"] == "failed"
     return ImportResult(report=report, failed=failed, path=root)
 
 

@@ -13,11 +13,17 @@ from pyspark.sql import functions as F
 
 from reelmart.operators.integrity import duplicate_keys, null_counts, orphans, width_counts
 from reelmart.plans.warehouse import Warehouse
+from reelmart.plans.warehouse import fact_load_rejects
 from reelmart.schemas import (COLUMN_WIDTHS, REQUIRED_COLUMNS, SOURCE_KEYS, SOURCE_REFERENCES,
                               WAREHOUSE_KEYS, WAREHOUSE_REFERENCES)
 from reelmart.sources.tables import ImportTables
 
 
+# The fact build computes its rejects; they are a check of the import tables too.
+__all__ = ["source_key_duplicates", "source_orphans", "warehouse_key_duplicates",
+           "warehouse_orphans", "null_violations", "width_violations", "fact_load_rejects"]
+
+
 def _union(parts: list[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), parts)
 
@@ -110,30 +116,3 @@ def width_violations(wh: Warehouse) -> DataFrame:
              .select(F.lit(table).alias("table_name"), "column_name", "max_length", "violations")
              for table, widths in by_table.items()]
     return _union(parts)
-
-
-def fact_load_rejects(imports: ImportTables) -> DataFrame:
-    """Rating and credit rows the fact build drops, each with its first reason.
-
-    Ratings: 'unknown_title', else 'no_start_year'.  Credits: 'unknown_title',
-    else 'null_person', else 'unknown_person'.  Repeated rows are kept.
-    source_table, tconst, ordering, nconst, reason.
-    """
-    titles = imports.title_basics_import.select(F.col("tconst").alias("t_id"),
-                                                F.col("startYear").alias("t_year"))
-    people = imports.name_basics_import.select(F.col("nconst").alias("p_id"))
-    r = imports.ratings.join(titles, F.col("tconst") == F.col("t_id"), "left")
-    rated = r.select(
-        F.lit("ratings").alias("source_table"), "tconst", F.lit(None).cast("int").alias("ordering"),
-        F.lit(None).cast("string").alias("nconst"),
-        F.when(F.col("t_id").isNull(), F.lit("unknown_title"))
-         .when(F.col("t_year").isNull(), F.lit("no_start_year")).alias("reason"))
-    c = (imports.principals.join(titles.select("t_id"), F.col("tconst") == F.col("t_id"), "left")
-         .join(people, F.col("nconst") == F.col("p_id"), "left"))
-    credited = c.select(
-        F.lit("principals").alias("source_table"), "tconst", "ordering", "nconst",
-        F.when(F.col("t_id").isNull(), F.lit("unknown_title"))
-         .when(F.col("nconst").isNull(), F.lit("null_person"))
-         .when(F.col("p_id").isNull(), F.lit("unknown_person")).alias("reason"))
-    return rated.filter(F.col("reason").isNotNull()).unionByName(
-        credited.filter(F.col("reason").isNotNull()))

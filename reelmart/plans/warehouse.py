@@ -138,6 +138,36 @@ def fact_title_principals(principals: DataFrame, titles: DataFrame, people: Data
         "title_key", "person_key", "role_key", F.col("ordering").alias("principal_ordering"))
 
 
+REJECTS_TABLE = "_rejects"
+
+
+def fact_load_rejects(imports: ImportTables) -> DataFrame:
+    """Rating and credit rows the fact build drops, each with its first reason.
+
+    Ratings: 'unknown_title', else 'no_start_year'.  Credits: 'unknown_title',
+    else 'null_person', else 'unknown_person'.  Repeated rows are kept.
+    source_table, tconst, ordering, nconst, reason.
+    """
+    titles = imports.title_basics_import.select(F.col("tconst").alias("t_id"),
+                                                F.col("startYear").alias("t_year"))
+    people = imports.name_basics_import.select(F.col("nconst").alias("p_id"))
+    r = imports.ratings.join(titles, F.col("tconst") == F.col("t_id"), "left")
+    rated = r.select(
+        F.lit("ratings").alias("source_table"), "tconst", F.lit(None).cast("int").alias("ordering"),
+        F.lit(None).cast("string").alias("nconst"),
+        F.when(F.col("t_id").isNull(), F.lit("unknown_title"))
+         .when(F.col("t_year").isNull(), F.lit("no_start_year")).alias("reason"))
+    c = (imports.principals.join(titles.select("t_id"), F.col("tconst") == F.col("t_id"), "left")
+         .join(people, F.col("nconst") == F.col("p_id"), "left"))
+    credited = c.select(
+        F.lit("principals").alias("source_table"), "tconst", "ordering", "nconst",
+        F.when(F.col("t_id").isNull(), F.lit("unknown_title"))
+         .when(F.col("nconst").isNull(), F.lit("null_person"))
+         .when(F.col("p_id").isNull(), F.lit("unknown_person")).alias("reason"))
+    return rated.filter(F.col("reason").isNotNull()).unionByName(
+        credited.filter(F.col("reason").isNotNull()))
+
+
 def build_frames(imports: ImportTables) -> Warehouse:
     """All six tables from the import tables; dimensions are keyed and stored first."""
     d_date = dim_date(imports.title_basics_import)
@@ -167,6 +197,11 @@ def read_warehouse(spark: SparkSession, path: str) -> Warehouse:
     return Warehouse(**{t: spark.read.parquet(f"{root}/{t}") for t in WAREHOUSE_TABLES})
 
 
+def read_rejects(spark: SparkSession, path: str) -> DataFrame:
+    """The rows the facts of a stored build dropped."""
+    return spark.read.parquet(f"{path.rstrip('/')}/{REJECTS_TABLE}")
+
+
 def write_table(df: DataFrame, path: str, name: str) -> DataFrame:
     """Store one table under ``path/name`` and return it read back."""
     target = f"{path.rstrip('/')}/{name}"
@@ -194,6 +229,8 @@ def write_warehouse(imports: ImportTables, path: str) -> Warehouse:
     })
     d_title, d_person, d_role = dims["dim_title"], dims["dim_person"], dims["dim_role"]
     facts = run_concurrently({
+        # The rows the facts drop, kept beside them, so nothing vanishes silently.
+        "rejects": lambda: write_table(fact_load_rejects(imports), path, REJECTS_TABLE),
         "fact_title_ratings": lambda: write_table(fact_title_ratings(imports.ratings, d_title),
                                                   path, "fact_title_ratings"),
         "fact_title_principals": lambda: write_table(
