@@ -131,6 +131,14 @@ def fact_load_rejects(spark: SparkSession, folder: str) -> DataFrame:
     return wh_plans.read_rejects(spark, _build_path(spark, folder))
 
 
+def crew_without_credit(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.crew_without_credit(_imports(spark, folder))
+
+
+def known_for_orphans(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.known_for_orphans(_imports(spark, folder))
+
+
 # OLAP queries
 
 def top_rated_titles(spark: SparkSession, folder: str) -> DataFrame:

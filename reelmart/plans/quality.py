@@ -21,7 +21,8 @@ from reelmart.sources.tables import ImportTables
 
 # The fact build computes its rejects; they are a check of the import tables too.
 __all__ = ["source_key_duplicates", "source_orphans", "warehouse_key_duplicates",
-           "warehouse_orphans", "null_violations", "width_violations", "fact_load_rejects"]
+           "warehouse_orphans", "null_violations", "width_violations", "fact_load_rejects",
+           "crew_without_credit", "known_for_orphans"]
 
 
 def _union(parts: list[DataFrame]) -> DataFrame:
@@ -116,3 +117,41 @@ def width_violations(wh: Warehouse) -> DataFrame:
              .select(F.lit(table).alias("table_name"), "column_name", "max_length", "violations")
              for table, widths in by_table.items()]
     return _union(parts)
+
+
+def crew_without_credit(imports: ImportTables) -> DataFrame:
+    """Crew-listed directors and writers with no matching credit.
+
+    One row per distinct (tconst, category, nconst) taken from the crew's
+    director and writer lists for which no credit of that title, person and
+    category exists: tconst, category ('director' or 'writer'), nconst.
+    Empty list elements are ignored.  The lists are exploded on the
+    executors, and the credits side is reduced to distinct keys before the
+    anti join.
+    """
+    from reelmart.plans.staging import stage_crew
+
+    crew = stage_crew(imports.crew_import)
+    listed = crew.select("tconst", F.explode("directors").alias("nconst"),
+                         F.lit("director").alias("category")) \
+        .unionByName(crew.select("tconst", F.explode("writers").alias("nconst"),
+                                 F.lit("writer").alias("category")))
+    listed = listed.filter(F.col("nconst") != "").dropDuplicates(["tconst", "category", "nconst"])
+    credited = imports.principals.filter(F.col("category").isin("director", "writer")
+                                         & F.col("nconst").isNotNull()) \
+        .select("tconst", "category", "nconst").dropDuplicates(["tconst", "category", "nconst"])
+    return listed.join(credited, ["tconst", "category", "nconst"], "left_anti") \
+        .select("tconst", "category", "nconst")
+
+
+def known_for_orphans(imports: ImportTables) -> DataFrame:
+    """Known-for title ids of people that name no title: value, referencing_rows.
+
+    ``referencing_rows`` counts the list items holding the id.  Empty list
+    elements are ignored.
+    """
+    from reelmart.plans.staging import stage_name_basics
+
+    items = stage_name_basics(imports.name_basics_import) \
+        .select(F.explode("known_for_titles").alias("tconst")).filter(F.col("tconst") != "")
+    return orphans(items, "tconst", imports.title_basics_import, "tconst")
