@@ -15,7 +15,8 @@ from reelmart.operators.distribution import box_stats
 from reelmart.plans import olap, quality, reports, stats
 from reelmart.plans.staging import normalize_values
 from reelmart.plans.warehouse import dim_date
-from reelmart.functions.stats import p_value
+from reelmart.functions.stats import p_value, student_t_cdf
+from reelmart.functions.text import decode_escapes
 from tests.helpers import credit, imports_from, person, title, warehouse_from
 
 
@@ -253,3 +254,21 @@ def test_top15_cuts_after_ordering_the_whole_input(spark):
     top = reports.top15_rated_titles(wh).collect()
     assert [r.rank for r in top] == list(range(1, 16))
     assert [tuple(r)[1:] for r in top] == [tuple(r) for r in full[:15]]
+
+
+def test_student_t_cdf_is_symmetric(spark):
+    row = spark.range(1).select(
+        student_t_cdf(F.lit(0.0), F.lit(7)).alias("zero"),
+        student_t_cdf(F.lit(1.5), F.lit(7)).alias("up"),
+        student_t_cdf(F.lit(-1.5), F.lit(7)).alias("down"),
+        student_t_cdf(F.lit(1.5), F.lit(0)).alias("no_df")).collect()[0]
+    assert row.zero == pytest.approx(0.5, abs=1e-12)
+    assert row.up + row.down == pytest.approx(1.0, abs=1e-12)
+    assert row.up == pytest.approx(0.911351, abs=1e-6)
+    assert row.no_df is None
+
+
+def test_decode_escapes_keeps_null_marker_text(spark):
+    df = spark.createDataFrame([("\\N",), ("\\N",), ("a\\\\b",)], "f string")
+    got = [r[0] for r in df.select(decode_escapes("f")).collect()]
+    assert got == ["\\N", "\\N", "a\\b"]
