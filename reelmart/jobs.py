@@ -16,7 +16,9 @@ from reelmart.plans import build, imports, olap, quality, reports, stats, stagin
 from reelmart.plans import warehouse as wh_plans
 from reelmart.plans.warehouse import Warehouse
 from reelmart.session import fresh_folder
-from reelmart.sources.tables import ImportTables, read_dump_lines, read_imports
+from reelmart.sources.tables import ImportTables, cast_to_schema, read_dump_lines, read_imports
+from reelmart.streaming import dump_import, rating_facts, type_counts
+from reelmart.streaming.common import parquet_stream
 
 _lock = threading.Lock()
 _builds: dict[tuple[str, str], str] = {}
@@ -362,7 +364,6 @@ def export_dim_person_tsv(spark: SparkSession, folder: str) -> DataFrame:
 def _stream_source(spark: SparkSession, folder: str, name: str) -> DataFrame:
     # A file stream needs a folder or a glob; this glob matches exactly the
     # table's file (or folder) of that name.
-    from reelmart.streaming.common import parquet_stream
     path = f"{folder.rstrip('/')}/{name}.parque[t]"
     schema = spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet").schema
     return parquet_stream(spark, path, schema)
@@ -370,7 +371,6 @@ def _stream_source(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 def stream_dump_import(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the dump lines through the incremental import; return the file report."""
-    from reelmart.streaming import dump_import
     lines = _stream_source(spark, folder, "dump_lines") \
         .select("file_name", "line_number", "line")
     folders = dump_import.DumpStreamFolders(fresh_folder(spark, "dump-stream"))
@@ -379,8 +379,6 @@ def stream_dump_import(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_rating_facts(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the ratings into rating facts against the stored title dimension."""
-    from reelmart.sources.tables import cast_to_schema
-    from reelmart.streaming import rating_facts
     ratings = cast_to_schema(_stream_source(spark, folder, "ratings"), "ratings")
     root = fresh_folder(spark, "rating-stream")
     return rating_facts.stream_rating_facts(ratings, warehouse(spark, folder).dim_title,
@@ -389,8 +387,6 @@ def stream_rating_facts(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_title_type_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the titles into running counts by broad type and title type."""
-    from reelmart.sources.tables import cast_to_schema
-    from reelmart.streaming import type_counts
     titles = cast_to_schema(_stream_source(spark, folder, "title_basics_import"),
                             "title_basics_import")
     root = fresh_folder(spark, "type-count-stream")

@@ -191,12 +191,34 @@ _SORT_WITHIN = {
 }
 
 
-def read_warehouse(spark: SparkSession, path: str) -> Warehouse:
-    """The six tables of a stored build."""
+COUNTS_TABLE = "_row_counts"
+
+
+class IncompleteBuild(RuntimeError):
+    """Raised when a build folder lacks its completion marker."""
+
+
+def read_warehouse(spark: SparkSession, path: str, require_complete: bool = True) -> Warehouse:
+    """The six tables of a stored build.
+
+    A build writes its row counts last; a folder without them is a stopped
+    run and is refused unless ``require_complete`` is false.
+    """
     root = path.rstrip("/")
+    if require_complete:
+        try:
+            spark.read.parquet(f"{root}/{COUNTS_TABLE}").schema
+        except Exception as error:
+            raise IncompleteBuild(f"{root} has no {COUNTS_TABLE}: not a finished build") from error
     return Warehouse(**{t: spark.read.parquet(f"{root}/{t}") for t in WAREHOUSE_TABLES})
 
 
+def read_row_counts(spark: SparkSession, path: str) -> DataFrame:
+    """table_name, row_count of a stored build."""
+    return spark.read.parquet(f"{path.rstrip('/')}/{COUNTS_TABLE}") \
+        .select("table_name", F.col("row_count").cast("bigint"))
+
+
 def read_rejects(spark: SparkSession, path: str) -> DataFrame:
     """The rows the facts of a stored build dropped."""
     return spark.read.parquet(f"{path.rstrip('/')}/{REJECTS_TABLE}")
@@ -217,7 +239,8 @@ def write_warehouse(imports: ImportTables, path: str) -> Warehouse:
 
     The four dimensions are written (concurrently) and read back first; the
     facts are then resolved against the stored dimensions, so they use the
-    keys of the same run.
+    keys of the same run.  The row counts are written last and mark the
+    folder as a finished build.
     """
     dims = run_concurrently({
         "dim_date": lambda: write_table(dim_date(imports.title_basics_import), path, "dim_date"),
@@ -237,8 +260,11 @@ def write_warehouse(imports: ImportTables, path: str) -> Warehouse:
             fact_title_principals(imports.principals, d_title, d_person, d_role), path,
             "fact_title_principals"),
     })
-    return Warehouse(dims["dim_date"], d_person, d_role, d_title, facts["fact_title_ratings"],
-                     facts["fact_title_principals"])
+    wh = Warehouse(dims["dim_date"], d_person, d_role, d_title, facts["fact_title_ratings"],
+                   facts["fact_title_principals"])
+    # The completion marker, written last.
+    row_counts(wh).write.mode("errorifexists").parquet(f"{path.rstrip('/')}/{COUNTS_TABLE}")
+    return wh
 
 
 def row_counts(wh: Warehouse) -> DataFrame:

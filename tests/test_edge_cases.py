@@ -272,3 +272,11 @@ def test_decode_escapes_keeps_null_marker_text(spark):
     df = spark.createDataFrame([("\\N",), ("\\N",), ("a\\\\b",)], "f string")
     got = [r[0] for r in df.select(decode_escapes("f")).collect()]
     assert got == ["\\N", "\\N", "a\\b"]
+
+
+def test_unfinished_build_is_refused(spark, scratch):
+    from reelmart.plans.warehouse import IncompleteBuild, read_warehouse, write_table
+    wh = warehouse_from(spark, title_basics_import=[title("tt1")])
+    write_table(wh.dim_date, scratch, "dim_date")
+    with pytest.raises(IncompleteBuild):
+        read_warehouse(spark, scratch)
