@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelmart.session import checkpoint_root
+from reelmart.session import fresh_folder
 
 _ROW_ID = "__row_id"
 _PART = "__part"
@@ -17,23 +17,26 @@ def with_surrogate_key(df: DataFrame, key: str, order_by: list[str],
                        num_partitions: int | None = None) -> DataFrame:
     """Add ``key``: distinct integers 1..n, equal to the row's rank by ``order_by``.
 
-    The rows are range-partitioned and sorted by ``order_by`` (NULLs first),
-    then written to the checkpoint folder with a per-partition row id, so
-    recomputation after a lost executor cannot change any key.  A small
-    table of per-partition counts (one row per partition) gives each
-    partition its offset.  No step moves all rows into one task.  Rows that
-    tie on ``order_by`` get consecutive keys in an unspecified order.
+    The rows are range-partitioned and sorted by ``order_by`` (NULLs first)
+    and written once, with a row id, as a Parquet table under the shared
+    checkpoint folder; the id holds the partition number and the position
+    in it, so recomputation after a lost executor cannot change any key.
+    A small table of per-partition counts (one row per partition, read from
+    the id column alone) gives each partition its offset.  No step moves all
+    rows into one task.  Rows that tie on ``order_by`` get consecutive keys
+    in an unspecified order.
     """
     spark = df.sparkSession
-    checkpoint_root(spark)
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ordered = [F.col(c).asc_nulls_first() for c in order_by]
-    stored = (df.repartitionByRange(n, *ordered)
-                .sortWithinPartitions(*ordered)
-                .withColumn(_ROW_ID, F.monotonically_increasing_id())
-                .checkpoint(eager=True))
+    path = fresh_folder(spark, "keys")
+    (df.repartitionByRange(n, *ordered)
+       .sortWithinPartitions(*ordered)
+       .withColumn(_ROW_ID, F.monotonically_increasing_id())
+       .write.parquet(path))
+    stored = spark.read.parquet(path)
     part = F.shiftright(F.col(_ROW_ID), 33)
-    offsets = (stored.groupBy(part.alias(_PART)).count()
+    offsets = (stored.select(part.alias(_PART)).groupBy(_PART).count()
                .withColumn(_OFFSET, F.coalesce(
                    F.sum("count").over(Window.orderBy(_PART).rowsBetween(
                        Window.unboundedPreceding, -1)), F.lit(0)))

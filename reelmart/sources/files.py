@@ -6,25 +6,27 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelmart.functions.text import quote_tsv_field
-from reelmart.session import checkpoint_root
+from reelmart.session import fresh_folder
 
 
 def read_dump_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     """Read raw dump files as lines: file_name, line_number (1 = header), line.
 
     Files are split and read in parallel.  Within a task the lines of each
-    split arrive in file order, so the rows are stored once with a row id,
-    and a table with one row per split gives each split its first line
-    number.  Storing first keeps the numbering fixed if a task is re-run.
+    split arrive in file order, so the rows are stored once, with a row id,
+    as a Parquet table under the shared checkpoint folder, and a table with
+    one row per split gives each split its first line number.  Storing first
+    keeps the numbering fixed if a task is re-run.
     """
-    checkpoint_root(spark)
-    raw = (spark.read.text(paths)
-           .select(F.col("_metadata.file_name").alias("file_name"),
-                   F.col("_metadata.file_path").alias("__path"),
-                   F.col("_metadata.file_block_start").alias("__start"),
-                   F.col("value").alias("line"))
-           .withColumn("__row", F.monotonically_increasing_id())
-           .checkpoint(eager=True))
+    stored = fresh_folder(spark, "dump-lines")
+    (spark.read.text(paths)
+     .select(F.col("_metadata.file_name").alias("file_name"),
+             F.col("_metadata.file_path").alias("__path"),
+             F.col("_metadata.file_block_start").alias("__start"),
+             F.col("value").alias("line"))
+     .withColumn("__row", F.monotonically_increasing_id())
+     .write.parquet(stored))
+    raw = spark.read.parquet(stored)
     splits = raw.groupBy("__path", "__start").agg(F.min("__row").alias("__first_row"),
                                                   F.count(F.lit(1)).alias("__n"))
     before = F.sum("__n").over(Window.partitionBy("__path").orderBy("__start")
