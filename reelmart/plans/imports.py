@@ -15,7 +15,7 @@ from reelmart.plans.staging import lenient_flag, lenient_int
 from reelmart.schemas import DUMP_KINDS, IMPORT_SCHEMAS
 from reelmart.session import run_concurrently
 from reelmart.sources import dump
-from reelmart.sources.files import to_tsv_lines
+from reelmart.sources.files import read_dump_files, to_tsv_lines
 
 REPORT_COLUMNS = ["file_name", "kind", "data_lines", "status", "first_bad_line", "loaded_rows"]
 
@@ -98,6 +98,15 @@ def import_dataset(lines: DataFrame, path: str) -> ImportResult:
     return ImportResult(report=report, failed=failed, path=root)
 
 
+def import_files(spark, paths: str | list[str], path: str) -> ImportResult:
+    """Import raw dump files (a folder, a glob or a list) into the new folder ``path``.
+
+    The files are read and numbered in parallel, then loaded exactly as
+    :func:`import_dataset` loads a table of lines.
+    """
+    return import_dataset(read_dump_files(spark, paths), path)
+
+
 def normalize_untyped_titles(lines: DataFrame) -> DataFrame:
     """Leniently typed title lines of every title.basics file, bad files included.
 

@@ -142,3 +142,22 @@ def test_tsv_export_round_trip(spark, scratch):
     assert sorted(tuple(r) for r in back) == sorted(expected)
     lines = [r.line for r in to_tsv_lines(df).collect()]
     assert lines[0] == '1\tnm1\t"Quote ""me"""\t1950\t\t"a\tb"\t"line\nbreak"\t'
+
+
+def test_import_files_stores_loaded_kinds(spark, scratch):
+    source = os.path.join(scratch, "dump")
+    os.makedirs(source)
+    with open(os.path.join(source, "title.ratings.0000-0.tsv"), "w") as f:
+        f.write("\n".join([RATINGS_HEADER, "tt1\t7.5\t100", "tt2\t6.0\t10"]) + "\n")
+    with open(os.path.join(source, "title.ratings.0000-1.tsv"), "w") as f:
+        f.write("\n".join([RATINGS_HEADER, "tt3\t7.5\t100", "tt4\t100.0\t1"]) + "\n")
+    result = imports.import_files(spark, source, os.path.join(scratch, "out"))
+    assert result.failed
+    report = {r.file_name: (r.status, r.first_bad_line, r.loaded_rows)
+              for r in result.report.collect()}
+    assert report == {"title.ratings.0000-0.tsv": ("loaded", None, 2),
+                      "title.ratings.0000-1.tsv": ("failed", 3, 0)}
+    stored = spark.read.parquet(os.path.join(result.path, "ratings")).collect()
+    assert sorted((r.tconst, r.line_number) for r in stored) == [("tt1", 2), ("tt2", 3)]
+    bad = spark.read.parquet(os.path.join(result.path, "_bad_lines")).collect()
+    assert [(r.line_number, r.reason, r.field) for r in bad] == [(3, "bad_decimal", "averageRating")]
