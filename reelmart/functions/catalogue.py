@@ -35,3 +35,10 @@ def exact_mean(rating: Column | str) -> Column:
     """
     col = F.col(rating) if isinstance(rating, str) else rating
     return F.round(F.try_divide(F.sum(col), F.count(col)), 2).cast("decimal(4,2)")
+
+
+def exact_mean_of_parts(rating_sum: Column | str, rating_count: Column | str) -> Column:
+    """:func:`exact_mean` from partial sums and counts of the exact decimals."""
+    total = F.col(rating_sum) if isinstance(rating_sum, str) else rating_sum
+    count = F.col(rating_count) if isinstance(rating_count, str) else rating_count
+    return F.round(F.try_divide(F.sum(total), F.sum(count)), 2).cast("decimal(4,2)")

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelmart.functions.catalogue import broad_type, decade_of, exact_mean
+from reelmart.functions.catalogue import broad_type, decade_of, exact_mean, exact_mean_of_parts
 from reelmart.operators.ranking import top_k_per_group
 from reelmart.plans.warehouse import Warehouse
 from reelmart.schemas import FILM_TYPES, TELEVISION_TYPES
@@ -103,48 +103,72 @@ def credit_rating_pairs(wh: Warehouse, min_votes: int = 5000, role: str | None =
     filtered and small), then on person; a person holding many credits is a
     skewed key, which the adaptive planner splits.
     """
+    credits = rated_credits(wh, min_votes, role, with_category)
+    people = wh.dim_person.select("person_key", "primary_name")
+    extra = ["category"] if with_category else []
+    return credits.join(people, "person_key") \
+        .select("title_key", "primary_name", *extra, "average_rating")
+
+
+def rated_credits(wh: Warehouse, min_votes: int = 5000, role: str | None = None,
+                  with_category: bool = False) -> DataFrame:
+    """Credits of titles above the vote floor with the rating: title_key, person_key,
+    (category,) average_rating.  Partitioned by title after the ratings join."""
     ratings = wh.fact_title_ratings.filter(F.col("num_votes") > min_votes) \
         .select("title_key", "average_rating")
     credits = wh.fact_title_principals.select("title_key", "person_key", "role_key")
-    extra = []
     if role is not None or with_category:
         roles = wh.dim_role.select("role_key", "category")
         if role is not None:
             roles = roles.filter(F.col("category") == role)
         credits = credits.join(roles, "role_key")
-        extra = ["category"] if with_category else []
-    people = wh.dim_person.select("person_key", "primary_name")
-    return (credits.join(ratings, "title_key").join(people, "person_key")
-            .select("title_key", "primary_name", *extra, "average_rating"))
+    extra = ["category"] if with_category else []
+    return credits.join(ratings, "title_key").select("title_key", "person_key", *extra,
+                                                     "average_rating")
 
 
-def _leaderboard(pairs: DataFrame, groups: list[str], min_titles: int) -> DataFrame:
-    # count_distinct is planned as a partial aggregate on (groups, title_key)
-    # first, which spreads one name's credits over many tasks.
-    return (pairs.groupBy(*groups)
-            .agg(F.count_distinct("title_key").alias("number_of_titles"),
-                 exact_mean("average_rating").alias("average_ratings_of_titles"))
+def _leaderboard(wh: Warehouse, min_votes: int, role: str | None, groups: list[str],
+                 min_titles: int) -> DataFrame:
+    """Distinct titles and exact mean rating per name (and category).
+
+    The pairs are first summed per (person, title): the rows are already
+    partitioned by title after the ratings join, so this needs no shuffle,
+    and a person credited many times on one title leaves one row.  Only
+    then are names joined and the per-(name, title) partial sums merged, so
+    namesakes sharing a title count it once.
+    """
+    keys = [g for g in groups if g != "primary_name"]
+    credits = rated_credits(wh, min_votes, role, with_category="category" in keys)
+    per_title = credits.groupBy(*keys, "person_key", "title_key").agg(
+        F.sum("average_rating").alias("rating_sum"),
+        F.count("average_rating").alias("rating_count"))
+    people = wh.dim_person.select("person_key", "primary_name")
+    per_name_title = per_title.join(people, "person_key").groupBy(*groups, "title_key").agg(
+        F.sum("rating_sum").alias("rating_sum"), F.sum("rating_count").alias("rating_count"))
+    return (per_name_title.groupBy(*groups)
+            .agg(F.count(F.lit(1)).alias("number_of_titles"),
+                 exact_mean_of_parts("rating_sum", "rating_count")
+                 .alias("average_ratings_of_titles"))
             .filter(F.col("number_of_titles") >= min_titles))
 
 
 def person_leaderboard(wh: Warehouse, min_votes: int = 5000, min_titles: int = 5) -> DataFrame:
     """Names ranked by distinct well-voted titles, with the mean rating per credit."""
-    pairs = credit_rating_pairs(wh, min_votes)
-    return _leaderboard(pairs, ["primary_name"], min_titles).orderBy(*leaderboard_order())
+    return _leaderboard(wh, min_votes, None, ["primary_name"], min_titles) \
+        .orderBy(*leaderboard_order())
 
 
 def person_leaderboard_by_role(wh: Warehouse, min_votes: int = 5000, role: str = "director",
                                min_titles: int = 5) -> DataFrame:
     """The person leaderboard over credits of one role category only."""
-    pairs = credit_rating_pairs(wh, min_votes, role)
-    return _leaderboard(pairs, ["primary_name"], min_titles).orderBy(*leaderboard_order())
+    return _leaderboard(wh, min_votes, role, ["primary_name"], min_titles) \
+        .orderBy(*leaderboard_order())
 
 
 def leaderboard_all_roles(wh: Warehouse, min_votes: int = 5000, min_titles: int = 5) -> DataFrame:
     """The by-role leaderboard for every non-NULL category at once."""
-    pairs = credit_rating_pairs(wh, min_votes, with_category=True) \
-        .filter(F.col("category").isNotNull())
-    return _leaderboard(pairs, ["category", "primary_name"], min_titles) \
+    return _leaderboard(wh, min_votes, None, ["category", "primary_name"], min_titles) \
+        .filter(F.col("category").isNotNull()) \
         .orderBy(F.col("category"), *leaderboard_order())
 
 
@@ -180,32 +204,46 @@ def films_per_decade(wh: Warehouse, min_votes: int = 5000, min_rating: float = 6
             .agg(F.count(F.lit(1)).alias("number_of_films")).orderBy("decade"))
 
 
-def _episode_pairs(wh: Warehouse, series: DataFrame) -> DataFrame:
+def _season_parts(wh: Warehouse) -> DataFrame:
+    """Rated episodes summed per (parent series id, season): count, rating sum and count.
+
+    Summing before the join to the series means a series with a very large
+    share of all episodes reaches the join as one row per season.
+    """
     episodes = wh.dim_title.filter(F.col("parent_tconst").isNotNull()
                                    & F.col("season_number").isNotNull()) \
         .select("title_key", "parent_tconst", "season_number")
     rated = wh.fact_title_ratings.select("title_key", "average_rating").join(episodes, "title_key")
-    return rated.join(series, rated.parent_tconst == series.series_id)
+    return rated.groupBy("parent_tconst", "season_number").agg(
+        F.count(F.lit(1)).alias("episodes"), F.sum("average_rating").alias("rating_sum"),
+        F.count("average_rating").alias("rating_count"))
+
+
+def _season_ratings(wh: Warehouse, series: DataFrame, groups: list[str]) -> DataFrame:
+    parts = _season_parts(wh)
+    joined = parts.join(series, parts.parent_tconst == series.series_id)
+    return joined.groupBy(*groups).agg(
+        F.sum("episodes").cast("bigint").alias("number_of_episodes"),
+        exact_mean_of_parts("rating_sum", "rating_count").alias("season_rating"))
 
 
 def season_ratings(wh: Warehouse, series_name: str = "Steins;Gate") -> DataFrame:
-    """Rated episodes and exact mean rating per season of the series with that title."""
+    """Rated episodes and exact mean rating per season of the series with that title.
+
+    Same-titled series merge; a series with two title rows counts its
+    episodes twice.
+    """
     series = wh.dim_title.filter(F.col("primary_title") == series_name) \
         .select(F.col("tconstid").alias("series_id"))
-    return (_episode_pairs(wh, series).groupBy("season_number")
-            .agg(F.count(F.lit(1)).alias("number_of_episodes"),
-                 exact_mean("average_rating").alias("season_rating"))
-            .orderBy("season_number"))
+    return _season_ratings(wh, series, ["season_number"]).orderBy("season_number")
 
 
 def season_ratings_all_series(wh: Warehouse) -> DataFrame:
     """Per-season episode counts and mean ratings for every series title at once."""
     series = wh.dim_title.filter(F.col("primary_title").isNotNull()) \
         .select(F.col("tconstid").alias("series_id"), F.col("primary_title").alias("series_title"))
-    return (_episode_pairs(wh, series).groupBy("series_title", "season_number")
-            .agg(F.count(F.lit(1)).alias("number_of_episodes"),
-                 exact_mean("average_rating").alias("season_rating"))
-            .orderBy("series_title", "season_number"))
+    return _season_ratings(wh, series, ["series_title", "season_number"]) \
+        .orderBy("series_title", "season_number")
 
 
 def genre_ratings(wh: Warehouse, min_votes: int = 5000) -> DataFrame:

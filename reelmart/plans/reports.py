@@ -88,8 +88,12 @@ def approx_votes_percentiles(wh: Warehouse) -> DataFrame:
 def approx_person_title_counts(wh: Warehouse, min_votes: int = 5000,
                                relative_error: float = 0.02) -> DataFrame:
     """Estimated distinct well-voted titles per name (HyperLogLog++ per group)."""
-    pairs = olap.credit_rating_pairs(wh, min_votes)
-    return pairs.groupBy("primary_name").agg(
+    # Distinct (person, title) pairs first: the rows are already partitioned by
+    # title after the ratings join, and repeated credits collapse before the
+    # shuffle on person.
+    pairs = olap.rated_credits(wh, min_votes).select("person_key", "title_key").distinct()
+    people = wh.dim_person.select("person_key", "primary_name")
+    return pairs.join(people, "person_key").groupBy("primary_name").agg(
         F.approx_count_distinct("title_key", relative_error).cast("bigint").alias("approx_titles"))
 
 
