@@ -1,4 +1,7 @@
-"""Builders of small hand-made catalogue tables for tests."""
+"""Builders of small hand-made catalogue tables for tests.
+
+Every title, person and credit they build is made up for the tests.
+"""
 
 from __future__ import annotations
 

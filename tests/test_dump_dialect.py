@@ -8,6 +8,8 @@ from reelmart.functions.text import dump_value
 from reelmart.plans import imports
 from reelmart.sources.files import read_dump_files, read_tsv_export, to_tsv_lines
 
+# All dump lines in these tests are made up for the test; the bad ones are
+# deliberately malformed.
 RATINGS_HEADER = "tconst\taverageRating\tnumVotes"
 TITLES_HEADER = ("tconst\ttitleType\tprimaryTitle\toriginalTitle\tisAdult\tstartYear\tendYear"
                  "\truntimeMinutes\tgenres")
