@@ -20,28 +20,48 @@ from reelmart.sources.tables import ImportTables, cast_to_schema, read_dump_line
 from reelmart.streaming import dump_import, rating_facts, type_counts
 from reelmart.streaming.common import parquet_stream
 
-_lock = threading.Lock()
+_lock = threading.RLock()
 _builds: dict[tuple[str, str], str] = {}
+_opened: dict[tuple[str, str], object] = {}
+
+
+def _key(spark: SparkSession, name: str) -> tuple[str, str]:
+    return spark.sparkContext.applicationId, name.rstrip("/")
+
+
+def _opened_once(spark: SparkSession, kind: str, name: str, open_fn):
+    # Opening a table lists its files and reads its footers; stored builds
+    # never change, and a session reads its input folders once.
+    key = (kind,) + _key(spark, name)
+    with _lock:
+        if key not in _opened:
+            _opened[key] = open_fn()
+        return _opened[key]
 
 
 def _build_path(spark: SparkSession, folder: str) -> str:
-    key = (spark.sparkContext.applicationId, folder.rstrip("/"))
+    key = _key(spark, folder)
     with _lock:
         path = _builds.get(key)
         if path is None:
             path = fresh_folder(spark, "warehouse")
-            wh_plans.write_warehouse(read_imports(spark, folder), path)
+            wh_plans.write_warehouse(_imports(spark, folder), path)
             _builds[key] = path
     return path
 
 
 def warehouse(spark: SparkSession, folder: str) -> Warehouse:
     """The session's stored warehouse built from ``folder`` (built on first use)."""
-    return wh_plans.read_warehouse(spark, _build_path(spark, folder))
+    path = _build_path(spark, folder)
+    return _opened_once(spark, "warehouse", path, lambda: wh_plans.read_warehouse(spark, path))
 
 
 def _imports(spark: SparkSession, folder: str) -> ImportTables:
-    return read_imports(spark, folder)
+    return _opened_once(spark, "imports", folder, lambda: read_imports(spark, folder))
+
+
+def _dump_lines(spark: SparkSession, folder: str) -> DataFrame:
+    return _opened_once(spark, "dump_lines", folder, lambda: read_dump_lines(spark, folder))
 
 
 # Staging and warehouse tables
@@ -130,7 +150,8 @@ def width_violations(spark: SparkSession, folder: str) -> DataFrame:
 
 def fact_load_rejects(spark: SparkSession, folder: str) -> DataFrame:
     """The rows the session's build dropped, as stored beside its facts."""
-    return wh_plans.read_rejects(spark, _build_path(spark, folder))
+    path = _build_path(spark, folder)
+    return _opened_once(spark, "rejects", path, lambda: wh_plans.read_rejects(spark, path))
 
 
 def crew_without_credit(spark: SparkSession, folder: str) -> DataFrame:
@@ -287,12 +308,12 @@ def significance_all_tails(spark: SparkSession, folder: str) -> DataFrame:
 
 def import_dataset(spark: SparkSession, folder: str) -> DataFrame:
     """Import every dump file into a new folder; one report row per file."""
-    lines = read_dump_lines(spark, folder)
+    lines = _dump_lines(spark, folder)
     return imports.import_dataset(lines, fresh_folder(spark, "import")).report
 
 
 def _read_kind(spark: SparkSession, folder: str, kind: str) -> DataFrame:
-    return imports.read_kind(read_dump_lines(spark, folder), kind)
+    return imports.read_kind(_dump_lines(spark, folder), kind)
 
 
 def read_title_basics_tsv(spark: SparkSession, folder: str) -> DataFrame:
@@ -324,15 +345,15 @@ def read_principals_tsv(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def malformed_dump_lines(spark: SparkSession, folder: str) -> DataFrame:
-    return imports.malformed_dump_lines(read_dump_lines(spark, folder))
+    return imports.malformed_dump_lines(_dump_lines(spark, folder))
 
 
 def reconcile_row_counts(spark: SparkSession, folder: str) -> DataFrame:
-    return imports.reconcile_row_counts(read_dump_lines(spark, folder))
+    return imports.reconcile_row_counts(_dump_lines(spark, folder))
 
 
 def normalize_untyped_titles(spark: SparkSession, folder: str) -> DataFrame:
-    return imports.normalize_untyped_titles(read_dump_lines(spark, folder))
+    return imports.normalize_untyped_titles(_dump_lines(spark, folder))
 
 
 def merge_new_titles(spark: SparkSession, folder: str) -> DataFrame:
