@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
@@ -66,14 +65,7 @@ def import_dataset(lines: DataFrame, path: str) -> ImportResult:
     parsed = {k.kind: dump.parse_kind(lines, k).persist(StorageLevel.MEMORY_AND_DISK)
               for k in DUMP_KINDS.values()}
     try:
-        bad = [p.filter(F.col("reason").isNotNull())
-                .select("file_name", "line_number", "reason", "field", "line")
-               for p in parsed.values()]
-        bad.append(dump.with_kind(lines)
-                   .filter(~F.col("kind").isin(list(DUMP_KINDS)) & (F.col("line_number") != 1))
-                   .select("file_name", "line_number", F.lit("unknown_kind").alias("reason"),
-                           F.lit(None).cast("string").alias("field"), "line"))
-        reduce(DataFrame.unionByName, bad).write.mode("errorifexists").parquet(f"{root}/_bad_lines")
+        dump.bad_lines(lines, parsed).write.mode("errorifexists").parquet(f"{root}/_bad_lines")
         stored_bad = spark.read.parquet(f"{root}/_bad_lines")
         dump.file_outcomes(lines, stored_bad).select(*REPORT_COLUMNS) \
             .write.mode("errorifexists").parquet(f"{root}/_report")

@@ -162,6 +162,9 @@ dump_bad_lines AS (
     UNION ALL SELECT file_name, line_number, reason, field, line FROM parsed_ratings WHERE reason IS NOT NULL
     UNION ALL SELECT file_name, line_number, reason, field, line FROM parsed_name_basics_import WHERE reason IS NOT NULL
     UNION ALL SELECT file_name, line_number, reason, field, line FROM parsed_principals WHERE reason IS NOT NULL
+    UNION ALL SELECT file_name, line_number, 'unknown_kind', NULL, line FROM dump_kinded
+    WHERE kind NOT IN ('title.akas', 'title.basics', 'title.crew', 'title.episode', 'title.ratings',
+                       'name.basics', 'title.principals') AND line_number <> 1
 ),
 dump_file_outcomes AS (
     SELECT f.file_name, f.kind, CAST(f.file_lines AS BIGINT) AS file_lines,

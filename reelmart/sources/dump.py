@@ -89,11 +89,24 @@ def parse_kind(lines: DataFrame, kind: DumpKind) -> DataFrame:
     return typed.selectExpr(*LINE_COLUMNS, *outputs, f"{reason} AS reason", f"{field} AS field")
 
 
-def bad_lines(lines: DataFrame) -> DataFrame:
-    """Every bad data line: file_name, line_number, reason, field, line."""
-    parts = [parse_kind(lines, k).filter(F.col("reason").isNotNull())
-                 .select("file_name", "line_number", "reason", "field", "line")
-             for k in DUMP_KINDS.values()]
+def unknown_kind_lines(lines: DataFrame) -> DataFrame:
+    """Data lines of files whose kind has no schema: they can never load."""
+    return (with_kind(lines)
+            .filter(~F.col("kind").isin(list(DUMP_KINDS)) & (F.col("line_number") != 1))
+            .select("file_name", "line_number", F.lit("unknown_kind").alias("reason"),
+                    F.lit(None).cast("string").alias("field"), "line"))
+
+
+def bad_lines(lines: DataFrame, parsed: dict[str, DataFrame] | None = None) -> DataFrame:
+    """Every bad data line: file_name, line_number, reason, field, line.
+
+    ``parsed`` may hold each kind's :func:`parse_kind` result, to reuse it.
+    """
+    parsed = parsed or {k.kind: parse_kind(lines, k) for k in DUMP_KINDS.values()}
+    parts = [p.filter(F.col("reason").isNotNull())
+              .select("file_name", "line_number", "reason", "field", "line")
+             for p in parsed.values()]
+    parts.append(unknown_kind_lines(lines))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -113,9 +126,8 @@ def classify(lines: DataFrame) -> DataFrame:
     kinded = with_kind(lines)
     parts.append(kinded.filter(F.col("line_number") == 1)
                  .select(*LINE_COLUMNS, "kind", none.alias("reason"), none.alias("field")))
-    parts.append(kinded.filter(~F.col("kind").isin(list(DUMP_KINDS)) & (F.col("line_number") != 1))
-                 .select(*LINE_COLUMNS, "kind", F.lit("unknown_kind").alias("reason"),
-                         none.alias("field")))
+    parts.append(unknown_kind_lines(lines).select(*LINE_COLUMNS, kind_of(F.col("file_name"))
+                                                  .alias("kind"), "reason", "field"))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -149,26 +161,14 @@ def outcome_columns(tallies: DataFrame) -> DataFrame:
 def file_outcomes(lines: DataFrame, bad: DataFrame | None = None) -> DataFrame:
     """Per file: kind, file_lines, data_lines, status, first_bad_line, loaded_rows.
 
-    Files of an unknown kind fail at their first data line, since no schema
-    can load them.
+    ``bad`` may hold the file's bad lines already found (see :func:`bad_lines`).
     """
     bad = bad_lines(lines) if bad is None else bad
     first_bad = bad.groupBy("file_name").agg(F.min("line_number").alias("first_bad_line"))
-    known = F.col("kind").isin(list(DUMP_KINDS))
     files = (with_kind(lines).groupBy("file_name", "kind")
              .agg(F.count(F.lit(1)).alias("file_lines"),
-                  F.count_if(F.col("line_number") != 1).alias("data_lines"),
-                  F.min(F.when(F.col("line_number") != 1, F.col("line_number")))
-                   .alias("first_data_line")))
-    joined = files.join(first_bad, "file_name", "left")
-    first = F.when(known, F.col("first_bad_line")).otherwise(F.col("first_data_line"))
-    failed = first.isNotNull()
-    return joined.select(
-        "file_name", "kind", F.col("file_lines").cast("bigint").alias("file_lines"),
-        F.col("data_lines").cast("bigint").alias("data_lines"),
-        F.when(failed, F.lit("failed")).otherwise(F.lit("loaded")).alias("status"),
-        first.cast("bigint").alias("first_bad_line"),
-        F.when(failed, F.lit(0)).otherwise(F.col("data_lines")).cast("bigint").alias("loaded_rows"))
+                  F.count_if(F.col("line_number") != 1).alias("data_lines")))
+    return outcome_columns(files.join(first_bad, "file_name", "left"))
 
 
 def loaded_rows(lines: DataFrame, kind: DumpKind, outcomes: DataFrame | None = None) -> DataFrame:

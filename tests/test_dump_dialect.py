@@ -163,3 +163,14 @@ def test_import_files_stores_loaded_kinds(spark, scratch):
     assert sorted((r.tconst, r.line_number) for r in stored) == [("tt1", 2), ("tt2", 3)]
     bad = spark.read.parquet(os.path.join(result.path, "_bad_lines")).collect()
     assert [(r.line_number, r.reason, r.field) for r in bad] == [(3, "bad_decimal", "averageRating")]
+
+
+def test_unknown_kind_fails_at_its_first_data_line(spark):
+    lines = lines_df(spark, {"title.trivia.0-0.tsv": ["tconst\tfact", "tt1\tx", "tt2\ty"],
+                             "title.ratings.0-0.tsv": [RATINGS_HEADER, "tt1\t7.5\t100"]})
+    report = {r.file_name: (r.kind, r.status, r.first_bad_line, r.loaded_rows)
+              for r in imports.import_report(lines).collect()}
+    assert report == {"title.trivia.0-0.tsv": ("title.trivia", "failed", 2, 0),
+                      "title.ratings.0-0.tsv": ("title.ratings", "loaded", None, 1)}
+    bad = sorted((r.line_number, r.reason) for r in imports.malformed_dump_lines(lines).collect())
+    assert bad == [(2, "unknown_kind"), (3, "unknown_kind")]
