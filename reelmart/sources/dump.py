@@ -114,15 +114,15 @@ def bad_lines(lines: DataFrame, parsed: dict[str, DataFrame] | None = None) -> D
 
 
 def classify(lines: DataFrame) -> DataFrame:
-    """Every line with its kind and, for bad data lines, reason and field.
+    """Every line with its kind, its typed columns and, for bad lines, reason and field.
 
-    Header lines and good lines have NULL reason; lines of files of an
-    unknown kind are bad with reason 'unknown_kind'.
+    The typed columns of all kinds sit side by side (a column name has one
+    type in every kind), NULL where a line is of another kind.  Header lines
+    and good lines have NULL reason; lines of files of an unknown kind are
+    bad with reason 'unknown_kind'.
     """
     none = F.lit(None).cast("string")
-    parts = [parse_kind(lines, k).select(*LINE_COLUMNS, F.lit(k.kind).alias("kind"),
-                                         "reason", "field")
-             for k in DUMP_KINDS.values()]
+    parts = [parse_kind(lines, k).withColumn("kind", F.lit(k.kind)) for k in DUMP_KINDS.values()]
     kinded = with_kind(lines)
     parts.append(kinded.filter(F.col("line_number") == 1)
                  .select(*LINE_COLUMNS, "kind", none.alias("reason"), none.alias("field")))
@@ -130,7 +130,7 @@ def classify(lines: DataFrame) -> DataFrame:
                                                   .alias("kind"), "reason", "field"))
     out = parts[0]
     for p in parts[1:]:
-        out = out.unionByName(p)
+        out = out.unionByName(p, allowMissingColumns=True)
     return out
 
 

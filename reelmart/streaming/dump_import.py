@@ -2,13 +2,14 @@
 
 Two streaming queries read the same line stream:
 
-* ``landing``: every line, classified (kind, reason, field), appended to a
-  Parquet file sink, which commits each batch exactly once.
+* ``landing``: every line with its kind, its typed columns and, for a bad
+  line, the reason and field, appended to a Parquet file sink partitioned
+  by kind, which commits each batch exactly once.
 * ``status``: per-file tallies (lines, data lines, first bad line) kept in
   the state store and written as per-batch snapshots.
 
 The published tables follow from those two: a file's status is its latest
-tally, and the typed rows of a kind are the landed good lines of files that
+tally, and the typed rows of a kind are the stored good rows of files that
 have no bad line so far, so a file's rows are withdrawn as soon as a bad
 line of it arrives, however late.  Once every line has arrived the result
 equals a batch import of all lines.
@@ -77,8 +78,11 @@ def file_report(spark: SparkSession, folders: DumpStreamFolders) -> DataFrame:
 
 
 def stored_rows(spark: SparkSession, folders: DumpStreamFolders, kind: str) -> DataFrame:
-    """Typed rows of ``kind`` from files with no bad line so far."""
-    landed = spark.read.parquet(folders.landing).filter(F.col("kind") == kind) \
-        .select(*dump.LINE_COLUMNS)
+    """Typed rows of ``kind`` stored so far, from files with no bad line so far."""
+    spec = DUMP_KINDS[kind]
+    landed = spark.read.parquet(folders.landing) \
+        .filter((F.col("kind") == kind) & (F.col("line_number") != 1) & F.col("reason").isNull())
     failed = file_report(spark, folders).filter(F.col("status") == "failed").select("file_name")
-    return dump.loaded_rows(landed, DUMP_KINDS[kind]).join(failed, "file_name", "left_anti")
+    return landed.join(failed, "file_name", "left_anti").select(
+        "file_name", "line_number",
+        *[F.col(f.name).cast(f.dataType).alias(f.name) for f in spec.schema.fields])
