@@ -203,6 +203,10 @@ def season_ratings(spark: SparkSession, folder: str) -> DataFrame:
     return olap.season_ratings(warehouse(spark, folder), SAMPLE_SERIES)
 
 
+def season_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    return olap.season_gaps(warehouse(spark, folder))
+
+
 def genre_ratings(spark: SparkSession, folder: str) -> DataFrame:
     return olap.genre_ratings(warehouse(spark, folder))
 

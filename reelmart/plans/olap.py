@@ -316,3 +316,28 @@ def films_per_decade_vote_sweep(wh: Warehouse, min_rating: float = 6.0,
     return swept.select("min_votes", "decade",
                         F.col("number_of_films").cast("bigint").alias("number_of_films")) \
         .orderBy("min_votes", "decade")
+
+
+def season_gaps(wh: Warehouse) -> DataFrame:
+    """Seasons whose episode numbers have holes: a data-quality view of series.
+
+    Per (series id, season) over episode rows with both numbers set:
+    episodes (distinct episode numbers present), last_episode (the highest
+    number) and missing_episodes = numbers from 1 to the highest that no
+    episode holds.  Only seasons with missing numbers are returned.  The
+    distinct count is first taken per episode number across many tasks, so
+    one series owning many episodes does not land in one task.
+    """
+    episodes = wh.dim_title.filter(F.col("parent_tconst").isNotNull()
+                                   & F.col("season_number").isNotNull()
+                                   & F.col("episode_number").isNotNull()
+                                   & (F.col("episode_number") >= 1))
+    per_season = episodes.groupBy(F.col("parent_tconst").alias("series_tconst"), "season_number") \
+        .agg(F.count_distinct("episode_number").alias("episodes"),
+             F.max("episode_number").alias("last_episode"))
+    return (per_season.withColumn("missing_episodes",
+                                  (F.col("last_episode") - F.col("episodes")).cast("bigint"))
+            .filter(F.col("missing_episodes") > 0)
+            .select("series_tconst", "season_number", F.col("episodes").cast("bigint"),
+                    "last_episode", "missing_episodes")
+            .orderBy("series_tconst", "season_number"))
