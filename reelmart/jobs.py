@@ -203,6 +203,10 @@ def season_ratings(spark: SparkSession, folder: str) -> DataFrame:
     return olap.season_ratings(warehouse(spark, folder), SAMPLE_SERIES)
 
 
+def rating_vote_histogram(spark: SparkSession, folder: str) -> DataFrame:
+    return olap.rating_vote_histogram(warehouse(spark, folder))
+
+
 def season_gaps(spark: SparkSession, folder: str) -> DataFrame:
     return olap.season_gaps(warehouse(spark, folder))
 

@@ -341,3 +341,24 @@ def season_gaps(wh: Warehouse) -> DataFrame:
             .select("series_tconst", "season_number", F.col("episodes").cast("bigint"),
                     "last_episode", "missing_episodes")
             .orderBy("series_tconst", "season_number"))
+
+
+def rating_vote_histogram(wh: Warehouse) -> DataFrame:
+    """Rated titles per broad type and order of magnitude of their votes.
+
+    broad_type, votes_from and votes_to (a bucket holds votes in
+    [10^k, 10^(k+1)), k >= 0), titles (fact rows) and the exact mean rating.
+    Rows with NULL or non-positive votes are left out.  The data behind
+    choosing a vote floor; a handful of groups, so partial aggregation
+    leaves one row per group and task before the shuffle.
+    """
+    votes = F.col("num_votes")
+    magnitude = (F.length(votes.cast("string")) - 1).cast("int")
+    rows = wh.fact_title_ratings.filter(votes > 0).join(
+        wh.dim_title.select("title_key", broad_type("title_type").alias("broad_type")), "title_key")
+    return (rows.groupBy("broad_type", magnitude.alias("k"))
+            .agg(F.count(F.lit(1)).alias("titles"), exact_mean("average_rating").alias("mean_rating"))
+            .select("broad_type", F.pow(F.lit(10), F.col("k")).cast("bigint").alias("votes_from"),
+                    F.pow(F.lit(10), F.col("k") + 1).cast("bigint").alias("votes_to"),
+                    "titles", "mean_rating")
+            .orderBy("broad_type", "votes_from"))
