@@ -10,7 +10,9 @@ PLANNED = ["top_rated_titles", "person_leaderboard", "person_leaderboard_by_role
            "leaderboard_all_roles", "season_ratings_all_series", "top_rated_by_type_year",
            "tv_vs_film_vote_sweep", "genre_rating_box", "significance_all_tails",
            "fact_load_rejects", "malformed_dump_lines", "read_principals_tsv",
-           "source_orphans", "warehouse_key_duplicates"]
+           "source_orphans", "warehouse_key_duplicates", "crew_without_credit",
+           "known_for_orphans", "season_gaps", "rating_vote_histogram",
+           "approx_person_title_counts"]
 
 
 def plan_text(df) -> str:
