@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from reelmart.llm.components import stored
 from reelmart.llm.textbytes import mix
 
-BINS = 128
+BINS = 256
 SHINGLE_WORDS = 5
 # Bits of a stored bin, and how many bins a long holds.
 _BITS, _PER_LONG = 8, 8

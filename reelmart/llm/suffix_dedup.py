@@ -302,7 +302,7 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
                     .mapInArrow(_shared_rows, schema + ", first boolean, again boolean"), "anchors")
     wanted = shared.where("first").groupBy("doc_id").agg(
         F.collect_list(F.struct("anchor", "context", "at", "start", "size")).alias("wanted"))
-    extents = (texts.join(broadcast_if_small(stored(wanted, "contexts"), F.size("wanted") * 40), "doc_id")
+    extents = (texts.join(broadcast_if_small(stored(wanted, "contexts"), F.size("wanted") * 64), "doc_id")
                .mapInArrow(_context_rows, "anchor long, context long, at int, piece binary")
                .repartition("anchor").sortWithinPartitions("anchor", "context")
                .mapInArrow(_extent_rows(length), "anchor long, context long, behind long, ahead long"))
@@ -324,7 +324,7 @@ def cut_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """
     spans = stored(repeated_spans(docs, length), "spans")
     texts = docs.select(F.col("doc_id").cast("long"), "text")
-    return texts.join(broadcast_if_small(spans, F.size("spans") * 16), "doc_id", "left") \
+    return texts.join(broadcast_if_small(spans, F.size("spans") * 32), "doc_id", "left") \
         .mapInArrow(_cut_rows, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string")
 
 
