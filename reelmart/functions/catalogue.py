@@ -41,4 +41,6 @@ def exact_mean_of_parts(rating_sum: Column | str, rating_count: Column | str) ->
     """:func:`exact_mean` from partial sums and counts of the exact decimals."""
     total = F.col(rating_sum) if isinstance(rating_sum, str) else rating_sum
     count = F.col(rating_count) if isinstance(rating_count, str) else rating_count
-    return F.round(F.try_divide(F.sum(total), F.sum(count)), 2).cast("decimal(4,2)")
+    # Nested sums widen the decimals until the quotient keeps too few places to round once.
+    quotient = F.try_divide(F.sum(total).cast("decimal(19,1)"), F.sum(count).cast("decimal(18,0)"))
+    return F.round(quotient, 2).cast("decimal(4,2)")

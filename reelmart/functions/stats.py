@@ -18,6 +18,12 @@ def welch_t(mean_a: Column, var_a: Column, n_a: Column,
     return F.try_divide(mean_a - mean_b, F.when(se > 0, se))
 
 
+def sample_variance(x: Column) -> Column:
+    """Sample variance, exactly 0 for equal values; merged partial variances are not."""
+    constant = (F.count(x) > 1) & (F.min(x) == F.max(x))
+    return F.when(constant, F.lit(0.0)).otherwise(F.var_samp(x))
+
+
 def _regularized_beta(x: Column, a: Column, b: Column) -> Column:
     # The regularised incomplete beta function, from the JVM's commons-math3.
     return F.call_function("try_reflect", F.lit("org.apache.commons.math3.special.Beta"),

@@ -1,9 +1,10 @@
 """Ready-to-run jobs: each takes a session and the folder of catalogue tables.
 
 The folder holds ``<table>.parquet`` for the seven import tables and the
-dump lines.  Jobs over the warehouse build it once per session and folder,
-store it under the shared checkpoint folder, and read that one build from
-then on, so every job of a session sees the same surrogate keys.
+dump lines.  Inputs are opened anew by every job, so rows added to them are
+seen.  The warehouse is stored once for each state of its inputs and found
+again by later sessions; when an input changes, the next job builds anew.
+Jobs with choices, such as a vote floor or a name, take them as keywords.
 """
 
 from __future__ import annotations
@@ -15,75 +16,59 @@ from pyspark.sql import DataFrame, SparkSession
 from reelmart.plans import build, imports, olap, quality, reports, stats, staging
 from reelmart.plans import warehouse as wh_plans
 from reelmart.plans.warehouse import Warehouse
+from reelmart.schemas import IMPORT_SCHEMAS
 from reelmart.session import fresh_folder
-from reelmart.sources.tables import ImportTables, cast_to_schema, read_dump_lines, read_imports
+from reelmart.sources import store
+from reelmart.sources.tables import ImportTables, cast_to_schema, read_dump_lines, read_imports, read_table
 from reelmart.streaming import dump_import, rating_facts, type_counts
 from reelmart.streaming.common import parquet_stream
 
 _lock = threading.RLock()
-_builds: dict[tuple[str, str], str] = {}
-_opened: dict[tuple[str, str], object] = {}
-
-
-def _key(spark: SparkSession, name: str) -> tuple[str, str]:
-    return spark.sparkContext.applicationId, name.rstrip("/")
-
-
-def _opened_once(spark: SparkSession, kind: str, name: str, open_fn):
-    # Opening a table lists its files and reads its footers; stored builds
-    # never change, and a session reads its input folders once.
-    key = (kind,) + _key(spark, name)
-    with _lock:
-        if key not in _opened:
-            _opened[key] = open_fn()
-        return _opened[key]
 
 
 def _build_path(spark: SparkSession, folder: str) -> str:
-    key = _key(spark, folder)
+    """The newest finished build of the folder's present tables; built and checked if there is none."""
+    tables = [f"{folder.rstrip('/')}/{name}.parquet" for name in IMPORT_SCHEMAS]
     with _lock:
-        path = _builds.get(key)
-        if path is None:
-            path = fresh_folder(spark, "warehouse")
-            wh_plans.write_warehouse(_imports(spark, folder), path)
-            _builds[key] = path
-    return path
+        builds = store.builds_folder(spark, folder, tables)
+        found = store.newest_finished(spark, builds, "_ready")
+        return found or build.build_warehouse(_imports(spark, folder), store.next_run(builds)).path
 
 
 def warehouse(spark: SparkSession, folder: str) -> Warehouse:
-    """The session's stored warehouse built from ``folder`` (built on first use)."""
-    path = _build_path(spark, folder)
-    return _opened_once(spark, "warehouse", path, lambda: wh_plans.read_warehouse(spark, path))
+    """The stored warehouse of ``folder`` (built on first use and after its tables change)."""
+    return wh_plans.read_warehouse(spark, _build_path(spark, folder))
 
 
 def _imports(spark: SparkSession, folder: str) -> ImportTables:
-    return _opened_once(spark, "imports", folder, lambda: read_imports(spark, folder))
+    return read_imports(spark, folder)
 
 
 def _dump_lines(spark: SparkSession, folder: str) -> DataFrame:
-    return _opened_once(spark, "dump_lines", folder, lambda: read_dump_lines(spark, folder))
+    return read_dump_lines(spark, folder)
 
 
 # Staging and warehouse tables
 
 def stage_title_basics(spark: SparkSession, folder: str) -> DataFrame:
-    return staging.stage_title_basics(_imports(spark, folder).title_basics_import)
+    return staging.stage_title_basics(read_table(spark, folder, "title_basics_import"))
 
 
 def stage_crew(spark: SparkSession, folder: str) -> DataFrame:
-    return staging.stage_crew(_imports(spark, folder).crew_import)
+    return staging.stage_crew(read_table(spark, folder, "crew_import"))
 
 
 def stage_name_basics(spark: SparkSession, folder: str) -> DataFrame:
-    return staging.stage_name_basics(_imports(spark, folder).name_basics_import)
+    return staging.stage_name_basics(read_table(spark, folder, "name_basics_import"))
 
 
 def stage_ratings(spark: SparkSession, folder: str) -> DataFrame:
-    return staging.stage_ratings(_imports(spark, folder).ratings)
+    return staging.stage_ratings(read_table(spark, folder, "ratings"))
 
 
 def dim_date(spark: SparkSession, folder: str) -> DataFrame:
-    return warehouse(spark, folder).dim_date
+    """The year dimension, straight from the titles: it needs no other table."""
+    return wh_plans.dim_date(read_table(spark, folder, "title_basics_import"))
 
 
 def dim_person(spark: SparkSession, folder: str) -> DataFrame:
@@ -99,7 +84,7 @@ def dim_title(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def original_titles(spark: SparkSession, folder: str) -> DataFrame:
-    return wh_plans.original_titles(_imports(spark, folder).akas)
+    return wh_plans.original_titles(read_table(spark, folder, "akas"))
 
 
 def fact_title_ratings(spark: SparkSession, folder: str) -> DataFrame:
@@ -111,15 +96,14 @@ def fact_title_principals(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def build_warehouse(spark: SparkSession, folder: str) -> DataFrame:
-    """Full refresh into a new folder; returns table_name, row_count.
+    """Full refresh with all checks; returns table_name, row_count.
 
-    The new build replaces the session's current one for ``folder``, so the
-    queries that follow read this refresh.
+    Once finished, the new build takes the place of the earlier one for
+    every job and session that follows.
     """
-    result = build.build_warehouse(_imports(spark, folder), fresh_folder(spark, "build"))
-    with _lock:
-        _builds[(spark.sparkContext.applicationId, folder.rstrip("/"))] = result.path
-    return result.row_counts
+    tables = [f"{folder.rstrip('/')}/{name}.parquet" for name in IMPORT_SCHEMAS]
+    builds = store.builds_folder(spark, folder, tables)
+    return build.build_warehouse(_imports(spark, folder), store.next_run(builds)).row_counts
 
 
 # Integrity checks
@@ -149,9 +133,8 @@ def width_violations(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def fact_load_rejects(spark: SparkSession, folder: str) -> DataFrame:
-    """The rows the session's build dropped, as stored beside its facts."""
-    path = _build_path(spark, folder)
-    return _opened_once(spark, "rejects", path, lambda: wh_plans.read_rejects(spark, path))
+    """The rows the build dropped, as stored beside its facts."""
+    return wh_plans.read_rejects(spark, _build_path(spark, folder))
 
 
 def crew_without_credit(spark: SparkSession, folder: str) -> DataFrame:
@@ -164,24 +147,24 @@ def known_for_orphans(spark: SparkSession, folder: str) -> DataFrame:
 
 # OLAP queries
 
-def top_rated_titles(spark: SparkSession, folder: str) -> DataFrame:
-    return olap.top_rated_titles(warehouse(spark, folder))
+def top_rated_titles(spark: SparkSession, folder: str, **choices) -> DataFrame:
+    return olap.top_rated_titles(warehouse(spark, folder), **choices)
 
 
 def title_type_rollup(spark: SparkSession, folder: str) -> DataFrame:
     return olap.title_type_rollup(warehouse(spark, folder))
 
 
-def tv_vs_film(spark: SparkSession, folder: str) -> DataFrame:
-    return olap.tv_vs_film(warehouse(spark, folder))
+def tv_vs_film(spark: SparkSession, folder: str, **choices) -> DataFrame:
+    return olap.tv_vs_film(warehouse(spark, folder), **choices)
 
 
-def person_leaderboard(spark: SparkSession, folder: str) -> DataFrame:
-    return olap.person_leaderboard(warehouse(spark, folder))
+def person_leaderboard(spark: SparkSession, folder: str, **choices) -> DataFrame:
+    return olap.person_leaderboard(warehouse(spark, folder), **choices)
 
 
-def person_leaderboard_by_role(spark: SparkSession, folder: str) -> DataFrame:
-    return olap.person_leaderboard_by_role(warehouse(spark, folder))
+def person_leaderboard_by_role(spark: SparkSession, folder: str, **choices) -> DataFrame:
+    return olap.person_leaderboard_by_role(warehouse(spark, folder), **choices)
 
 
 # A name and a series title present in the catalogue tables, for the
@@ -190,17 +173,17 @@ SAMPLE_PERSON = ("self", "Oskavel Trennant")
 SAMPLE_SERIES = "Velmora Nights Live"
 
 
-def person_filmography(spark: SparkSession, folder: str) -> DataFrame:
-    role, name = SAMPLE_PERSON
+def person_filmography(spark: SparkSession, folder: str, role: str = SAMPLE_PERSON[0],
+                       name: str = SAMPLE_PERSON[1]) -> DataFrame:
     return olap.person_filmography(warehouse(spark, folder), role, name)
 
 
-def films_per_decade(spark: SparkSession, folder: str) -> DataFrame:
-    return olap.films_per_decade(warehouse(spark, folder))
+def films_per_decade(spark: SparkSession, folder: str, **choices) -> DataFrame:
+    return olap.films_per_decade(warehouse(spark, folder), **choices)
 
 
-def season_ratings(spark: SparkSession, folder: str) -> DataFrame:
-    return olap.season_ratings(warehouse(spark, folder), SAMPLE_SERIES)
+def season_ratings(spark: SparkSession, folder: str, series_name: str = SAMPLE_SERIES) -> DataFrame:
+    return olap.season_ratings(warehouse(spark, folder), series_name)
 
 
 def rating_vote_histogram(spark: SparkSession, folder: str) -> DataFrame:
@@ -211,16 +194,16 @@ def season_gaps(spark: SparkSession, folder: str) -> DataFrame:
     return olap.season_gaps(warehouse(spark, folder))
 
 
-def genre_ratings(spark: SparkSession, folder: str) -> DataFrame:
-    return olap.genre_ratings(warehouse(spark, folder))
+def genre_ratings(spark: SparkSession, folder: str, **choices) -> DataFrame:
+    return olap.genre_ratings(warehouse(spark, folder), **choices)
 
 
-def top_rated_by_type_year(spark: SparkSession, folder: str) -> DataFrame:
-    return olap.top_rated_by_type_year(warehouse(spark, folder))
+def top_rated_by_type_year(spark: SparkSession, folder: str, **choices) -> DataFrame:
+    return olap.top_rated_by_type_year(warehouse(spark, folder), **choices)
 
 
-def leaderboard_all_roles(spark: SparkSession, folder: str) -> DataFrame:
-    return olap.leaderboard_all_roles(warehouse(spark, folder))
+def leaderboard_all_roles(spark: SparkSession, folder: str, **choices) -> DataFrame:
+    return olap.leaderboard_all_roles(warehouse(spark, folder), **choices)
 
 
 def season_ratings_all_series(spark: SparkSession, folder: str) -> DataFrame:
@@ -237,20 +220,20 @@ def films_per_decade_vote_sweep(spark: SparkSession, folder: str) -> DataFrame:
 
 # Dashboard tables
 
-def top15_rated_titles(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.top15_rated_titles(warehouse(spark, folder))
+def top15_rated_titles(spark: SparkSession, folder: str, **choices) -> DataFrame:
+    return reports.top15_rated_titles(warehouse(spark, folder), **choices)
 
 
-def top15_person_leaderboard(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.top15_person_leaderboard(warehouse(spark, folder))
+def top15_person_leaderboard(spark: SparkSession, folder: str, **choices) -> DataFrame:
+    return reports.top15_person_leaderboard(warehouse(spark, folder), **choices)
 
 
-def top15_leaderboard_by_role(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.top15_leaderboard_by_role(warehouse(spark, folder))
+def top15_leaderboard_by_role(spark: SparkSession, folder: str, **choices) -> DataFrame:
+    return reports.top15_leaderboard_by_role(warehouse(spark, folder), **choices)
 
 
-def top15_filmography(spark: SparkSession, folder: str) -> DataFrame:
-    role, name = SAMPLE_PERSON
+def top15_filmography(spark: SparkSession, folder: str, role: str = SAMPLE_PERSON[0],
+                      name: str = SAMPLE_PERSON[1]) -> DataFrame:
     return reports.top15_filmography(warehouse(spark, folder), role, name)
 
 
@@ -258,8 +241,8 @@ def title_hierarchy(spark: SparkSession, folder: str) -> DataFrame:
     return reports.title_hierarchy(warehouse(spark, folder))
 
 
-def genre_rating_box(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.genre_rating_box(warehouse(spark, folder))
+def genre_rating_box(spark: SparkSession, folder: str, **choices) -> DataFrame:
+    return reports.genre_rating_box(warehouse(spark, folder), **choices)
 
 
 def approx_genre_rating_quartiles(spark: SparkSession, folder: str) -> DataFrame:
@@ -304,12 +287,12 @@ def ttest_franchise_votes(spark: SparkSession, folder: str) -> DataFrame:
     return stats.ttest_franchise_votes(warehouse(spark, folder))
 
 
-def significance_report(spark: SparkSession, folder: str) -> DataFrame:
-    return stats.significance_report(warehouse(spark, folder))
+def significance_report(spark: SparkSession, folder: str, **choices) -> DataFrame:
+    return stats.significance_report(warehouse(spark, folder), **choices)
 
 
-def significance_all_tails(spark: SparkSession, folder: str) -> DataFrame:
-    return stats.significance_all_tails(warehouse(spark, folder))
+def significance_all_tails(spark: SparkSession, folder: str, **choices) -> DataFrame:
+    return stats.significance_all_tails(warehouse(spark, folder), **choices)
 
 
 # Dump files
@@ -353,11 +336,17 @@ def read_principals_tsv(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def malformed_dump_lines(spark: SparkSession, folder: str) -> DataFrame:
-    return imports.malformed_dump_lines(_dump_lines(spark, folder))
+    """Store every bad line in a new quarantine table and return it."""
+    path = fresh_folder(spark, "quarantine")
+    imports.malformed_dump_lines(_dump_lines(spark, folder)).write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def reconcile_row_counts(spark: SparkSession, folder: str) -> DataFrame:
-    return imports.reconcile_row_counts(_dump_lines(spark, folder))
+    """Import the dump files and compare the stored rows with the lines of each file."""
+    lines, path = _dump_lines(spark, folder), fresh_folder(spark, "import")
+    imports.import_dataset(lines, path)
+    return imports.reconcile_row_counts(lines, path)
 
 
 def normalize_untyped_titles(spark: SparkSession, folder: str) -> DataFrame:
@@ -366,7 +355,7 @@ def normalize_untyped_titles(spark: SparkSession, folder: str) -> DataFrame:
 
 def merge_new_titles(spark: SparkSession, folder: str) -> DataFrame:
     """Merge the loadable dump titles into the title table; store and return it."""
-    existing = _imports(spark, folder).title_basics_import
+    existing = read_table(spark, folder, "title_basics_import")
     dump_titles = _read_kind(spark, folder, "title.basics")
     path = fresh_folder(spark, "titles")
     imports.merge_new_titles(existing, dump_titles).write.parquet(path)
@@ -388,7 +377,7 @@ def export_dim_person_tsv(spark: SparkSession, folder: str) -> DataFrame:
     return imports.export_dim_person_tsv(dim_person(spark, folder), path)
 
 
-# Streams
+# Streams: each keeps its state per input folder, so a later run takes only what is new
 
 def _stream_source(spark: SparkSession, folder: str, name: str) -> DataFrame:
     # A file stream needs a folder or a glob; this glob matches exactly the
@@ -398,18 +387,23 @@ def _stream_source(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return parquet_stream(spark, path, schema)
 
 
+def _stream_state(spark: SparkSession, folder: str, table: str, static: list[str] = ()) -> str:
+    source, *others = (f"{folder.rstrip('/')}/{name}.parquet" for name in (table, *static))
+    return store.state_folder(spark, f"stream-{table}", source, others)
+
+
 def stream_dump_import(spark: SparkSession, folder: str) -> DataFrame:
-    """Stream the dump lines through the incremental import; return the file report."""
+    """Stream the dump lines not yet imported; return the report of all files so far."""
     lines = _stream_source(spark, folder, "dump_lines") \
         .select("file_name", "line_number", "line")
-    folders = dump_import.DumpStreamFolders(fresh_folder(spark, "dump-stream"))
+    folders = dump_import.DumpStreamFolders(_stream_state(spark, folder, "dump_lines"))
     return dump_import.import_stream(lines, folders)
 
 
 def stream_rating_facts(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the ratings into rating facts against the stored title dimension."""
     ratings = cast_to_schema(_stream_source(spark, folder, "ratings"), "ratings")
-    root = fresh_folder(spark, "rating-stream")
+    root = _stream_state(spark, folder, "ratings", ["title_basics_import", "episode", "akas"])
     return rating_facts.stream_rating_facts(ratings, warehouse(spark, folder).dim_title,
                                             f"{root}/facts", f"{root}/_checkpoint")
 
@@ -418,5 +412,5 @@ def stream_title_type_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the titles into running counts by broad type and title type."""
     titles = cast_to_schema(_stream_source(spark, folder, "title_basics_import"),
                             "title_basics_import")
-    root = fresh_folder(spark, "type-count-stream")
+    root = _stream_state(spark, folder, "title_basics_import")
     return type_counts.stream_title_type_counts(titles, f"{root}/counts", f"{root}/_checkpoint")

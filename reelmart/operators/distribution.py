@@ -24,7 +24,9 @@ def box_stats(df: DataFrame, group: str, value: str) -> DataFrame:
                  .select(group, "n", F.col("q")[0].alias("q1"), F.col("q")[1].alias("median"),
                          F.col("q")[2].alias("q3")))
     iqr = F.col("q3") - F.col("q1")
-    bounded = quart.withColumn("lo", F.col("q1") - 1.5 * iqr).withColumn("hi", F.col("q3") + 1.5 * iqr)
+    # Rounding gives back the decimal bound, so that a value exactly on it is inside.
+    bounded = quart.withColumn("lo", F.round(F.col("q1") - 1.5 * iqr, 9)) \
+        .withColumn("hi", F.round(F.col("q3") + 1.5 * iqr, 9))
     v, f = F.col("v"), F.col("f")
     # A value lies below the low whisker exactly when it lies below q1 - 1.5 IQR
     # (no value sits between that bound and the whisker), so one pass counts

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -43,12 +45,21 @@ def malformed_dump_lines(lines: DataFrame) -> DataFrame:
     return dump.bad_lines(lines).select("file_name", "line_number", "reason", "field", "line")
 
 
-def reconcile_row_counts(lines: DataFrame) -> DataFrame:
-    """Per file: file_lines, expected_rows (= lines - header), loaded_rows, matches."""
-    out = dump.file_outcomes(lines)
-    expected = F.col("file_lines") - 1
-    return out.select("file_name", "file_lines", expected.alias("expected_rows"), "loaded_rows",
-                      (F.col("loaded_rows") == expected).alias("matches"))
+def reconcile_row_counts(lines: DataFrame, path: str) -> DataFrame:
+    """Per file of ``lines``: file_lines, expected_rows (= lines - header), loaded_rows, matches.
+
+    ``loaded_rows`` counts the rows stored by the import at ``path``, so a
+    row lost on the way shows.
+    """
+    spark, root = lines.sparkSession, path.rstrip("/")
+    stored = reduce(DataFrame.union, (spark.read.parquet(f"{root}/{k.table}").select("file_name")
+                                      for k in DUMP_KINDS.values()))
+    loaded = stored.groupBy("file_name").agg(F.count(F.lit(1)).alias("loaded_rows"))
+    return lines.groupBy("file_name").agg(F.count(F.lit(1)).alias("file_lines")) \
+        .join(loaded, "file_name", "left") \
+        .select("file_name", "file_lines", (F.col("file_lines") - 1).alias("expected_rows"),
+                F.coalesce("loaded_rows", F.lit(0)).cast("bigint").alias("loaded_rows")) \
+        .withColumn("matches", F.col("loaded_rows") == F.col("expected_rows"))
 
 
 def import_dataset(lines: DataFrame, path: str) -> ImportResult:

@@ -94,37 +94,24 @@ def tv_vs_film(wh: Warehouse, min_votes: int = 5000) -> DataFrame:
                      F.col("broad_type").asc()))
 
 
-def credit_rating_pairs(wh: Warehouse, min_votes: int = 5000, role: str | None = None,
-                        with_category: bool = False) -> DataFrame:
-    """Every (credit, rating) pair of a title above the vote floor, with the name.
-
-    title_key, primary_name, average_rating (and the credit's role category
-    when ``with_category``).  Joined on title first (the ratings side is
-    filtered and small), then on person; a person holding many credits is a
-    skewed key, which the adaptive planner splits.
-    """
-    credits = rated_credits(wh, min_votes, role, with_category)
-    people = wh.dim_person.select("person_key", "primary_name")
-    extra = ["category"] if with_category else []
-    return credits.join(people, "person_key") \
-        .select("title_key", "primary_name", *extra, "average_rating")
-
-
 def rated_credits(wh: Warehouse, min_votes: int = 5000, role: str | None = None,
                   with_category: bool = False) -> DataFrame:
     """Credits of titles above the vote floor with the rating: title_key, person_key,
-    (category,) average_rating.  Partitioned by title after the ratings join."""
+    (category,) average_rating.
+
+    The vote floor removes most credits before the roles, a skewed key, are joined.
+    """
     ratings = wh.fact_title_ratings.filter(F.col("num_votes") > min_votes) \
         .select("title_key", "average_rating")
-    credits = wh.fact_title_principals.select("title_key", "person_key", "role_key")
+    credits = wh.fact_title_principals.select("title_key", "person_key", "role_key") \
+        .join(ratings, "title_key")
     if role is not None or with_category:
         roles = wh.dim_role.select("role_key", "category")
         if role is not None:
             roles = roles.filter(F.col("category") == role)
         credits = credits.join(roles, "role_key")
     extra = ["category"] if with_category else []
-    return credits.join(ratings, "title_key").select("title_key", "person_key", *extra,
-                                                     "average_rating")
+    return credits.select("title_key", "person_key", *extra, "average_rating")
 
 
 def _leaderboard(wh: Warehouse, min_votes: int, role: str | None, groups: list[str],
@@ -204,23 +191,27 @@ def films_per_decade(wh: Warehouse, min_votes: int = 5000, min_rating: float = 6
             .agg(F.count(F.lit(1)).alias("number_of_films")).orderBy("decade"))
 
 
-def _season_parts(wh: Warehouse) -> DataFrame:
+def _season_parts(wh: Warehouse, series: DataFrame | None) -> DataFrame:
     """Rated episodes summed per (parent series id, season): count, rating sum and count.
 
     Summing before the join to the series means a series with a very large
-    share of all episodes reaches the join as one row per season.
+    share of all episodes reaches the join as one row per season.  Given
+    ``series``, only their episodes are read on.
     """
     episodes = wh.dim_title.filter(F.col("parent_tconst").isNotNull()
                                    & F.col("season_number").isNotNull()) \
         .select("title_key", "parent_tconst", "season_number")
+    if series is not None:
+        wanted = series.select(F.col("series_id").alias("parent_tconst"))
+        episodes = episodes.join(wanted, "parent_tconst", "left_semi")
     rated = wh.fact_title_ratings.select("title_key", "average_rating").join(episodes, "title_key")
     return rated.groupBy("parent_tconst", "season_number").agg(
         F.count(F.lit(1)).alias("episodes"), F.sum("average_rating").alias("rating_sum"),
         F.count("average_rating").alias("rating_count"))
 
 
-def _season_ratings(wh: Warehouse, series: DataFrame, groups: list[str]) -> DataFrame:
-    parts = _season_parts(wh)
+def _season_ratings(wh: Warehouse, series: DataFrame, groups: list[str], few: bool = False) -> DataFrame:
+    parts = _season_parts(wh, series if few else None)
     joined = parts.join(series, parts.parent_tconst == series.series_id)
     return joined.groupBy(*groups).agg(
         F.sum("episodes").cast("bigint").alias("number_of_episodes"),
@@ -235,7 +226,7 @@ def season_ratings(wh: Warehouse, series_name: str = "Steins;Gate") -> DataFrame
     """
     series = wh.dim_title.filter(F.col("primary_title") == series_name) \
         .select(F.col("tconstid").alias("series_id"))
-    return _season_ratings(wh, series, ["season_number"]).orderBy("season_number")
+    return _season_ratings(wh, series, ["season_number"], few=True).orderBy("season_number")
 
 
 def season_ratings_all_series(wh: Warehouse) -> DataFrame:
@@ -246,14 +237,22 @@ def season_ratings_all_series(wh: Warehouse) -> DataFrame:
         .orderBy("series_title", "season_number")
 
 
-def genre_ratings(wh: Warehouse, min_votes: int = 5000) -> DataFrame:
-    """Rating and votes of each movie above the vote floor, under its first genre."""
+def movie_genres(wh: Warehouse, min_votes: int = 5000) -> DataFrame:
+    """title_key, genre, rating and votes of each movie above the vote floor, in no order."""
     facts = wh.fact_title_ratings.filter(F.col("num_votes") > min_votes)
     movies = wh.dim_title.filter((F.col("title_type") == "movie") & F.col("genre_1").isNotNull()) \
         .select("title_key", "genre_1")
     return facts.join(movies, "title_key").select(
-        F.col("genre_1").alias("genre"), F.col("average_rating").alias("rating"),
-        F.col("num_votes").alias("votes")).orderBy("genre")
+        "title_key", F.col("genre_1").alias("genre"), F.col("average_rating").alias("rating"),
+        F.col("num_votes").alias("votes"))
+
+
+def genre_ratings(wh: Warehouse, min_votes: int = 5000) -> DataFrame:
+    """Rating and votes of each movie above the vote floor, under its first genre.
+
+    Sorted by genre, then title, so that a large genre is spread over tasks.
+    """
+    return movie_genres(wh, min_votes).orderBy("genre", "title_key").select("genre", "rating", "votes")
 
 
 def top_rated_by_type_year(wh: Warehouse, min_votes: int = 5000, k: int = 15) -> DataFrame:

@@ -68,12 +68,12 @@ def title_hierarchy(wh: Warehouse) -> DataFrame:
 
 def genre_rating_box(wh: Warehouse, min_votes: int = 5000) -> DataFrame:
     """Box-plot figures of movie ratings per first genre."""
-    return box_stats(olap.genre_ratings(wh, min_votes), "genre", "rating").orderBy("genre")
+    return box_stats(olap.movie_genres(wh, min_votes), "genre", "rating").orderBy("genre")
 
 
 def approx_genre_rating_quartiles(wh: Warehouse, min_votes: int = 5000) -> DataFrame:
     """Approximate rating quartiles of movies per first genre, for very large inputs."""
-    return approx_percentiles(olap.genre_ratings(wh, min_votes), "genre", "rating",
+    return approx_percentiles(olap.movie_genres(wh, min_votes), "genre", "rating",
                               [0.25, 0.5, 0.75], ["q1", "median", "q3"]).orderBy("genre")
 
 
@@ -85,16 +85,17 @@ def approx_votes_percentiles(wh: Warehouse) -> DataFrame:
                               ["p50", "p90", "p99"]).orderBy("title_type")
 
 
-def approx_person_title_counts(wh: Warehouse, min_votes: int = 5000,
-                               relative_error: float = 0.02) -> DataFrame:
-    """Estimated distinct well-voted titles per name (HyperLogLog++ per group)."""
-    # Distinct (person, title) pairs first: the rows are already partitioned by
-    # title after the ratings join, and repeated credits collapse before the
-    # shuffle on person.
+def approx_person_title_counts(wh: Warehouse, min_votes: int = 5000) -> DataFrame:
+    """Distinct well-voted titles per name.
+
+    Counting distinct pairs is exact and moves less than a sketch per name,
+    since most names have few titles.  Repeated credits collapse before the
+    shuffle on person.
+    """
     pairs = olap.rated_credits(wh, min_votes).select("person_key", "title_key").distinct()
     people = wh.dim_person.select("person_key", "primary_name")
-    return pairs.join(people, "person_key").groupBy("primary_name").agg(
-        F.approx_count_distinct("title_key", relative_error).cast("bigint").alias("approx_titles"))
+    return pairs.join(people, "person_key").select("primary_name", "title_key").distinct() \
+        .groupBy("primary_name").agg(F.count(F.lit(1)).cast("bigint").alias("approx_titles"))
 
 
 def dashboard_tables(wh: Warehouse) -> dict[str, DataFrame]:

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelmart.functions.catalogue import century_of, decade_of
-from reelmart.functions.stats import TAILS, p_value, welch_t
+from reelmart.functions.stats import TAILS, p_value, sample_variance, welch_t
 from reelmart.operators.moments import group_moments, two_sample_t
 from reelmart.plans.warehouse import Warehouse
 
@@ -129,7 +129,7 @@ def all_t_tests(wh: Warehouse) -> DataFrame:
             for tag, cond in (("a", t.group_a), ("b", t.group_b)):
                 x = F.when(t.only & cond, t.value.cast("double"))
                 aggs += [F.count(x).alias(f"{t.name}_n_{tag}"), F.avg(x).alias(f"{t.name}_m_{tag}"),
-                         F.var_samp(x).alias(f"{t.name}_v_{tag}")]
+                         sample_variance(x).alias(f"{t.name}_v_{tag}")]
         moments = rows.agg(*aggs)
         structs = []
         for t in tests:

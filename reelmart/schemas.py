@@ -161,10 +161,5 @@ TELEVISION_TYPES = ["tvEpisode", "tvMiniSeries", "tvMovie", "tvPilot", "tvSeries
                     "tvShort", "tvSpecial"]
 FILM_TYPES = ["movie", "short", "video"]
 
-# The credit categories the dashboard offers as roles.
-ROLE_CATEGORIES = ["actor", "actress", "self", "director", "writer", "producer",
-                   "composer", "cinematographer", "editor", "production_designer",
-                   "casting_director", "archive_footage", "archive_sound"]
-
 WAREHOUSE_TABLES = ["dim_date", "dim_person", "dim_role", "dim_title",
                     "fact_title_ratings", "fact_title_principals"]

@@ -19,8 +19,9 @@ from pyspark.sql import types as T
 from reelmart.functions.text import NULL_MARKER, dump_value_sql, quoted_name, sql_string
 from reelmart.schemas import DUMP_KINDS, DumpKind
 
-_INT = r"^[+-]?[0-9]+$"
-_DECIMAL = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+# \z, not $: a field that ends in an escaped line feed is no number.
+_INT = r"^[+-]?[0-9]+\z"
+_DECIMAL = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 _BOOLEANS_TRUE = ["1", "t", "true"]
 _BOOLEANS_FALSE = ["0", "f", "false"]
 

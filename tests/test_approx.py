@@ -57,17 +57,10 @@ def test_vote_percentiles_within_rank_error(wh):
             assert _rank_ok(values, v, p), (r.title_type, p, v)
 
 
-def test_distinct_title_estimates_within_error(wh):
-    pairs = olap.credit_rating_pairs(wh).collect()
-    exact = {}
-    for r in pairs:
-        exact.setdefault(r.primary_name, set()).add(r.title_key)
-    got = {r.primary_name: r.approx_titles
-           for r in reports.approx_person_title_counts(wh).collect()}
-    assert set(got) == set(exact)
-    close = 0
-    for name, titles in exact.items():
-        n, est = len(titles), got[name]
-        assert abs(est - n) <= 0.2 * n + 2, name
-        close += abs(est - n) <= max(1, 0.05 * n)
-    assert close >= 0.95 * len(exact)
+def test_title_counts_per_name_are_exact(wh):
+    names = {r.person_key: r.primary_name for r in wh.dim_person.collect()}
+    titles = {}
+    for r in olap.rated_credits(wh).collect():
+        titles.setdefault(names[r.person_key], set()).add(r.title_key)
+    got = {r.primary_name: r.approx_titles for r in reports.approx_person_title_counts(wh).collect()}
+    assert got == {name: len(t) for name, t in titles.items()}

@@ -35,7 +35,7 @@ def test_typed_title_line(spark):
             row.genres) == ('"Open quote', "", True, 1999, None, "a,,b")
 
 
-def test_bad_lines_fail_their_whole_file(spark):
+def test_bad_lines_fail_their_whole_file(spark, scratch):
     good = ["tt1\t7.5\t100", "tt2\t10.0\t5"]
     lines = lines_df(spark, {
         "title.ratings.0-0.tsv": [RATINGS_HEADER] + good,
@@ -53,8 +53,9 @@ def test_bad_lines_fail_their_whole_file(spark):
                       "title.ratings.0-1.tsv": (7, "failed", 2, 0)}
     rows = imports.read_kind(lines, "title.ratings").collect()
     assert sorted(r.tconst for r in rows) == ["tt1", "tt2"]
+    result = imports.import_dataset(lines, f"{scratch}/import")
     recon = {r.file_name: (r.file_lines, r.expected_rows, r.loaded_rows, r.matches)
-             for r in imports.reconcile_row_counts(lines).collect()}
+             for r in imports.reconcile_row_counts(lines, result.path).collect()}
     assert recon["title.ratings.0-1.tsv"] == (8, 7, 0, False)
     assert recon["title.ratings.0-0.tsv"] == (3, 2, 2, True)
 
@@ -174,3 +175,9 @@ def test_unknown_kind_fails_at_its_first_data_line(spark):
                       "title.ratings.0-0.tsv": ("title.ratings", "loaded", None, 1)}
     bad = sorted((r.line_number, r.reason) for r in imports.malformed_dump_lines(lines).collect())
     assert bad == [(2, "unknown_kind"), (3, "unknown_kind")]
+
+
+def test_a_number_before_an_escaped_line_feed_is_bad(spark):
+    lines = lines_df(spark, {"title.ratings.0-0.tsv": [RATINGS_HEADER, "tt1\t7.5\t100\\n", "tt2\t7.5\\n\t100"]})
+    assert {(r.line_number, r.reason) for r in imports.malformed_dump_lines(lines).collect()} \
+        == {(2, "bad_integer"), (3, "bad_decimal")}
