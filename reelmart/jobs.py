@@ -24,6 +24,7 @@ from reelmart.streaming import dump_import, rating_facts, type_counts
 from reelmart.streaming.common import parquet_stream
 
 _lock = threading.RLock()
+_opened: dict[tuple[str, str], Warehouse] = {}
 
 
 def _build_path(spark: SparkSession, folder: str) -> str:
@@ -36,8 +37,16 @@ def _build_path(spark: SparkSession, folder: str) -> str:
 
 
 def warehouse(spark: SparkSession, folder: str) -> Warehouse:
-    """The stored warehouse of ``folder`` (built on first use and after its tables change)."""
-    return wh_plans.read_warehouse(spark, _build_path(spark, folder))
+    """The stored warehouse of ``folder`` (built on first use and after its tables change).
+
+    A finished build never changes, so a session opens it once.
+    """
+    path = _build_path(spark, folder)
+    key = (spark.sparkContext.applicationId, path)
+    with _lock:
+        if key not in _opened:
+            _opened[key] = wh_plans.read_warehouse(spark, path)
+        return _opened[key]
 
 
 def _imports(spark: SparkSession, folder: str) -> ImportTables:
