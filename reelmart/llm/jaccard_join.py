@@ -135,15 +135,65 @@ def _edges_of_runs(batches):
         yield pa.RecordBatch.from_arrays([pa.array(pairs[0]), pa.array(pairs[1])], names=["a", "b"])
 
 
+def _with_partners(sets: list[np.ndarray], like: Likeness) -> list[int]:
+    """Numbers of the sets that may have a partner, those with the fewest shingles of their own first.
+
+    A set that shares too few shingles with all others together can reach
+    the overlap with none of them, so nothing is lost without it.
+    """
+    sizes, left = np.array([len(s) for s in sets]), np.arange(len(sets))
+    while len(left):
+        _, number, counts = np.unique(np.concatenate([sets[i] for i in left]), return_inverse=True, return_counts=True)
+        size = sizes[left]
+        shared = np.bincount(np.repeat(np.arange(len(left)), size), weights=counts[number] > 1, minlength=len(left))
+        good = shared >= like.needed(size, np.maximum(-(-like.high * size // like.low), size.min()))
+        if good.all():
+            return left[np.argsort(size - shared, kind="stable")].tolist()
+        left = left[good]
+    return []
+
+
+def _overlapping(tokens: list[int], lists: dict[int, list[int]], sizes: list[int], like: Likeness, wanted):
+    """Places in the inverted lists whose sets reach the overlap with ``tokens``, found by DivideSkip.
+
+    Only places for which ``wanted`` is true when they are reached are looked at.
+    """
+    least = -(-like.high * len(tokens) // like.low)
+    found = sorted((lists[t] for t in tokens if t in lists), key=len)
+    if len(found) < least:
+        return
+    keep = min(least - 1, int(least / (0.1 * log2(len(found[-1]) + 1) + 1)))
+    short, long = found[:len(found) - keep], found[len(found) - keep:]
+    merged = heapq.merge(*short)
+    current = next(merged, None)
+    while current is not None:
+        count, following = 1, next(merged, None)
+        while following == current:
+            count, following = count + 1, next(merged, None)
+        need = like.needed(len(tokens), sizes[current])
+        if count >= need - keep and wanted(current):
+            for at, entries in enumerate(long):
+                if count >= need or count + len(long) - at < need:
+                    break
+                k = bisect_left(entries, current)
+                count += k < len(entries) and entries[k] == current
+            if count >= need:
+                yield current
+        current = following
+
+
 def search_block(ids: list[int], sets: list[np.ndarray], like: Likeness):
     """Yield a link ``(id, earlier id)`` whenever it joins two components of the block.
 
-    Sets are taken by size; each is searched among the earlier ones.  The
-    search ends as soon as all of them are in its own component.
+    Each set is searched among the earlier ones.  Those in the component of
+    the first set have inverted lists of their own: one link to any of them
+    will do, so in a large group of copies most searches end at once.
     """
-    order = sorted(range(len(ids)), key=lambda i: (len(sets[i]), ids[i]))
-    root = list(range(len(ids)))
-    lists: dict[int, list[int]] = {}
+    order = _with_partners(sets, like)
+    sizes = [len(sets[i]) for i in order]
+    root = list(range(len(order)))
+    first_lists: dict[int, list[int]] = {}
+    other_lists: dict[int, list[int]] = {}
     apart = 0
 
     def find(i):
@@ -155,31 +205,16 @@ def search_block(ids: list[int], sets: list[np.ndarray], like: Likeness):
     for n, q in enumerate(order):
         tokens = sets[q].tolist()
         apart += 1
-        size = len(tokens)
-        least = -(-like.high * size // like.low)
-        found = sorted((lists[t] for t in tokens if t in lists), key=len)
-        if len(found) >= least:
-            keep = min(least - 1, int(least / (0.1 * log2(len(found[-1]) + 1) + 1)))
-            short, long = found[:len(found) - keep], found[len(found) - keep:]
-            merged = heapq.merge(*short)
-            current, count = next(merged, None), 0
-            while current is not None and apart > 1:
-                count, following = 1, next(merged, None)
-                while following == current:
-                    count, following = count + 1, next(merged, None)
-                other = order[current]
-                need = like.needed(size, len(sets[other]))
-                if count >= need - keep and find(other) != find(q):
-                    for at, entries in enumerate(long):
-                        if count >= need or count + len(long) - at < need:
-                            break
-                        k = bisect_left(entries, current)
-                        count += k < len(entries) and entries[k] == current
-                    if count >= need:
-                        root[find(other)] = find(q)
-                        apart -= 1
-                        yield ids[q], ids[other]
-                current = following
+        for lists in (first_lists, other_lists):
+            if apart == 1:
+                break
+            for other in _overlapping(tokens, lists, sizes, like, lambda i: find(i) != find(n)):
+                root[find(other)] = find(n)
+                apart -= 1
+                yield ids[q], ids[order[other]]
+                if apart == 1 or lists is first_lists:
+                    break
+        lists = first_lists if find(n) == find(0) else other_lists
         for t in tokens:
             lists.setdefault(t, []).append(n)
 

@@ -5,9 +5,10 @@ from __future__ import annotations
 import random
 import re
 
+import numpy as np
 import pytest
 
-from reelmart.llm.jaccard_join import Likeness, jaccard_components, keep_one_per_group
+from reelmart.llm.jaccard_join import Likeness, jaccard_components, keep_one_per_group, search_block
 
 
 def brute_force(docs, like):
@@ -75,3 +76,27 @@ def test_keeps_one_of_each_group_and_all_columns(spark):
         "doc_id long, text string, component_id long")
     assert sorted(r.component_id for r in keep_one_per_group(frame).collect()) == [5, 5, 7, 8]
     assert keep_one_per_group(frame.where("false")).count() == 0
+
+
+@pytest.mark.parametrize("seed", range(5))
+def test_search_finds_every_link_among_copies_near_the_limit(seed):
+    rng = np.random.default_rng(seed)
+    like, base = Likeness(5, 80, 100), np.arange(100)
+    sets = []
+    for i in range(150):
+        own = rng.integers(0, 24)
+        sets.append(np.sort(np.append(rng.permutation(base)[own:], 1000 * (i + 1) + np.arange(own))).astype(np.uint64))
+    root = list(range(len(sets)))
+
+    def find(i):
+        return i if root[i] == i else find(root[i])
+
+    for a, b in search_block(list(range(len(sets))), sets, like):
+        assert find(a) != find(b)
+        root[find(a)] = find(b)
+    for a in range(len(sets)):
+        for b in range(a):
+            common = len(np.intersect1d(sets[a], sets[b]))
+            if common >= like.needed(len(sets[a]), len(sets[b])):
+                assert find(a) == find(b)
+    assert 1 < len({find(i) for i in range(len(sets))}) < len(sets)
