@@ -1,7 +1,7 @@
 """Personal data in text: known forms, and a conditional random field for forms the patterns miss.
 
-The field labels the tokens around digits and at-signs by the shapes of
-neighbouring words.  It is trained from a small labelled table and decoded
+The field labels the tokens around digits and the signs or words for "at"
+and "dot" by the shapes of neighbouring words.  It is trained from a small labelled table and decoded
 by Viterbi in numpy, many windows at once.
 """
 
@@ -67,9 +67,14 @@ def joined(spans: list[tuple[int, int, int]]) -> str:
     return ",".join(f"{KINDS[k]}:{s}:{e}" for k, s, e in spans)
 
 
-# Characters around a digit or at-sign that the field looks at.
+# Characters around a digit or a sign or word for "at" or "dot" that the field looks at.
 _REACH = 40
-_CLUSTER = re.compile(r"[0-9@](?:[^0-9@]{0,40}[0-9@]){0,400}")
+_AT = r"[Aa][Tt](?<![^\W\d_]..)(?![^\W\d_])"
+_DOT = r"[Dd][Oo][Tt](?<![^\W\d_]...)(?![^\W\d_])"
+_MARK = rf"(?:[0-9@]|{_AT}|{_DOT}|\.(?<=[^\W\d_]\.)(?=[^\W\d_]))"
+_CLUSTER = re.compile(rf"{_MARK}(?:.{{0,40}}?{_MARK}){{0,400}}", re.DOTALL)
+# What every address has: the sign, or the word, then a name and a dot that ends no sentence.
+_ADDRESS = re.compile(rf"@|{_AT}[\s()\[\]{{}}<>_-]*[^\W_][\w-]*[\s()\[\]{{}}<>_-]*(?:{_DOT}|(?<=\s)\.(?=\s)|\.(?!\s))")
 _TOKENS = re.compile(r"[^\W\d_]+|[0-9]+|[^\w\s]|_")
 # Words that stand for signs or announce personal data; all other words count by shape.
 _CUES = frozenset("at dot com net org tel phone call fax mobile mail email ext".split())
@@ -77,7 +82,11 @@ LABELS = ("other", "email", "email-inside", "phone", "phone-inside")
 
 
 def windows(text: str) -> list[list[re.Match]]:
-    """Tokens around digits and at-signs; no other text can hold what the field labels."""
+    """Tokens around digits and the signs and words for "at" and "dot".
+
+    A phone number has digits and an address an "at", so no other text can
+    hold what the field labels.
+    """
     out, end = [], 0
     for m in _CLUSTER.finditer(text):
         start, end = max(end, m.start() - _REACH), m.end() + _REACH
@@ -111,17 +120,22 @@ def labelled_examples(spark: SparkSession, count: int = 600) -> DataFrame:
     forms = [
         ("email", "{w} at {w} dot com"), ("email", "{w} at {w} dot org"), ("email", "{w} @ {w}.com"),
         ("email", "{w}(at){w}.net"), ("email", "{w}.{d2}@{w}{d1}.example.com"), ("email", "{w} [at] {w} [dot] com"),
+        ("email", "{w} at {w}{d1} dot com"), ("email", "{w} at {w}.com"), ("email", "{w}.{w} at {w} dot {w} dot com"),
         ("phone", "({d3}) {d3}-{d4}"), ("phone", "{d3}-{d3}-{d4}"), ("phone", "{d3}.{d3}.{d4}"),
         ("phone", "+{d1} ({d3}) {d3}-{d4}"), ("phone", "{d3} {d3}-{d4}"), ("phone", "+{d2} {d3} {d4}{d2}"),
         (None, "{d4}"), (None, "{d4}{d3}"), (None, "{d4}{d4}{d4}{d4}"), (None, "{d4}-{d2}-{d2}"),
         (None, "{d2}:{d2}"), (None, "{d1}.{d1}.{d1}"), (None, "{d3}.{d3}.{d2}.{d1}"), (None, "{d4} {d4} {d4} {d4}"),
         (None, "{d4}-{d4}-{d4}-{d4}"), (None, "{d2}{w}{d3}{w}{d1}{w}"), (None, "{d1},{d3}.{d2}"), (None, "{d3}-{d3}"),
-        (None, "@{w} {d2}"), (None, "{w} at {d2} com"), (None, "{w}={w}{d3}{w}{d4}"), (None, "{d3}###")]
+        (None, "@{w} {d2}"), (None, "{w} at {d2} com"), (None, "{w}={w}{d3}{w}{d4}"), (None, "{d3}###"),
+        (None, "{w} at {w} {w}"), (None, "{w} at {w}. {w} {w}"), (None, "{w} {w} at {w}, {w}."), (None, "{w} dot {w} {w}"),
+        (None, "{w}! {w}! at! {w}."), (None, "at {w} at {w}")]
     rows = []
     for i in range(count):
         draw = iter(mix(np.arange(4000, dtype=np.uint64) + np.uint64(i * 4000), 31).tolist())
 
         def word():
+            if next(draw) % 12 == 0:  # words that announce an address also occur within one
+                return ("mail", "email", "phone", "call", "net", "tel")[next(draw) % 6]
             letters = "".join("abcdefghiklmnoprstuvwé"[next(draw) % 22] for _ in range(2 + next(draw) % 8))
             return letters.title() if next(draw) % 6 == 0 else letters
 
@@ -220,7 +234,7 @@ class ShapeField:
     def spans(self, texts: list[str]) -> list[list[tuple[int, int, int]]]:
         """Labelled spans of each text as kind, start and end.
 
-        A phone number needs 7 to 15 digits and an address a second part.
+        A phone number needs 7 to 15 digits, an address an "at" and a second part.
         """
         found = [(i, w) for i, t in enumerate(texts) if _CLUSTER.search(t) for w in windows(t)]
         found.sort(key=lambda f: len(f[1]))
@@ -236,7 +250,8 @@ class ShapeField:
                             end += 1
                         start, stop = window[k].start(), window[end - 1].end()
                         digits = sum(c.isdigit() for c in texts[i][start:stop])
-                        if (labels[k] == 1 and end - k >= 4) or (labels[k] == 3 and 7 <= digits <= 15):
+                        if (labels[k] == 1 and end - k >= 4 and _ADDRESS.search(texts[i], start, stop)) \
+                                or (labels[k] == 3 and 7 <= digits <= 15):
                             out[i].append((0 if labels[k] == 1 else 3, start, stop))
                     k = end
         return out

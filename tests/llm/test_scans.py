@@ -59,9 +59,16 @@ def test_field_finds_other_forms_and_leaves_numbers(field):
     found = field.spans(["please call (555) 555-0142 today", "call 555-555-0177.", "write to pat at mail7 dot com now",
                          "in 1998 there were 12 of 345", "order 4785380592391139", "at 10:30 on 2021-03-04", ""])
     assert [[k for k, _, _ in spans] for spans in found[:2]] == [[3], [3]]
+    assert found[2] == [(0, 9, 29)]
     assert found[3:] == [[], [], [], []]
 
 
+def test_field_finds_addresses_without_digit_or_sign(field):
+    forms = ["pat at host dot com", "pat(at)host.net", "pat [at] host [dot] com", "Pat AT host DOT org"]
+    assert field.spans([f"write to {a} today" for a in forms]) == [[(0, 9, 9 + len(a))] for a in forms]
+    assert field.spans(["we met at noon. The end", "see www.example.com", "at home, at work", "a dot on the map"]) == [[]] * 4
+
+
 def test_masking_keeps_other_columns_and_odd_rows(spark, field):
     rows = [(1, "a@b.cd and 10.0.0.1", "k"), (2, None, None), (3, "", "k"), (3, "clean text", "k"), (None, "+1 555 555 0100 é", "k")]
     frame = spark.createDataFrame(rows, "doc_id long, text string, spans string")
