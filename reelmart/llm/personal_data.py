@@ -75,23 +75,39 @@ _MARK = rf"(?:[0-9@]|{_AT}|{_DOT}|\.(?<=[^\W\d_]\.)(?=[^\W\d_]))"
 _CLUSTER = re.compile(rf"{_MARK}(?:.{{0,40}}?{_MARK}){{0,400}}", re.DOTALL)
 # What every address has: the sign, or the word, then a name and a dot that ends no sentence.
 _ADDRESS = re.compile(rf"@|{_AT}[\s()\[\]{{}}<>_-]*[^\W_][\w-]*[\s()\[\]{{}}<>_-]*(?:{_DOT}|(?<=\s)\.(?=\s)|\.(?!\s))")
+# Tokens of a window at most, and of the longest span; neighbouring windows share twice as many.
+_WINDOW = 2048
+_LONGEST = 512
 _TOKENS = re.compile(r"[^\W\d_]+|[0-9]+|[^\w\s]|_")
 # Words that stand for signs or announce personal data; all other words count by shape.
 _CUES = frozenset("at dot com net org tel phone call fax mobile mail email ext".split())
 LABELS = ("other", "email", "email-inside", "phone", "phone-inside")
 
 
-def windows(text: str) -> list[list[re.Match]]:
+def windows(text: str) -> list[tuple[list[re.Match], int, int]]:
     """Tokens around digits and the signs and words for "at" and "dot".
 
     A phone number has digits and an address an "at", so no other text can
-    hold what the field labels.
+    hold what the field labels.  Long stretches are cut into windows that
+    share tokens.  With each window comes the range of places whose spans
+    count there: each place belongs to one window, which holds the spans
+    that begin there whole.
     """
-    out, end = [], 0
+    areas: list[list[int]] = []
     for m in _CLUSTER.finditer(text):
-        start, end = max(end, m.start() - _REACH), m.end() + _REACH
-        out.append(list(_TOKENS.finditer(text, start, end)))
-    return [w for w in out if w]
+        if areas and m.start() - _REACH <= areas[-1][1]:
+            areas[-1][1] = m.end() + _REACH
+        else:
+            areas.append([max(0, m.start() - _REACH), m.end() + _REACH])
+    out = []
+    for start, end in areas:
+        tokens = list(_TOKENS.finditer(text, start, end))
+        for low in range(0, max(1, len(tokens) - 2 * _LONGEST), _WINDOW - 2 * _LONGEST):
+            high = low + _WINDOW
+            seam = tokens[high - _LONGEST].start() if high < len(tokens) else end
+            out.append((tokens[low:high], start, seam))
+            start = seam
+    return out
 
 
 def shape(token: str) -> str:
@@ -172,7 +188,7 @@ class ShapeField:
         """Maximise the penalised likelihood of a small labelled table by gradient steps."""
         batch, gold = [], []
         for row in examples.select("text", "start", "stop", "kind").collect():
-            for window in windows(row["text"]):
+            for window, _, _ in windows(row["text"]):
                 inside = [row["kind"] is not None and row["start"] <= m.start() < row["stop"] for m in window]
                 first = LABELS.index(row["kind"]) if row["kind"] else 0
                 batch.append([m[0] for m in window])
@@ -237,11 +253,11 @@ class ShapeField:
         A phone number needs 7 to 15 digits, an address an "at" and a second part.
         """
         found = [(i, w) for i, t in enumerate(texts) if _CLUSTER.search(t) for w in windows(t)]
-        found.sort(key=lambda f: len(f[1]))
+        found.sort(key=lambda f: len(f[1][0]))
         out: list[list] = [[] for _ in texts]
         for low in range(0, len(found), 256):  # windows of like length share a batch
             part = found[low:low + 256]
-            for (i, window), labels in zip(part, self.decode([[m[0] for m in w] for _, w in part])):
+            for (i, (window, first, last)), labels in zip(part, self.decode([[m[0] for m in w[0]] for _, w in part])):
                 k = 0
                 while k < len(labels):
                     end = k + 1
@@ -250,8 +266,9 @@ class ShapeField:
                             end += 1
                         start, stop = window[k].start(), window[end - 1].end()
                         digits = sum(c.isdigit() for c in texts[i][start:stop])
-                        if (labels[k] == 1 and end - k >= 4 and _ADDRESS.search(texts[i], start, stop)) \
-                                or (labels[k] == 3 and 7 <= digits <= 15):
+                        if first <= start < last and (
+                                (labels[k] == 1 and end - k >= 4 and _ADDRESS.search(texts[i], start, stop))
+                                or (labels[k] == 3 and 7 <= digits <= 15)):
                             out[i].append((0 if labels[k] == 1 else 3, start, stop))
                     k = end
         return out

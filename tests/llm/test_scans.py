@@ -69,6 +69,12 @@ def test_field_finds_addresses_without_digit_or_sign(field):
     assert field.spans(["we met at noon. The end", "see www.example.com", "at home, at work", "a dot on the map"]) == [[]] * 4
 
 
+def test_field_finds_every_number_of_a_long_list(field):
+    numbers = [f"(555) 555-{i:04}" for i in range(1000)]
+    text = ", ".join(numbers)
+    assert [text[s:e] for _, s, e in sorted(field.spans([text])[0])] == numbers
+
+
 def test_masking_keeps_other_columns_and_odd_rows(spark, field):
     rows = [(1, "a@b.cd and 10.0.0.1", "k"), (2, None, None), (3, "", "k"), (3, "clean text", "k"), (None, "+1 555 555 0100 é", "k")]
     frame = spark.createDataFrame(rows, "doc_id long, text string, spans string")
