@@ -1,6 +1,6 @@
 """Secrets in text: known forms, and strings that read as random.
 
-Besides the patterns, long tokens are judged by two character models, one
+Besides the patterns, long tokens and stretches of them are judged by two character models, one
 of random strings and one of ordinary identifiers and words, trained from
 labelled samples and compared by log-likelihood ratio.
 """
@@ -25,7 +25,7 @@ _ASSIGN = re.compile(r"(?:password|passwd|secret|token|api_?key)[\"']?\x20*[:=]\
                      re.IGNORECASE | re.ASCII)
 _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(r"(?<![0-9a-f])[0-9a-f]{32,}")
-# Token length from which a string is judged, and the mean log-likelihood ratio per character that it needs.
+# Length from which a token or a stretch of it is judged, and the mean log-likelihood ratio per character that it needs.
 LEAST_LENGTH = 20
 LEAST_RATIO = 0.6
 _CLASSES = "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789+/_=-"
@@ -33,6 +33,8 @@ _TOKEN = np.zeros(256, bool)
 _TOKEN[list(_CLASSES.encode())] = True
 _CODE = np.zeros(256, np.int64)
 _CODE[list(_CLASSES.encode())] = np.arange(len(_CLASSES)) + 1
+_SIGN = np.zeros(256, bool)
+_SIGN[list(b"+/_=-")] = True
 _HEX_BYTE = np.zeros(256, bool)
 _HEX_BYTE[list(b"0123456789abcdef")] = True
 # Parts of the identifiers that the ordinary model learns from, besides words of the corpus.
@@ -83,15 +85,61 @@ class RandomnessModel:
         models = np.log(counts / counts.sum(axis=2, keepdims=True))
         return cls(models[1] - models[0])
 
-    def score(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        """Mean log-likelihood ratio per character of the tokens ``starts:ends``."""
-        if not len(starts):
-            return np.zeros(0)
+    def random_stretches(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple:
+        """Start, end and token number of what reads as random in the tokens ``starts:ends``.
+
+        That is a whole token, or within it every stretch of enough length
+        and mean ratio, so a key is found whatever text is joined to it.
+        """
         codes = _CODE[data]
         before = np.concatenate([[0], codes[:-1]])
         before[starts] = 0
         total = np.concatenate([[0.0], np.cumsum(self.ratios[before, codes])])
-        return (total[ends] - total[starts]) / (ends - starts)
+        found = []
+        for i, (start, end) in enumerate(zip(starts.tolist(), ends.tolist())):
+            if total[end] - total[start] >= LEAST_RATIO * (end - start):
+                found.append((start, end, i))
+                continue
+            left = [(start, end)]
+            while left:
+                low, high = left.pop()
+                stretch = _best_stretch(total[low:high + 1])
+                if stretch:
+                    s, e = _whole_parts(data, total, low, high, low + stretch[0], low + stretch[1])
+                    found.append((s, e, i))
+                    left += [(low, s), (e, high)]
+        return tuple(np.array(sorted(found), np.int64).reshape(-1, 3).T)
+
+
+def _best_stretch(total: np.ndarray) -> tuple[int, int] | None:
+    """The stretch of at least LEAST_LENGTH characters that exceeds LEAST_RATIO by the largest sum, if any does."""
+    if len(total) <= LEAST_LENGTH:
+        return None
+    excess = total - LEAST_RATIO * np.arange(len(total))
+    gains = excess[LEAST_LENGTH:] - np.minimum.accumulate(excess[:-LEAST_LENGTH])
+    last = int(gains.argmax())
+    return (int(excess[:last + 1].argmin()), last + LEAST_LENGTH) if gains[last] >= 0 else None
+
+
+def _whole_parts(data: np.ndarray, total: np.ndarray, low: int, high: int, start: int, end: int) -> tuple[int, int]:
+    """Widen a stretch to the signs around it, and over neighbouring parts that read as random rather than ordinary."""
+    start += bool(start > low and _SIGN[data[start]])
+    end -= bool(end < high and _SIGN[data[end - 1]])
+    while start > low:
+        s = start - 1
+        while s > low and not _SIGN[data[s - 1]]:
+            s -= 1
+        if _SIGN[data[start - 1]] and total[start - 1] <= total[s]:
+            break
+        start = s
+    while end < high:
+        e = end + 1
+        while e < high and not _SIGN[data[e]]:
+            e += 1
+        if _SIGN[data[end]] and total[e] <= total[end + 1]:
+            break
+        end = e
+    return start, end
 
 
 def base_spans(text: str, may_have_hex: bool = True) -> list[tuple[int, int, int]]:
@@ -120,9 +168,8 @@ def _secret_rows(model: RandomnessModel):
             with_hex = set(rows[ends - starts >= 32].tolist())
             starts, ends, rows = word_spans(data, offsets, _TOKEN)
             long = ends - starts >= LEAST_LENGTH
-            starts, ends, rows = starts[long], ends[long], rows[long]
-            random = model.score(data, starts, ends) >= LEAST_RATIO
-            starts, ends, rows = starts[random], ends[random], rows[random]
+            starts, ends, tokens = model.random_stretches(data, starts[long], ends[long])
+            rows = rows[long][tokens]
             first = points[offsets[rows]]
             added: dict[int, list] = {}
             for row, s, e in zip(rows.tolist(), (points[starts] - first).tolist(), (points[ends] - first).tolist()):
@@ -146,7 +193,7 @@ def find_secrets(docs: DataFrame, model: RandomnessModel) -> DataFrame:
 
     ``spans`` lists ``kind:start:end`` in code points: assignments of
     passwords and tokens, access keys, long hexadecimal strings, and
-    ``random`` tokens that overlap none of these.  The counts and the hash
+    ``random`` strings that overlap none of these.  The counts and the hash
     cover the first three.  NULL counts as empty text; other columns are
     ignored.
     """

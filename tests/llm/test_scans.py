@@ -93,6 +93,17 @@ def test_random_strings_are_secrets_and_names_are_not(spark):
     assert got == {1: f"random:6:{6 + len(key)}", 2: "", 3: "", 4: ""}
 
 
+def test_random_strings_joined_to_names_are_secrets(spark):
+    key, other = "q8Zr2LxV0pTf7WnB4sKd9YhM", "Xw3kPz71VbQe9RtJ5uGm2CyN"
+    texts = [f"client_session_value={key}", f"see example.com/account/reset/password-page/{key} now",
+             f"first_user_name={key}/next_user_name={other}", "client_session_value=message_request_number_of_page"]
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    model = secrets.RandomnessModel.train(secrets.labelled_samples(spark, frame))
+    got = {r.doc_id: r.spans for r in secrets.find_secrets(frame, model).collect()}
+    assert got == {i: ",".join(f"random:{t.index(k)}:{t.index(k) + 24}" for k in (key, other) if k in t)
+                   for i, t in enumerate(texts)}
+
+
 def test_benchmark_copies_with_substitutions(spark):
     rng = random.Random(5)
     vocabulary = ["".join(rng.choices("abcdefghié", k=6)) for _ in range(3000)]
