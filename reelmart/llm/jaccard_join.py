@@ -219,22 +219,73 @@ def search_block(ids: list[int], sets: list[np.ndarray], like: Likeness):
             lists.setdefault(t, []).append(n)
 
 
-def _search(like: Likeness):
+def count_partners(sets: list[np.ndarray], copies: list[int], pieces: list[int], like: Likeness) -> np.ndarray:
+    """For each set the number of texts whose different sets reach the overlap with it; ``copies`` has the texts of each.
+
+    Sets with the same negative piece are not compared with each other.
+    Shingles that many sets have are counted by a matrix product, the others
+    along their inverted lists.
+    """
+    out = np.zeros(len(sets), np.int64)
+    order = np.array(_with_partners(sets, like), np.int64)
+    n = len(order)
+    if n < 2:
+        return out
+    sizes = np.array([len(sets[i]) for i in order])
+    weights, piece = np.array(copies)[order], np.array(pieces)[order]
+    _, number, lengths = np.unique(np.concatenate([sets[i] for i in order]), return_inverse=True, return_counts=True)
+    owner = np.repeat(np.arange(n), sizes)
+    common = np.zeros((n, n), np.float32)
+    frequent = lengths > max(16, n // 16)
+    column = np.cumsum(frequent) - 1
+    many = frequent[number]
+    columns, owners = column[number[many]], owner[many]
+    by_column = np.argsort(columns, kind="stable")
+    columns, owners = columns[by_column], owners[by_column]
+    for low in range(0, int(frequent.sum()), 1024):
+        a, b = np.searchsorted(columns, (low, low + 1024))
+        has = np.zeros((n, 1024), np.float32)
+        has[owners[a:b], columns[a:b] - low] = 1
+        common += has @ has.T
+    lists = owner[np.argsort(number, kind="stable")]
+    begins = np.cumsum(lengths) - lengths
+    cuts = np.cumsum(sizes) - sizes
+    for q in range(n):
+        rare = number[cuts[q]:cuts[q] + sizes[q]]
+        rare = rare[~frequent[rare] & (lengths[rare] > 1)]
+        ends = np.cumsum(lengths[rare])
+        if len(rare):
+            places = np.arange(ends[-1]) + np.repeat(begins[rare] - ends + lengths[rare], lengths[rare])
+            common[q] += np.bincount(lists[places], minlength=n)
+        linked = common[q] >= like.needed(sizes[q], sizes)
+        linked[q] = False
+        if piece[q] < 0:
+            linked &= piece != piece[q]
+        out[order[q]] = weights[linked].sum()
+    return out
+
+
+def _search(like: Likeness, count_links: bool):
+    """Links between components and, as links of sets to themselves, the number of partners of each set."""
     def run(batches):
-        block, ids, sets = None, [], []
+        block, ids, sets, copies, pieces = None, [], [], [], []
 
         def links():
-            pairs = list(search_block(ids, sets, like)) if len(ids) > 1 else []
+            pairs = [(a, b, 0) for a, b in search_block(ids, sets, like)] if len(ids) > 1 else []
+            if pairs and count_links:
+                pairs += [(i, i, n) for i, n in zip(ids, count_partners(sets, copies, pieces, like).tolist()) if n]
             return pa.RecordBatch.from_arrays(
-                [pa.array([p[i] for p in pairs], pa.int64()) for i in (0, 1)], names=["a", "b"])
+                [pa.array([p[i] for p in pairs], pa.int64()) for i in range(3)], names=["a", "b", "partners"])
 
         for batch in batches:
-            for key, doc, packed in zip(*(batch.column(i).to_pylist() for i in range(3))):
+            for key, doc, packed, same, piece in zip(*(batch.column(i).to_pylist() for i in range(5))):
                 if key != block:
                     yield links()
-                    block, ids, sets = key, [], []
+                    block, ids, sets, copies, pieces = key, [], [], [], []
                 ids.append(doc)
                 sets.append(np.frombuffer(packed, np.uint64))
+                copies.append(same)
+                pieces.append(piece)
         yield links()
     return run
 
@@ -247,19 +298,20 @@ def _packed_sets(like: Likeness):
                       for s, name in zip(sets, batch.column("set_a").to_pylist())]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), batch.column("block"),
-                 pa.array([s.tobytes() for s in sets], pa.binary())],
-                names=["doc_id", "block", "shingles"]).filter(pa.array(wanted, pa.bool_()))
+                 pa.array([s.tobytes() for s in sets], pa.binary()), batch.column("copies"), batch.column("piece")],
+                names=["doc_id", "block", "shingles", "copies", "piece"]).filter(pa.array(wanted, pa.bool_()))
     return run
 
 
-def jaccard_components(docs: DataFrame, like: Likeness = Likeness()) -> DataFrame:
+def jaccard_components(docs: DataFrame, like: Likeness = Likeness(), count_links: bool = False) -> DataFrame:
     """Return ``doc_id, n_shingles, component_id`` for every distinct document id.
 
     Texts are lower-cased (A-Z) and split at white space.  A text with fewer
     words than a shingle is one shingle; NULL, empty and blank texts have
     none and are linked with nothing.  Equal sets are always linked.  Rows
     without an id are left out; of rows that repeat an id one text counts.
-    Other columns are ignored.
+    Other columns are ignored.  ``count_links`` adds ``n_links``, the number
+    of other documents that each one is linked with directly.
     """
     texts = docs.select(F.col("doc_id").cast("long"), "text").where("doc_id is not null")
     profile = stored(texts.mapInArrow(
@@ -267,7 +319,8 @@ def jaccard_components(docs: DataFrame, like: Likeness = Likeness()) -> DataFram
         .groupBy("doc_id").agg(F.min(F.struct("n_shingles", "set_a", "set_b")).alias("s")) \
         .select("doc_id", "s.*")
     same = ["n_shingles", "set_a", "set_b"]
-    groups = stored(profile.where("n_shingles > 0").groupBy(*same).agg(F.min("doc_id").alias("first_id")),
+    groups = stored(profile.where("n_shingles > 0").groupBy(*same).agg(
+        F.min("doc_id").alias("first_id"), F.count("*").alias("copies")),
                     "groups")
     near = (texts.mapInArrow(_signature_rows(like), "signature long, set_a long")
             .repartition("signature").sortWithinPartitions("signature")
@@ -275,23 +328,31 @@ def jaccard_components(docs: DataFrame, like: Likeness = Likeness()) -> DataFram
     blocks = connected_components(near)
     sizes = blocks.groupBy("component").agg(F.count("*").alias("n")).withColumn(
         "pieces", F.when(F.col("n") <= BLOCK_DOCUMENTS, 1).otherwise(F.ceil(2 * F.col("n") / BLOCK_DOCUMENTS)))
-    # A large block is cut into pieces; every pair of pieces is searched together.
+    # A large block is cut into pieces; every pair of pieces is searched together.  Partners within a piece
+    # count where it meets the next one; elsewhere its number is negative.
     members = stored(
         groups.join(blocks, F.col("set_a") == F.col("node")).join(sizes, "component")
         .withColumn("piece", F.pmod(F.xxhash64("first_id"), F.col("pieces")))
         .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("pieces").cast("long") - 1)))
         .where("pieces = 1 or other <> piece")
-        .select(F.col("first_id").alias("doc_id"), "set_a", F.xxhash64(
-            "component", F.least("piece", "other"), F.greatest("piece", "other")).alias("block")), "blocks")
-    links = texts.join(broadcast_if_small(members, 16), "doc_id") \
-        .mapInArrow(_packed_sets(like), "doc_id long, block long, shingles binary") \
-        .select("block", "doc_id", "shingles").repartition("block").sortWithinPartitions("block", "doc_id") \
-        .mapInArrow(_search(like), "a long, b long")
+        .select(F.col("first_id").alias("doc_id"), "set_a", "copies", F.xxhash64(
+            "component", F.least("piece", "other"), F.greatest("piece", "other")).alias("block"),
+            F.expr("if(other = (piece + 1) % pieces, piece, -1 - piece)").cast("long").alias("piece")), "blocks")
+    links = texts.join(broadcast_if_small(members, 32), "doc_id") \
+        .mapInArrow(_packed_sets(like), "doc_id long, block long, shingles binary, copies long, piece long") \
+        .select("block", "doc_id", "shingles", "copies", "piece").repartition("block").sortWithinPartitions("block", "doc_id") \
+        .mapInArrow(_search(like, count_links), "a long, b long, partners long")
+    if count_links:
+        links = stored(links, "links")
     joined = connected_components(links)
     classes = groups.join(joined, F.col("first_id") == F.col("node"), "left") \
-        .select(*same, F.coalesce("component", "first_id").alias("component_id"))
-    return profile.join(classes, same, "left") \
-        .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
+        .select(*same, "first_id", "copies", F.coalesce("component", "first_id").alias("component_id"))
+    columns = ["doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")]
+    if count_links:
+        partners = links.where("a = b").groupBy(F.col("a").alias("first_id")).agg(F.sum("partners").alias("partners"))
+        classes = classes.join(partners, "first_id", "left")
+        columns.append(F.expr("coalesce(copies - 1 + coalesce(partners, 0), 0)").alias("n_links"))
+    return profile.join(classes, same, "left").select(*columns)
 
 
 def keep_one_per_group(docs: DataFrame, like: Likeness = Likeness()) -> DataFrame:
@@ -305,5 +366,5 @@ def keep_one_per_group(docs: DataFrame, like: Likeness = Likeness()) -> DataFram
 
 
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """Groups of documents whose three-word shingles agree to at least 90 %."""
-    return jaccard_components(spark.read.parquet(f"{folder}/documents.parquet"), Likeness(3, 90, 100))
+    """Groups of documents whose three-word shingles agree to at least 90 %, and the links of each document."""
+    return jaccard_components(spark.read.parquet(f"{folder}/documents.parquet"), Likeness(3, 90, 100), count_links=True)

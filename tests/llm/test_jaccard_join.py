@@ -69,6 +69,23 @@ def test_large_blocks_are_searched_in_pieces(spark, monkeypatch):
     assert {tuple(r) for r in jaccard_components(frame, like).collect()} == brute_force(docs, like)
 
 
+@pytest.mark.parametrize("most", [3, 4000])
+def test_counts_every_link(spark, monkeypatch, most):
+    monkeypatch.setattr("reelmart.llm.jaccard_join.BLOCK_DOCUMENTS", most)
+    like, docs = Likeness(3, 90, 100), made_up_texts(2)
+    words = [f"v{i}" for i in range(100)]
+    docs += [(1000 + i, " ".join(words[i // 2:])) for i in range(40)]
+    got = {r.doc_id: r.n_links for r in jaccard_components(
+        spark.createDataFrame(docs, "doc_id long, text string"), like, count_links=True).collect()}
+    expected = {i: 0 for i, _ in docs}
+    for k, a in enumerate(docs):
+        for b in docs[:k]:
+            if len({c for _, _, c in brute_force([a, b], like)}) == 1:
+                expected[a[0]] += 1
+                expected[b[0]] += 1
+    assert max(expected.values()) > 10 and got == expected
+
+
 def test_keeps_one_of_each_group_and_all_columns(spark):
     text = " ".join(f"w{i}" for i in range(30))
     frame = spark.createDataFrame(
