@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from reelmart.llm.components import broadcast_if_small, connected_components, stored
 from reelmart.llm.textbytes import (LOWER_ASCII, SPACED_WORDS, mix, prefix_hashes, shingle_hashes,
                                     slices, span_hashes, utf8, word_spans)
+from reelmart.llm.warm import release
 
 # Documents one task may hold at once; larger blocks are searched piece by piece.
 BLOCK_DOCUMENTS = 4000
@@ -90,6 +91,7 @@ def _name(shingles: np.ndarray, seed: int = 1) -> int:
 
 def _profiles(like: Likeness):
     def run(batches):
+        release()
         for batch in slices(batches):
             sets = shingle_sets(batch.column("text"), like.words)
             yield pa.RecordBatch.from_arrays([

@@ -12,12 +12,21 @@ from pyspark.sql import functions as F
 
 from reelmart.llm.pieces import Lattice, PieceTrie, Vocabulary, WordIndex, default_model_path, row_sums
 from reelmart.llm.textbytes import slices
+from reelmart.llm.warm import reused
 
 UNDETERMINED = "und"
 # Labelled documents per language that training reads at most, on average over id hashes.
 TRAINING_DOCUMENTS = 4000
-_LETTERS = re.compile(r"[^\W\d_]+")
-_warm: dict[int, LanguageModel] = {}
+_WORDS = re.compile(r"[^\W\d_]+")
+
+
+def letter_runs(text: str | None) -> list[str]:
+    """The runs of letters of a text, in lower case; signs such as ½ and ² are no letters."""
+    text = (text or "").lower()
+    runs = _WORDS.findall(text)
+    if all(map(str.isalpha, runs)):
+        return runs
+    return "".join(c if c.isalpha() else " " for c in text).split()
 
 
 @dataclass
@@ -33,12 +42,15 @@ class LanguageModel:
         self.name = hash((tuple(self.languages), self.log_probabilities.tobytes()))
         self.index, self.words = WordIndex(), np.zeros((0, len(self.languages)), np.float32)
 
+    def __reduce__(self):
+        return LanguageModel, (self.languages, self.log_probabilities, self.trie, self.byte_ids)
+
     def scores(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
         """Per text, the log probability in each language, and its number of words.
 
         Only runs of letters count, in lower case and each after a space.
         """
-        words = [_LETTERS.findall(t.lower()) if t else [] for t in texts]
+        words = [letter_runs(t) for t in texts]
         new, emptied = self.index.new_words(words)
         if emptied:
             self.words = self.words[:0]
@@ -70,7 +82,7 @@ def _piece_counts(vocabulary: Vocabulary, trie: PieceTrie, languages: list[str])
             of_language = {name: {} for name in languages}
             for text, lang in zip(batch.column("text").to_pylist(), batch.column("lang").to_pylist()):
                 seen = of_language[lang]
-                for word in _LETTERS.findall((text or "").lower()):
+                for word in letter_runs(text):
                     seen[word] = seen.get(word, 0) + 1
             for number, seen in enumerate(of_language.values()):
                 if seen:
@@ -107,7 +119,7 @@ def train(labelled: DataFrame, vocabulary: Vocabulary, per_language: int = TRAIN
 
 def _predicted_rows(model: LanguageModel, keep: float | None = None):
     def run(batches):
-        warm = _warm.setdefault(model.name, model)
+        warm = reused(model.name, lambda: model)
         for batch in slices(batches):
             names, scores = warm.predict(batch.column("text").to_pylist())
             if keep is None:

@@ -183,7 +183,7 @@ class Lattice:
 class WordIndex:
     """Numbers for the words seen so far; emptied at ``most`` words, so a task's memory stays bounded."""
 
-    def __init__(self, most: int = 500_000):
+    def __init__(self, most: int = 300_000):
         self.most, self.numbers = most, {}
 
     def __reduce__(self):

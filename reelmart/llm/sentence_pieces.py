@@ -13,9 +13,7 @@ from pyspark.sql import types as T
 
 from reelmart.llm.pieces import Lattice, PieceTrie, Vocabulary, WordIndex, default_model_path, row_sums
 from reelmart.llm.textbytes import slices
-
-# Codecs by vocabulary: tasks that follow each other in a Python worker share the words seen.
-_warm: dict[int, PieceCodec] = {}
+from reelmart.llm.warm import reused
 
 
 def unit_pattern(pieces: list[bytes]) -> re.Pattern:
@@ -46,9 +44,19 @@ class PieceCodec:
         self.texts = list(vocabulary.pieces)
         for b, number in enumerate(vocabulary.byte_ids):
             self.texts[number] = bytes([b])
+        self._forget()
+
+    def _forget(self):
         self.index = WordIndex()
         self.pieces, self.stops = np.zeros(0, np.int32), np.zeros(1, np.int64)
 
+    def __getstate__(self):
+        return {k: v for k, v in self.__dict__.items() if k not in ("index", "pieces", "stops")}
+
+    def __setstate__(self, state):
+        self.__dict__.update(state)
+        self._forget()
+
     def encode(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
         """Piece ids of all texts end to end, and their number per text.
 
@@ -77,7 +85,7 @@ class PieceCodec:
 
 def _encode_rows(codec: PieceCodec, target: str):
     def run(batches):
-        warm = _warm.setdefault(codec.name, codec)
+        warm = reused(codec.name, lambda: codec)
         for batch in slices(batches):
             text = batch.column("text")
             pieces, counts = warm.encode(text.to_pylist())

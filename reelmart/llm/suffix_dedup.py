@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelmart.llm.components import broadcast_if_small, stored
+from reelmart.llm.components import stored
 from reelmart.llm.textbytes import mix, powers, prefix_hashes, slices, span_hashes, utf8
 
 LENGTH = 200
@@ -234,8 +234,8 @@ def _context_rows(batches):
     for batch in slices(batches):
         columns = {k: batch.column(k).to_pylist() for k in ("text", "wanted")}
         rows = [(w["anchor"], w["context"], w["at"], text[w["start"]:w["start"] + w["size"]])
-                for text, wanted in zip((t.encode() for t in columns["text"]), columns["wanted"])
-                for w in wanted]
+                for text, wanted in zip(((t or "").encode() for t in columns["text"]), columns["wanted"])
+                for w in wanted or ()]
         yield pa.RecordBatch.from_arrays(
             [pa.array([r[i] for r in rows], kind) for i, kind in
              enumerate((pa.int64(), pa.int64(), pa.int32(), pa.binary()))],
@@ -289,20 +289,22 @@ def _cut_rows(batches):
             names=["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256"])
 
 
-def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
+def repeated_spans(texts: DataFrame, by_id: DataFrame, length: int = LENGTH) -> DataFrame:
     """Return ``doc_id, spans``: byte spans covered by strings of ``length`` bytes that also start elsewhere.
 
     Spans of a document may overlap.  Documents without any are left out,
-    as are rows without an id or text.
+    as are rows without an id or text.  ``by_id`` are the same ``doc_id,
+    text`` rows as ``texts``, partitioned by id.
     """
-    texts = docs.select(F.col("doc_id").cast("long"), "text").where("doc_id is not null and text is not null")
     schema = "anchor long, context long, doc_id long, start long, at int, size int"
-    shared = stored(texts.mapInArrow(_anchor_rows(length, min(_NGRAM, length)), schema)
+    shared = stored(texts.where("doc_id is not null and text is not null")
+                    .mapInArrow(_anchor_rows(length, min(_NGRAM, length)), schema)
                     .repartition("anchor").sortWithinPartitions("anchor", "context")
                     .mapInArrow(_shared_rows, schema + ", first boolean, again boolean"), "anchors")
     wanted = shared.where("first").groupBy("doc_id").agg(
         F.collect_list(F.struct("anchor", "context", "at", "start", "size")).alias("wanted"))
-    extents = (texts.join(broadcast_if_small(stored(wanted, "contexts"), F.size("wanted") * 64), "doc_id")
+    # A left join keeps the texts' partitioning as it is, so that cutting the spans can use it again.
+    extents = (by_id.join(wanted, "doc_id", "left")
                .mapInArrow(_context_rows, "anchor long, context long, at int, piece binary")
                .repartition("anchor").sortWithinPartitions("anchor", "context")
                .mapInArrow(_extent_rows(length), "anchor long, context long, behind long, ahead long"))
@@ -322,9 +324,9 @@ def cut_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     spans found in one are cut from all.  Rows without an id are compared
     with nothing and stay whole.  Other columns are ignored.
     """
-    spans = stored(repeated_spans(docs, length), "spans")
     texts = docs.select(F.col("doc_id").cast("long"), "text")
-    return texts.join(broadcast_if_small(spans, F.size("spans") * 32), "doc_id", "left") \
+    by_id = texts.repartition("doc_id")
+    return by_id.join(repeated_spans(texts, by_id, length), "doc_id", "left") \
         .mapInArrow(_cut_rows, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string")
 
 
