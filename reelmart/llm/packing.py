@@ -46,7 +46,7 @@ class WordTokenizer:
     The ids of a word are remembered, as most words of a text have been seen before.
     """
 
-    def __init__(self, definition: str, most_words: int = 300_000):
+    def __init__(self, definition: str, most_words: int = 1_000_000):
         from tokenizers import Tokenizer
         self.definition, self.most_words = definition, most_words
         self.tokenizer = Tokenizer.from_str(definition)
