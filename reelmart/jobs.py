@@ -13,7 +13,8 @@ import threading
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelmart.plans import build, imports, olap, quality, reports, stats, staging
+from reelmart.plans import (build, changes, documents, imports, olap, people, quality, reports, stats, staging, summaries,
+                            update)
 from reelmart.plans import warehouse as wh_plans
 from reelmart.plans.warehouse import Warehouse
 from reelmart.schemas import IMPORT_SCHEMAS
@@ -27,11 +28,15 @@ _lock = threading.RLock()
 _opened: dict[tuple[str, str], Warehouse] = {}
 
 
+def _builds(spark: SparkSession, folder: str, kind: str = "warehouse", more: tuple[str, ...] = ()) -> str:
+    tables = [f"{folder.rstrip('/')}/{name}.parquet" for name in (*IMPORT_SCHEMAS, *more)]
+    return store.builds_folder(spark, folder, tables, kind, wh_plans.LAYOUT)
+
+
 def _build_path(spark: SparkSession, folder: str) -> str:
     """The newest finished build of the folder's present tables; built and checked if there is none."""
-    tables = [f"{folder.rstrip('/')}/{name}.parquet" for name in IMPORT_SCHEMAS]
     with _lock:
-        builds = store.builds_folder(spark, folder, tables)
+        builds = _builds(spark, folder)
         found = store.newest_finished(spark, builds, "_ready")
         return found or build.build_warehouse(_imports(spark, folder), store.next_run(builds)).path
 
@@ -101,7 +106,7 @@ def fact_title_ratings(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def fact_title_principals(spark: SparkSession, folder: str) -> DataFrame:
-    return warehouse(spark, folder).fact_title_principals
+    return warehouse(spark, folder).fact_title_principals.drop(wh_plans.PERSON_RANGE)
 
 
 def build_warehouse(spark: SparkSession, folder: str) -> DataFrame:
@@ -110,11 +115,38 @@ def build_warehouse(spark: SparkSession, folder: str) -> DataFrame:
     Once finished, the new build takes the place of the earlier one for
     every job and session that follows.
     """
-    tables = [f"{folder.rstrip('/')}/{name}.parquet" for name in IMPORT_SCHEMAS]
-    builds = store.builds_folder(spark, folder, tables)
+    builds = _builds(spark, folder)
     return build.build_warehouse(_imports(spark, folder), store.next_run(builds)).row_counts
 
 
+def _update_path(spark: SparkSession, folder: str) -> str:
+    """The newest finished update of the folder's warehouse with its dump lines; made if there is none."""
+    with _lock:
+        updates = _builds(spark, folder, "update", ("dump_lines",))
+        found = store.newest_finished(spark, updates, "_ready")
+        return found or update.update_warehouse(_imports(spark, folder), warehouse(spark, folder),
+                                                _dump_lines(spark, folder), store.next_run(updates)).path
+
+
+def update_warehouse(spark: SparkSession, folder: str) -> DataFrame:
+    """Bring the warehouse up to date with the dump lines; returns what changed in each table.
+
+    Later sessions find it through :func:`updated_warehouse`.  The same dump
+    lines are applied once: a repeated run changes nothing and returns the
+    same report.
+    """
+    return spark.read.parquet(f"{_update_path(spark, folder)}/{update.REPORT_TABLE}")
+
+
+def updated_warehouse(spark: SparkSession, folder: str) -> Warehouse:
+    """The stored warehouse with the dump lines applied, for every query that takes a warehouse."""
+    return wh_plans.read_warehouse(spark, _update_path(spark, folder))
+
+
+def catalogue_changes(spark: SparkSession, folder: str) -> DataFrame:
+    return changes.catalogue_changes(_imports(spark, folder), changes.sent_rows(_dump_lines(spark, folder)))
+
+
 # Integrity checks
 
 def source_key_duplicates(spark: SparkSession, folder: str) -> DataFrame:
@@ -227,6 +259,49 @@ def films_per_decade_vote_sweep(spark: SparkSession, folder: str) -> DataFrame:
     return olap.films_per_decade_vote_sweep(warehouse(spark, folder))
 
 
+# People, documents and summaries
+
+# The person whose distance to everybody is asked for unless the caller names one.
+SAMPLE_PERSON_ID = "nm0000003"
+
+
+def degrees_of_separation(spark: SparkSession, folder: str, person: str = SAMPLE_PERSON_ID) -> DataFrame:
+    return people.degrees_of_separation(_imports(spark, folder), person)
+
+
+def frequent_collaborators(spark: SparkSession, folder: str, **choices) -> DataFrame:
+    return people.frequent_collaborators(_imports(spark, folder), **choices)
+
+
+def career_profiles(spark: SparkSession, folder: str) -> DataFrame:
+    return people.career_profiles(_imports(spark, folder))
+
+
+def _stored(df: DataFrame, label: str) -> DataFrame:
+    """Store a result in a new folder and return it read back."""
+    path = fresh_folder(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def title_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Store one document per title and return them."""
+    return _stored(documents.title_documents(_imports(spark, folder)), "title-documents")
+
+
+def rating_cube(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the summary of all ratings and return it."""
+    return _stored(summaries.rating_cube(warehouse(spark, folder)), "rating-cube")
+
+
+def rating_regression(spark: SparkSession, folder: str) -> DataFrame:
+    return summaries.rating_regression(warehouse(spark, folder))
+
+
+def series_turning_points(spark: SparkSession, folder: str) -> DataFrame:
+    return summaries.series_turning_points(_imports(spark, folder))
+
+
 # Dashboard tables
 
 def top15_rated_titles(spark: SparkSession, folder: str, **choices) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from reelmart.functions.catalogue import broad_type, decade_of, exact_mean, exact_mean_of_parts
 from reelmart.operators.ranking import top_k_per_group
-from reelmart.plans.warehouse import Warehouse
+from reelmart.plans.warehouse import PERSON_RANGE, Warehouse, person_range
 from reelmart.schemas import FILM_TYPES, TELEVISION_TYPES
 
 # The vote floors the dashboard slider offers: 0, 500, ..., 50000.
@@ -167,8 +167,13 @@ def person_filmography(wh: Warehouse, role: str = "director",
     selective.  No vote floor and no de-duplication.
     """
     people = wh.dim_person.filter(F.col("primary_name") == name).select("person_key")
+    facts = wh.fact_title_principals
+    if PERSON_RANGE in facts.columns:
+        # At most one number per folder of the fact; all other folders are left unread.
+        ranges = people.select(person_range(F.col("person_key"))).distinct().collect()
+        facts = facts.filter(F.col(PERSON_RANGE).isin([r[0] for r in ranges]))
     roles = wh.dim_role.filter(F.col("category") == role).select("role_key")
-    credits = wh.fact_title_principals.select("title_key", "person_key", "role_key") \
+    credits = facts.select("title_key", "person_key", "role_key") \
         .join(people, "person_key").join(roles, "role_key")
     ratings = wh.fact_title_ratings.select("title_key", "average_rating", "num_votes")
     titles = wh.dim_title.select("title_key", "primary_title")

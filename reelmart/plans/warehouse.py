@@ -11,17 +11,20 @@ from __future__ import annotations
 
 from dataclasses import dataclass, fields
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from reelmart.functions.catalogue import century_of, decade_of
 from reelmart.functions.lists import nth_item
 from reelmart.operators.keys import with_surrogate_key
 from reelmart.plans.staging import stage_name_basics, stage_ratings, stage_title_basics
 from reelmart.schemas import WAREHOUSE_TABLES
-from reelmart.session import run_concurrently
+from reelmart.session import run_concurrently, working_folders
 from reelmart.sources.tables import ImportTables
 
+ROLE_COLUMNS = ["category", "job", "character_name"]
+
 
 @dataclass(frozen=True)
 class Warehouse:
@@ -56,22 +59,30 @@ def dim_date(titles: DataFrame) -> DataFrame:
                         century_of(F.col("year")).alias("century"))
 
 
-def dim_person(people: DataFrame) -> DataFrame:
-    """One row per person, keyed by rank of nconst, first three professions as columns."""
+def person_rows(people: DataFrame) -> DataFrame:
+    """The person dimension without its key: first three professions as columns."""
     staged = stage_name_basics(people)
     prof = F.col("primary_profession")
-    rows = staged.select(F.col("nconst").alias("nconstid"), "primary_name", "birth_year",
+    return staged.select(F.col("nconst").alias("nconstid"), "primary_name", "birth_year",
                          "death_year", nth_item(prof, 1).alias("profession_1"),
                          nth_item(prof, 2).alias("profession_2"),
                          nth_item(prof, 3).alias("profession_3"))
-    return with_surrogate_key(rows, "person_key", ["nconstid"])
 
 
-def dim_role(principals: DataFrame) -> DataFrame:
+def dim_person(people: DataFrame) -> DataFrame:
+    """One row per person, keyed by rank of nconst."""
+    return with_surrogate_key(person_rows(people), "person_key", ["nconstid"])
+
+
+def role_rows(principals: DataFrame) -> DataFrame:
     """Distinct (category, job, characters) of all credits, NULL equal to NULL."""
-    roles = principals.select("category", "job", F.col("characters").alias("character_name")) \
+    return principals.select("category", "job", F.col("characters").alias("character_name")) \
         .distinct()
-    return with_surrogate_key(roles, "role_key", ["category", "job", "character_name"])
+
+
+def dim_role(principals: DataFrame) -> DataFrame:
+    """The roles of all credits, keyed by their rank."""
+    return with_surrogate_key(role_rows(principals), "role_key", ROLE_COLUMNS)
 
 
 def original_titles(akas: DataFrame) -> DataFrame:
@@ -79,8 +90,8 @@ def original_titles(akas: DataFrame) -> DataFrame:
     return akas.filter(F.col("is_original_title")).select("title_id", "language")
 
 
-def dim_title(titles: DataFrame, episode: DataFrame, akas: DataFrame) -> DataFrame:
-    """Every title with its episode position, original language and first genres.
+def title_rows(titles: DataFrame, episode: DataFrame, akas: DataFrame) -> DataFrame:
+    """Every title with its episode position, original language and first genres, without a key.
 
     Both left joins are on the title id, so they share one partitioning of
     the titles.  A title with two original-title rows appears twice.
@@ -90,14 +101,18 @@ def dim_title(titles: DataFrame, episode: DataFrame, akas: DataFrame) -> DataFra
                        "episode_number")
     o = original_titles(akas).select(F.col("title_id"), F.col("language").alias("title_language"))
     genres = F.col("genres")
-    rows = (t.join(e, t.tconst == e.e_tconst, "left")
+    return (t.join(e, t.tconst == e.e_tconst, "left")
              .join(o, t.tconst == o.title_id, "left")
              .select(F.col("tconst").alias("tconstid"), "title_type", "parent_tconst",
                      "primary_title", "original_title", "title_language", "is_adult",
                      "start_year", "end_year", "episode_number", "season_number",
                      nth_item(genres, 1).alias("genre_1"), nth_item(genres, 2).alias("genre_2"),
                      nth_item(genres, 3).alias("genre_3")))
-    return with_surrogate_key(rows, "title_key", ["tconstid", "title_language"])
+
+
+def dim_title(titles: DataFrame, episode: DataFrame, akas: DataFrame) -> DataFrame:
+    """The titles, keyed by rank of tconst."""
+    return with_surrogate_key(title_rows(titles, episode, akas), "title_key", ["tconstid", "title_language"])
 
 
 def fact_title_ratings(ratings: DataFrame, titles: DataFrame) -> DataFrame:
@@ -113,9 +128,6 @@ def fact_title_ratings(ratings: DataFrame, titles: DataFrame) -> DataFrame:
         "title_key", F.col("start_year").alias("date_key"), "average_rating", "num_votes")
 
 
-_ROLE = ["category", "job", "character_name"]
-
-
 def fact_title_principals(principals: DataFrame, titles: DataFrame, people: DataFrame,
                           roles: DataFrame) -> DataFrame:
     """Credits resolved to title, person and role keys; unknown titles or people drop out.
@@ -126,8 +138,8 @@ def fact_title_principals(principals: DataFrame, titles: DataFrame, people: Data
     c = principals.select("tconst", "ordering", "nconst", "category", "job",
                           F.col("characters").alias("character_name"))
     # Renamed, as the roles may derive from the same credits in one plan.
-    r = roles.select("role_key", *[F.col(k).alias(f"r_{k}") for k in _ROLE])
-    matches = [c[k].eqNullSafe(r[f"r_{k}"]) for k in _ROLE]
+    r = roles.select("role_key", *[F.col(k).alias(f"r_{k}") for k in ROLE_COLUMNS])
+    matches = [c[k].eqNullSafe(r[f"r_{k}"]) for k in ROLE_COLUMNS]
     with_role = c.join(r, matches[0] & matches[1] & matches[2]) \
         .select("tconst", "ordering", "nconst", "role_key")
     p = people.select(F.col("nconstid"), "person_key")
@@ -182,16 +194,20 @@ def build_frames(imports: ImportTables) -> Warehouse:
 
 
 # Physical layout of the stored tables, for the filters the queries use most:
-# facts sorted by their most selective filter column, so Parquet min/max
-# statistics skip row groups.
+# sorted by their most selective filter column, so Parquet min/max statistics
+# skip row groups.  Credits lie in one folder per range of person keys, so a
+# reader of one person's credits opens that folder only.
+PEOPLE_PER_FOLDER = 100_000
+PERSON_RANGE = "person_range"
+LAYOUT = f"{PERSON_RANGE} of {PEOPLE_PER_FOLDER}"
 _SORT_WITHIN = {
     "fact_title_ratings": ["num_votes"],
-    "fact_title_principals": ["person_key"],
     "dim_title": ["title_type", "start_year"],
 }
 
 
 COUNTS_TABLE = "_row_counts"
+CREDIT_FACT = "title_key long, person_key long, role_key long, principal_ordering int"
 
 
 class IncompleteBuild(RuntimeError):
@@ -210,7 +226,9 @@ def read_warehouse(spark: SparkSession, path: str, require_complete: bool = True
             spark.read.parquet(f"{root}/{COUNTS_TABLE}").schema
         except Exception as error:
             raise IncompleteBuild(f"{root} has no {COUNTS_TABLE}: not a finished build") from error
-    return Warehouse(**{t: spark.read.parquet(f"{root}/{t}") for t in WAREHOUSE_TABLES})
+    tables = {t: spark.read.parquet(f"{root}/{t}") for t in WAREHOUSE_TABLES if t != "fact_title_principals"}
+    credits = spark.read.schema(f"{CREDIT_FACT}, {PERSON_RANGE} long").parquet(f"{root}/fact_title_principals")
+    return Warehouse(**tables, fact_title_principals=credits)
 
 
 def read_row_counts(spark: SparkSession, path: str) -> DataFrame:
@@ -227,13 +245,24 @@ def read_rejects(spark: SparkSession, path: str) -> DataFrame:
 def write_table(df: DataFrame, path: str, name: str) -> DataFrame:
     """Store one table under ``path/name`` and return it read back."""
     target = f"{path.rstrip('/')}/{name}"
-    out = df
-    if name in _SORT_WITHIN:
-        out = out.sortWithinPartitions(*_SORT_WITHIN[name])
+    if name == "fact_title_principals":
+        # By title as well, so that the many credits of one person are spread over tasks.
+        df.withColumn(PERSON_RANGE, person_range(F.col("person_key"))) \
+            .repartitionByRange(PERSON_RANGE, "person_key", "title_key").sortWithinPartitions(PERSON_RANGE, "person_key") \
+            .write.mode("errorifexists").partitionBy(PERSON_RANGE).parquet(target)
+        # Given, not inferred, so that an empty table can be read as well.
+        schema = T.StructType([*df.schema, T.StructField(PERSON_RANGE, T.LongType())])
+        return df.sparkSession.read.schema(schema).parquet(target)
+    out = df.sortWithinPartitions(*_SORT_WITHIN[name]) if name in _SORT_WITHIN else df
     out.write.mode("errorifexists").parquet(target)
     return df.sparkSession.read.parquet(target)
 
 
+def person_range(person_key: Column) -> Column:
+    """The folder of the credit fact that holds a person's credits."""
+    return F.floor((person_key - 1) / PEOPLE_PER_FOLDER).cast("long")
+
+
 def write_warehouse(imports: ImportTables, path: str) -> Warehouse:
     """Build and store the warehouse in the new folder ``path``.
 
@@ -242,14 +271,15 @@ def write_warehouse(imports: ImportTables, path: str) -> Warehouse:
     keys of the same run.  The row counts are written last and mark the
     folder as a finished build.
     """
-    dims = run_concurrently({
-        "dim_date": lambda: write_table(dim_date(imports.title_basics_import), path, "dim_date"),
-        "dim_person": lambda: write_table(dim_person(imports.name_basics_import), path,
-                                          "dim_person"),
-        "dim_role": lambda: write_table(dim_role(imports.principals), path, "dim_role"),
-        "dim_title": lambda: write_table(dim_title(imports.title_basics_import, imports.episode,
-                                                   imports.akas), path, "dim_title"),
-    })
+    with working_folders(imports.principals.sparkSession):  # the keyed copies go once the dimensions are stored
+        dims = run_concurrently({
+            "dim_date": lambda: write_table(dim_date(imports.title_basics_import), path, "dim_date"),
+            "dim_person": lambda: write_table(dim_person(imports.name_basics_import), path,
+                                              "dim_person"),
+            "dim_role": lambda: write_table(dim_role(imports.principals), path, "dim_role"),
+            "dim_title": lambda: write_table(dim_title(imports.title_basics_import, imports.episode,
+                                                       imports.akas), path, "dim_title"),
+        })
     d_title, d_person, d_role = dims["dim_title"], dims["dim_person"], dims["dim_role"]
     facts = run_concurrently({
         # The rows the facts drop, kept beside them, so nothing vanishes silently.

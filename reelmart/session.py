@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 
 from pyspark.sql import SparkSession
 
@@ -55,8 +57,31 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 def fresh_folder(spark: SparkSession, label: str) -> str:
     """A new, unused folder under the shared checkpoint root."""
-    root = checkpoint_root(spark).rstrip("/")
-    return f"{root}/{label}-{uuid.uuid4().hex[:12]}"
+    path = f"{checkpoint_root(spark).rstrip('/')}/{label}-{uuid.uuid4().hex[:12]}"
+    if _working.get() is not None:
+        _working.get().append(path)
+    return path
+
+
+# The folders named inside a `working_folders` block, or None outside of one.
+_working: ContextVar[list[str] | None] = ContextVar("working", default=None)
+
+
+@contextmanager
+def working_folders(spark: SparkSession):
+    """Remove the folders that :func:`fresh_folder` names inside this block at its end.
+
+    For intermediate tables whose readers have all finished by then.
+    """
+    made: list[str] = []
+    token = _working.set(made)
+    try:
+        yield
+    finally:
+        _working.reset(token)
+        for path in made:
+            place = spark._jvm.org.apache.hadoop.fs.Path(path)
+            place.getFileSystem(spark._jsc.hadoopConfiguration()).delete(place, True)
 
 
 def run_concurrently(tasks: dict, max_workers: int = 4) -> dict:
@@ -71,5 +96,5 @@ def run_concurrently(tasks: dict, max_workers: int = 4) -> dict:
     if len(tasks) <= 1 or max_workers <= 1:
         return {name: task() for name, task in tasks.items()}
     with ThreadPoolExecutor(max_workers=min(max_workers, len(tasks))) as pool:
-        futures = {name: pool.submit(task) for name, task in tasks.items()}
+        futures = {name: pool.submit(copy_context().run, task) for name, task in tasks.items()}
         return {name: future.result() for name, future in futures.items()}

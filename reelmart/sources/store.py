@@ -33,10 +33,10 @@ def _short(*parts) -> str:
     return hashlib.sha256(repr(parts).encode()).hexdigest()[:16]
 
 
-def builds_folder(spark: SparkSession, folder: str, tables: list[str]) -> str:
-    """The folder for builds of the present files of ``tables``: another one as soon as a file changes."""
+def builds_folder(spark: SparkSession, folder: str, tables: list[str], kind: str = "warehouse", layout: str = "") -> str:
+    """The folder for builds of the present files of ``tables``: another one as soon as a file or the layout changes."""
     files = sorted(f for table in tables for f in _files(spark, table))
-    return f"{store_root(spark)}/warehouse-{_short(folder.rstrip('/'), files)}"
+    return f"{store_root(spark)}/{kind}-{_short(folder.rstrip('/'), files, layout)}"
 
 
 def next_run(builds: str) -> str:

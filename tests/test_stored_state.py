@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import shutil
 
 from pyspark.sql import functions as F
@@ -18,7 +19,10 @@ def _own_copy(spark, source, target, name):
 
 def _catalogue(spark, source, scratch, growing):
     folder = f"{scratch}/catalogue"
-    shutil.copytree(source, folder, ignore=lambda _, names: [n for n in names if n == f"{growing}.parquet"])
+    os.makedirs(folder)
+    for name in os.listdir(source):  # one by one, as the source may be read-only
+        if name != f"{growing}.parquet":
+            shutil.copyfile(f"{source}/{name}", f"{folder}/{name}")
     _own_copy(spark, source, folder, growing)
     return folder
 
