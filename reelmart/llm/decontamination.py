@@ -106,7 +106,7 @@ class BenchmarkIndex:
 
 
 def benchmark_blocks(benchmark: DataFrame):
-    """Index ``item_id, text`` rows in blocks of bounded size; texts shorter than a seed cannot be found."""
+    """Index ``item_id, text`` rows in blocks of bounded size."""
     benchmark = benchmark.select(F.col("item_id").cast("long"), "text").where("item_id is not null and text is not null")
     size = benchmark.agg(F.sum(F.octet_length("text") + 16)).first()[0] or 0
     blocks = -(-size // BLOCK_BYTES)
@@ -135,8 +135,9 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     An overlap has at least 13 words side by side (or the whole benchmark
     text) of which at least 80 % are equal; ``start:stop`` is its place in
     code points and ``equal`` the share of equal words.  The longest counts
-    for each document and text.  NULL and empty texts overlap nothing; other
-    columns are ignored.
+    for each document and text.  Benchmark texts of fewer than 8 words are
+    phrases that anybody may write, so they are not looked for.  NULL and
+    empty texts overlap nothing; other columns are ignored.
     """
     texts = docs.select(F.col("doc_id").cast("long"), "text")
     schema = "doc_id long, item_id long, start long, stop long, equal double"

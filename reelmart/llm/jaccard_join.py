@@ -305,7 +305,8 @@ def _packed_sets(like: Likeness):
     return run
 
 
-def jaccard_components(docs: DataFrame, like: Likeness = Likeness(), count_links: bool = False) -> DataFrame:
+def jaccard_components(docs: DataFrame, like: Likeness = Likeness(), count_links: bool = False,
+                       tell_repeated: bool = False) -> DataFrame:
     """Return ``doc_id, n_shingles, component_id`` for every distinct document id.
 
     Texts are lower-cased (A-Z) and split at white space.  A text with fewer
@@ -314,12 +315,16 @@ def jaccard_components(docs: DataFrame, like: Likeness = Likeness(), count_links
     without an id are left out; of rows that repeat an id one text counts.
     Other columns are ignored.  ``count_links`` adds ``n_links``, the number
     of other documents that each one is linked with directly.
+    ``tell_repeated`` adds ``one_text``, false for ids that rows with
+    different texts share.
     """
     texts = docs.select(F.col("doc_id").cast("long"), "text").where("doc_id is not null")
     profile = stored(texts.mapInArrow(
         _profiles(like), "doc_id long, n_shingles long, set_a long, set_b long"), "sets") \
-        .groupBy("doc_id").agg(F.min(F.struct("n_shingles", "set_a", "set_b")).alias("s")) \
-        .select("doc_id", "s.*")
+        .groupBy("doc_id").agg(
+            F.min(F.struct("n_shingles", "set_a", "set_b")).alias("s"),
+            F.max(F.struct("n_shingles", "set_a", "set_b")).alias("t")) \
+        .select("doc_id", "s.*", (F.col("s") == F.col("t")).alias("one_text"))
     same = ["n_shingles", "set_a", "set_b"]
     groups = stored(profile.where("n_shingles > 0").groupBy(*same).agg(
         F.min("doc_id").alias("first_id"), F.count("*").alias("copies")),
@@ -354,15 +359,16 @@ def jaccard_components(docs: DataFrame, like: Likeness = Likeness(), count_links
         partners = links.where("a = b").groupBy(F.col("a").alias("first_id")).agg(F.sum("partners").alias("partners"))
         classes = classes.join(partners, "first_id", "left")
         columns.append(F.expr("coalesce(copies - 1 + coalesce(partners, 0), 0)").alias("n_links"))
-    return profile.join(classes, same, "left").select(*columns)
+    return profile.join(classes, same, "left").select(*columns, *["one_text"] * tell_repeated)
 
 
 def keep_one_per_group(docs: DataFrame, like: Likeness = Likeness()) -> DataFrame:
     """Keep of every group of linked documents the one with the smallest id.
 
-    All columns are kept as they are.  Rows without an id stay.
+    All columns are kept as they are.  Rows without an id stay, and so do
+    rows with different texts that share an id, as one of them may be unique.
     """
-    removed = jaccard_components(docs, like).where("component_id <> doc_id") \
+    removed = jaccard_components(docs, like, tell_repeated=True).where("component_id <> doc_id and one_text") \
         .select(F.col("doc_id").alias("__removed_id"))
     return docs.join(removed, docs["doc_id"] == removed["__removed_id"], "left_anti")
 

@@ -49,7 +49,8 @@ def resolve_revisits(captures: DataFrame) -> DataFrame:
     if there is no earlier 200 response.  A revisit without validators, or
     whose response has none, counts as resolved.  Of responses fetched at the
     same time the one with the largest id counts.  Captures without an
-    address or time are never matched.
+    address or time are never matched.  Every row gets one result, also if
+    rows are repeated.
 
     The search is done per address and period, and the last response of each
     period is carried on, so one much-visited address does not land in one
@@ -66,7 +67,7 @@ def resolve_revisits(captures: DataFrame) -> DataFrame:
         .select("url_key", "period", F.max("last").over(earlier).alias("carried"))
     found = events.withColumn("found", F.max("response").over(here)).where("status = 304") \
         .join(carried, ["url_key", "period"]) \
-        .select("record_id", F.coalesce("found", "carried").alias("found"))
+        .groupBy("record_id").agg(F.max(F.coalesce("found", "carried")).alias("found"))
     revisits = captures.where("status = 304").select(
         "record_id", canonical_url(F.col("url")).alias("url_key"), "fetched_at", "etag", "last_modified",
         F.col("headers").alias("newer"))
@@ -76,7 +77,7 @@ def resolve_revisits(captures: DataFrame) -> DataFrame:
         "outcome", F.when(F.col("found").isNull(), "missing").when(differs, "changed").otherwise("resolved")) \
         .withColumn("source_id", F.when(F.col("outcome") == "resolved", F.col("found.record_id")))
     full = captures.where("status = 200").select(
-        F.col("record_id").alias("source_id"), F.col("headers").alias("older"), "body")
+        F.col("record_id").alias("source_id"), F.col("headers").alias("older"), "body").dropDuplicates(["source_id"])
     return judged.join(full, "source_id", "left").select(
         "record_id", "url_key", "fetched_at", F.col("found.record_id").alias("response_id"), "outcome",
         F.when(F.col("outcome") == "resolved", merged_headers(F.col("older"), F.col("newer"))).alias("headers"), "body")
