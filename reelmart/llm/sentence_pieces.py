@@ -83,27 +83,40 @@ class PieceCodec:
         return b"".join(map(self.texts.__getitem__, ids))[1:].decode("utf-8", "replace")
 
 
-def _encode_rows(codec: PieceCodec, target: str):
+def _encode_rows(codec: PieceCodec, target: str, decoded: str | None, names: list[str]):
     def run(batches):
         warm = reused(codec.name, lambda: codec)
         for batch in slices(batches):
             text = batch.column("text")
             pieces, counts = warm.encode(text.to_pylist())
-            column = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(counts)).astype(np.int32)),
-                                              pa.array(pieces), mask=text.is_null())
-            yield pa.RecordBatch.from_arrays([*batch.columns, column], names=[*batch.schema.names, target])
+            stops = np.append(0, np.cumsum(counts))
+            columns = dict(zip(batch.schema.names, batch.columns))
+            columns[target] = pa.ListArray.from_arrays(pa.array(stops.astype(np.int32)), pa.array(pieces),
+                                                       mask=text.is_null())
+            if decoded:
+                columns[decoded] = pa.array(
+                    [warm.decode(pieces[low:high].tolist()) if known else None for low, high, known in
+                     zip(stops[:-1].tolist(), stops[1:].tolist(), text.is_valid().to_pylist())], pa.string())
+            yield pa.RecordBatch.from_arrays([columns[name] for name in names], names=names)
     return run
 
 
-def encode_documents(docs: DataFrame, vocabulary: Vocabulary, target: str = "pieces") -> DataFrame:
+def encode_documents(docs: DataFrame, vocabulary: Vocabulary, target: str = "pieces",
+                     decoded: str | None = None) -> DataFrame:
     """Add the piece ids of ``text`` as an array column ``target``.
 
-    Empty text gives an empty array and NULL gives NULL.  All other columns
-    stay; one that is already called ``target`` is replaced.
+    Empty text gives an empty array and NULL gives NULL.  ``decoded`` names a
+    column for the text that the ids stand for, made in the same pass; it may
+    be ``text`` itself.  All other columns stay; those with the names of the
+    new ones are replaced.
     """
-    docs = docs.drop(target)
-    schema = T.StructType([*docs.schema, T.StructField(target, T.ArrayType(T.IntegerType()))])
-    return docs.mapInArrow(_encode_rows(PieceCodec(vocabulary), target), schema)
+    fields = [f for f in docs.schema if f.name not in (target, decoded) or f.name == "text"]
+    fields.append(T.StructField(target, T.ArrayType(T.IntegerType())))
+    if decoded and decoded != "text":
+        fields.append(T.StructField(decoded, T.StringType()))
+    wanted = [f.name for f in docs.schema if f.name == "text" or f.name not in (target, decoded)]
+    return docs.select(*wanted).mapInArrow(
+        _encode_rows(PieceCodec(vocabulary), target, decoded, [f.name for f in fields]), T.StructType(fields))
 
 
 def decode_documents(docs: DataFrame, vocabulary: Vocabulary, source: str = "pieces",
@@ -122,6 +135,6 @@ def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's piece ids, their number, and whether decoding gives the text back."""
     vocabulary = Vocabulary.load(default_model_path())
     docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")
-    encoded = decode_documents(encode_documents(docs, vocabulary), vocabulary, target="decoded")
+    encoded = encode_documents(docs, vocabulary, decoded="decoded")
     return encoded.select("doc_id", "pieces", F.size("pieces").alias("n_pieces"),
                           F.col("decoded").eqNullSafe(F.col("text")).alias("restored"))

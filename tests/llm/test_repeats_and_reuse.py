@@ -10,7 +10,7 @@ from reelmart.llm.jaccard_join import keep_one_per_group
 from reelmart.llm.language_id import LanguageModel, letter_runs
 from reelmart.llm.pieces import PieceTrie, Vocabulary, default_model_path
 from reelmart.llm.revisits import resolve_revisits
-from reelmart.llm.sentence_pieces import PieceCodec
+from reelmart.llm.sentence_pieces import PieceCodec, decode_documents, encode_documents
 
 
 def test_numbers_and_signs_are_no_letters():
@@ -44,3 +44,16 @@ def test_repeated_captures_give_one_result_each(spark):
     frame = spark.createDataFrame([full, full, again, again], "record_id long, url string, fetched_at long, status int, "
                                   "etag string, last_modified string, headers map<string,string>, body string")
     assert [(r.record_id, r.outcome, r.body) for r in resolve_revisits(frame).collect()] == [(2, "resolved", "body")] * 2
+
+
+def test_encoding_gives_the_decoded_text_in_the_same_pass(spark):
+    vocabulary = Vocabulary.load(default_model_path())
+    rows = [(1, "x", "Hello  there,\n ½"), (2, None, None), (3, "y", ""), (3, "y", "")]
+    docs = spark.createDataFrame(rows, "doc_id long, pieces string, text string")
+    both = encode_documents(docs, vocabulary, decoded="again")
+    assert both.columns == ["doc_id", "text", "pieces", "again"]
+    found = both.collect()
+    assert [(r.doc_id, r.text, r.again) for r in found] == [(i, t, t) for i, _, t in rows]
+    apart = decode_documents(encode_documents(docs, vocabulary), vocabulary).collect()
+    assert apart == encode_documents(docs, vocabulary, decoded="text").collect()
+    assert encode_documents(docs.where("false"), vocabulary, decoded="text").count() == 0
