@@ -43,7 +43,7 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> Dat
 def encode_pieces(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Add the token ids as ``pieces``; ``text`` becomes what they decode to."""
     vocabulary = Vocabulary.load(default_model_path())
-    return sentence_pieces.decode_documents(sentence_pieces.encode_documents(docs, vocabulary), vocabulary)
+    return sentence_pieces.encode_documents(docs, vocabulary, decoded="text")
 
 
 STAGES = [
