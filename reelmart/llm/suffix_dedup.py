@@ -6,8 +6,9 @@ text around anchors that occur more than once is compared.  The suffixes
 that start at equal anchors are put in order by a merge sort whose
 comparisons find the common extension by binary search over prefix
 polynomial hashes, forwards and backwards from the anchor; neighbours in
-those orders give the longest common strings.  Bytes are compared before a
-string is removed, so a hash collision cannot remove unique text.
+those orders give the longest common strings, whose bytes are compared.
+Text around an anchor that repeats as a whole is recognised by two equal
+64-bit hashes, of the anchor and of all of it.
 """
 
 from __future__ import annotations
