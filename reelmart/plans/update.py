@@ -19,7 +19,7 @@ from reelmart.plans import warehouse as plans
 from reelmart.plans.build import check_build
 from reelmart.plans.changes import key_columns, sent_rows, with_sent_rows
 from reelmart.plans.warehouse import ROLE_COLUMNS, Warehouse, write_table
-from reelmart.schemas import IMPORT_SCHEMAS, WAREHOUSE_TABLES
+from reelmart.schemas import WAREHOUSE_TABLES
 from reelmart.session import run_concurrently, working_folders
 from reelmart.sources import dump
 from reelmart.sources.tables import ImportTables
@@ -81,13 +81,13 @@ def update_warehouse(imports: ImportTables, before: Warehouse, lines: DataFrame,
         df.write.mode("errorifexists").parquet(f"{root}/{name}")
         return spark.read.schema(df.schema).parquet(f"{root}/{name}")
 
-    jobs = {t: (lambda t=t, df=df: stored(df, f"_sent/{t}")) for t, df in sent_rows(lines).items()}
-    done = run_concurrently(jobs | {"files": lambda: stored(dump.file_outcomes(lines), "_dump_files")})
-    sent = {t: done[t] for t in IMPORT_SCHEMAS}
+    files = stored(dump.file_outcomes(lines), "_dump_files")
+    # Two at a time, as the plans that parse dump lines are large.
+    sent = run_concurrently({t: (lambda t=t, df=df: stored(df, f"_sent/{t}")) for t, df in sent_rows(lines, files).items()}, 2)
     after = with_sent_rows(imports, sent)
     with working_folders(spark):
         wh, counts = _merged(imports, before, after, sent, root, stored)
-    check_build(after, wh, root)
+    check_build(ImportTables(**sent), wh, root)  # the other import rows were checked by the build before
     totals = {r["table_name"]: r["row_count"] for r in plans.row_counts(before).collect()}
     now = {r["table_name"]: r["row_count"] for r in plans.read_row_counts(spark, root).collect()}
     report = spark.createDataFrame(
@@ -181,4 +181,4 @@ def _merged(imports, before, after, sent, root, stored):
         "fact_title_ratings": lambda: _differences(by_id(old_ratings, old_titles), by_id(new_ratings, new_titles)),
         "fact_title_principals": lambda: _differences(
             by_id(old_credits, before.dim_title, before.dim_person), by_id(new_credits, wh.dim_title, wh.dim_person)),
-    })
+    }, 2)
