@@ -13,8 +13,8 @@ import threading
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelmart.plans import (build, changes, documents, imports, olap, people, quality, reports, stats, staging, summaries,
-                            update)
+from reelmart.plans import (build, changes, documents, imports, likeness, olap, people, predictions, quality, reports, stats,
+                            staging, summaries, update)
 from reelmart.plans import warehouse as wh_plans
 from reelmart.plans.warehouse import Warehouse
 from reelmart.schemas import IMPORT_SCHEMAS
@@ -277,6 +277,18 @@ def career_profiles(spark: SparkSession, folder: str) -> DataFrame:
     return people.career_profiles(_imports(spark, folder))
 
 
+def duplicate_titles(spark: SparkSession, folder: str) -> DataFrame:
+    return likeness.duplicate_titles(_imports(spark, folder))
+
+
+def similar_titles(spark: SparkSession, folder: str, **choices) -> DataFrame:
+    return likeness.similar_titles(_imports(spark, folder), **choices)
+
+
+def predict_ratings(spark: SparkSession, folder: str) -> DataFrame:
+    return predictions.predict_ratings(_imports(spark, folder))
+
+
 def _stored(df: DataFrame, label: str) -> DataFrame:
     """Store a result in a new folder and return it read back."""
     path = fresh_folder(df.sparkSession, label)
