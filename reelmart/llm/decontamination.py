@@ -23,6 +23,8 @@ LEAST_WORDS = 13
 LEAST_EQUAL = 0.8
 # Bytes of benchmark text that every task holds at once; a larger benchmark is searched in blocks.
 BLOCK_BYTES = 16 << 20
+# Seed hits that are looked at together.
+_HITS = 1 << 18
 _WORD = np.zeros(256, bool)
 _WORD[list(b"abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789")] = True
 _WORD[128:] = True
@@ -84,10 +86,17 @@ class BenchmarkIndex:
             maybe = np.flatnonzero(self.present[(found >> np.uint64(44)).astype(np.int64)])
             low = np.searchsorted(self.seeds, found[maybe])
             count = np.searchsorted(self.seeds, found[maybe], side="right") - low
-            where = np.repeat(at[maybe], count)
-            place = self.places[np.repeat(low - np.cumsum(count) + count, count) + np.arange(count.sum())]
-            item = np.searchsorted(self.stops, place, side="right") - 1
-            pairs.update(zip(rows[where].tolist(), item.tolist(), (where - place).tolist()))
+            # Repetitive texts hit many places each; hits are expanded some at a time.
+            part = np.cumsum(count) // _HITS
+            for hits in np.split(np.arange(len(maybe)), np.flatnonzero(np.diff(part)) + 1):
+                begin, size = low[hits], count[hits]
+                where = np.repeat(at[maybe[hits]], size)
+                place = self.places[np.repeat(begin - np.cumsum(size) + size, size) + np.arange(size.sum())]
+                item = np.searchsorted(self.stops, place, side="right") - 1
+                alignment = np.unique(((where - place + len(self.words)) * len(self.items) + item) * len(column) + rows[where])
+                alignment, row = np.divmod(alignment, len(column))
+                shift, item = np.divmod(alignment, len(self.items))
+                pairs.update(zip(row.tolist(), item.tolist(), (shift - len(self.words)).tolist()))
         best: dict[tuple[int, int], tuple] = {}
         for row, item, shift in pairs:
             low = max(self.stops[item], row_stops[row] - shift)

@@ -3,10 +3,12 @@
 The join is exact.  Candidates come from signatures: the hash space is cut
 into ranges, and two sets that differ in at most d shingles agree on all but
 d ranges, so of their first d + 1 non-empty ranges (fullest first) at least
-one is the same in both.  Documents that share a range hash, directly or
-through others, form a block, and each block is searched for the pairs that
-reach the required overlap with DivideSkip (Li, Lu and Lu, 2008): the short
-inverted lists are heap-merged, the long ones probed by binary search.
+one is the same in both.  Sets with fewer non-empty ranges also meet in the
+shingles that come first in hash order, of which two linked sets share at
+least one.  Documents with a common signature, directly or through others,
+form a block, and each block is searched for the pairs that reach the
+required overlap with DivideSkip (Li, Lu and Lu, 2008): the short inverted
+lists are heap-merged, the long ones probed by binary search.
 """
 
 from __future__ import annotations
@@ -21,10 +23,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelmart.llm.components import broadcast_if_small, connected_components, stored
+from reelmart.llm.components import broadcast_if_small
 from reelmart.llm.textbytes import (LOWER_ASCII, SPACED_WORDS, mix, prefix_hashes, shingle_hashes,
                                     slices, span_hashes, utf8, word_spans)
 from reelmart.llm.warm import release
+from reelmart.operators.components import connected_components
+from reelmart.session import stored
 
 # Documents one task may hold at once; larger blocks are searched piece by piece.
 BLOCK_DOCUMENTS = 4000
@@ -78,8 +82,10 @@ def signatures(shingles: np.ndarray, like: Likeness) -> np.ndarray:
         if len(first) > differ:
             counts = np.diff(first, append=len(shingles))
             marks = marks[np.lexsort((marks, -counts))[:differ + 1]]
-        else:  # too few non-empty ranges to promise a common one: such sets all meet
-            marks = np.append(marks, mix(np.array([low], np.uint64), 5))
+        else:  # too few non-empty ranges to promise a common one: such sets meet in their first shingles
+            size = len(shingles)
+            overlap = like.needed(size, max(low, -(-like.high * size // like.low)))
+            marks = np.append(marks, mix(mix(shingles[:size - overlap + 1], 5), low))
         keys.append(marks)
     return np.concatenate(keys) if keys else np.zeros(0, np.uint64)
 

@@ -8,7 +8,7 @@ import re
 import numpy as np
 import pytest
 
-from reelmart.llm.jaccard_join import Likeness, jaccard_components, keep_one_per_group, search_block
+from reelmart.llm.jaccard_join import Likeness, jaccard_components, keep_one_per_group, search_block, signatures
 
 
 def brute_force(docs, like):
@@ -117,3 +117,23 @@ def test_search_finds_every_link_among_copies_near_the_limit(seed):
             if common >= like.needed(len(sets[a]), len(sets[b])):
                 assert find(a) == find(b)
     assert 1 < len({find(i) for i in range(len(sets))}) < len(sets)
+
+
+def test_unrelated_short_texts_share_no_signature():
+    rng = np.random.default_rng(3)
+    like, seen = Likeness(5, 80, 100), set()
+    for size in [*range(1, 20)] * 200:
+        keys = set(signatures(np.unique(rng.integers(0, 1 << 64, size, np.uint64)), like).tolist())
+        assert not keys & seen
+        seen |= keys
+
+
+@pytest.mark.parametrize("like", [Likeness(3, 90, 100), Likeness(5, 80, 100)])
+def test_linked_short_sets_share_a_signature(like):
+    rng = np.random.default_rng(4)
+    for _ in range(20_000):
+        shared = rng.integers(0, 1 << 64, rng.integers(4, 30), np.uint64)
+        a, b = (np.unique(np.append(shared, rng.integers(0, 1 << 64, rng.integers(0, 4), np.uint64))) for _ in "ab")
+        either = len(a) + len(b) - len(shared)
+        if either > len(shared) and like.low * len(shared) >= like.high * either:
+            assert set(signatures(a, like).tolist()) & set(signatures(b, like).tolist())
