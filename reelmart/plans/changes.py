@@ -16,18 +16,18 @@ def key_columns(table: str) -> list[str]:
     return [c for c in SOURCE_KEYS[table] if c]
 
 
-def sent_rows(lines: DataFrame, outcomes: DataFrame | None = None) -> dict[str, DataFrame]:
+def sent_rows(lines: DataFrame, parsed: DataFrame | None = None) -> dict[str, DataFrame]:
     """By import table, the last loadable row that the dump files hold for each key.
 
     "Last" is by (file_name, line_number).  A struct maximum picks it in one
     aggregation, so a key sent many times costs one row per task.
-    ``outcomes`` may hold the files' outcomes if they are known already.
+    ``parsed`` may hold the lines as parsed and stored before.
     """
     out = {}
     for kind in DUMP_KINDS.values():
         keys = key_columns(kind.table)
         others = [c for c in kind.columns if c not in keys]
-        out[kind.table] = dump.loaded_rows(lines, kind, outcomes).groupBy(*keys).agg(
+        out[kind.table] = dump.loaded_rows(lines, kind, parsed).groupBy(*keys).agg(
             F.max(F.struct("file_name", "line_number", *others)).alias("r")) \
             .select(*[c if c in keys else F.col(f"r.{c}").alias(c) for c in kind.columns])
     return out

@@ -6,7 +6,6 @@ from functools import reduce
 
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,7 +13,7 @@ from reelmart.functions.text import dump_value
 from reelmart.operators.keys import new_rows, with_surrogate_key
 from reelmart.plans.staging import lenient_flag, lenient_int
 from reelmart.schemas import DUMP_KINDS, IMPORT_SCHEMAS
-from reelmart.session import run_concurrently
+from reelmart.session import run_concurrently, stored, working_folders
 from reelmart.sources import dump
 from reelmart.sources.files import read_dump_files, to_tsv_lines
 
@@ -32,7 +31,7 @@ class ImportResult:
 
 def import_report(lines: DataFrame) -> DataFrame:
     """Per file: kind, data_lines, status ('loaded'/'failed'), first_bad_line, loaded_rows."""
-    return dump.file_outcomes(lines).select(*REPORT_COLUMNS)
+    return dump.file_outcomes(dump.parse_lines(lines)).select(*REPORT_COLUMNS)
 
 
 def read_kind(lines: DataFrame, kind: str) -> DataFrame:
@@ -42,7 +41,7 @@ def read_kind(lines: DataFrame, kind: str) -> DataFrame:
 
 def malformed_dump_lines(lines: DataFrame) -> DataFrame:
     """Every bad data line with its reason and leftmost offending field."""
-    return dump.bad_lines(lines).select("file_name", "line_number", "reason", "field", "line")
+    return dump.bad_lines(dump.parse_lines(lines))
 
 
 def reconcile_row_counts(lines: DataFrame, path: str) -> DataFrame:
@@ -52,9 +51,9 @@ def reconcile_row_counts(lines: DataFrame, path: str) -> DataFrame:
     row lost on the way shows.
     """
     spark, root = lines.sparkSession, path.rstrip("/")
-    stored = reduce(DataFrame.union, (spark.read.parquet(f"{root}/{k.table}").select("file_name")
-                                      for k in DUMP_KINDS.values()))
-    loaded = stored.groupBy("file_name").agg(F.count(F.lit(1)).alias("loaded_rows"))
+    rows = reduce(DataFrame.union, (spark.read.parquet(f"{root}/{k.table}").select("file_name")
+                                    for k in DUMP_KINDS.values()))
+    loaded = rows.groupBy("file_name").agg(F.count(F.lit(1)).alias("loaded_rows"))
     return lines.groupBy("file_name").agg(F.count(F.lit(1)).alias("file_lines")) \
         .join(loaded, "file_name", "left") \
         .select("file_name", "file_lines", (F.col("file_lines") - 1).alias("expected_rows"),
@@ -65,33 +64,27 @@ def reconcile_row_counts(lines: DataFrame, path: str) -> DataFrame:
 def import_dataset(lines: DataFrame, path: str) -> ImportResult:
     """Import every dump file into the new folder ``path``.
 
-    Each kind's lines are parsed once and kept (memory, spilling to disk)
-    for the run: the quarantined lines (``_bad_lines``) are stored first,
-    the per-file report (``_report``) is derived from them, and the typed
-    rows of every loaded file go to one table per kind.  A lost cached block
-    is recomputed from the same input, so the result cannot change.
+    All lines are parsed once and stored in a working table of the shared
+    checkpoint folder, which goes at the end.  The bad lines
+    (``_bad_lines``), the outcome of each file (``_report``) and one table
+    of typed rows per kind are read from it.
     """
     spark = lines.sparkSession
     root = path.rstrip("/")
-    parsed = {k.kind: dump.parse_kind(lines, k).persist(StorageLevel.MEMORY_AND_DISK)
-              for k in DUMP_KINDS.values()}
-    try:
-        dump.bad_lines(lines, parsed).write.mode("errorifexists").parquet(f"{root}/_bad_lines")
-        stored_bad = spark.read.parquet(f"{root}/_bad_lines")
-        dump.file_outcomes(lines, stored_bad).select(*REPORT_COLUMNS) \
-            .write.mode("errorifexists").parquet(f"{root}/_report")
-        report = spark.read.parquet(f"{root}/_report")
-        failed_files = report.filter(F.col("status") == "failed").select("file_name")
-        def store(kind) -> None:
-            parsed[kind.kind].filter(F.col("reason").isNull()) \
-                .join(failed_files, "file_name", "left_anti") \
-                .select("file_name", "line_number", *kind.columns) \
-                .write.mode("errorifexists").parquet(f"{root}/{kind.table}")
-
-        run_concurrently({k.kind: (lambda k=k: store(k)) for k in DUMP_KINDS.values()})
-    finally:
-        for p in parsed.values():
-            p.unpersist()
+
+    def store(df: DataFrame, name: str) -> None:
+        df.write.mode("errorifexists").parquet(f"{root}/{name}")
+
+    with working_folders(spark):
+        # The text of good lines is not needed again.
+        parsed = stored(dump.parse_lines(lines).withColumn("line", F.when(F.col("reason").isNotNull(), F.col("line"))),
+                        "parsed-lines")
+        run_concurrently({
+            "_bad_lines": lambda: store(dump.bad_lines(parsed), "_bad_lines"),
+            "_report": lambda: store(dump.file_outcomes(parsed).select(*REPORT_COLUMNS), "_report"),
+            **{k.table: (lambda k=k: store(dump.loaded_rows(lines, k, parsed), k.table)) for k in DUMP_KINDS.values()},
+        })
+    report = spark.read.parquet(f"{root}/_report")
     # One row marking the run: 'failed' when any file failed.
     failed_count = F.count_if(F.col("status") == "failed")
     report.agg(F.when(failed_count > 0, "failed").otherwise("loaded").alias("status"),

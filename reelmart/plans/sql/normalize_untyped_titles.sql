@@ -8,8 +8,8 @@ WITH rows_in AS (
 )
 SELECT file_name, line_number, d[1] AS tconst, d[2] AS titletype, d[3] AS primarytitle,
        d[4] AS originaltitle, coalesce(d[5] = '1', FALSE) AS isadult,
-       CASE WHEN regexp_full_match(d[6], '\s*[+-]?[0-9]+\s*') THEN TRY_CAST(trim(d[6]) AS INTEGER) END AS startyear,
-       CASE WHEN regexp_full_match(d[7], '\s*[+-]?[0-9]+\s*') THEN TRY_CAST(trim(d[7]) AS INTEGER) END AS endyear,
-       CASE WHEN regexp_full_match(d[8], '\s*[+-]?[0-9]+\s*') THEN TRY_CAST(trim(d[8]) AS INTEGER) END AS runtimeminutes,
+       CASE WHEN regexp_full_match(d[6], ' *[+-]?[0-9]+ *') THEN TRY_CAST(trim(d[6]) AS INTEGER) END AS startyear,
+       CASE WHEN regexp_full_match(d[7], ' *[+-]?[0-9]+ *') THEN TRY_CAST(trim(d[7]) AS INTEGER) END AS endyear,
+       CASE WHEN regexp_full_match(d[8], ' *[+-]?[0-9]+ *') THEN TRY_CAST(trim(d[8]) AS INTEGER) END AS runtimeminutes,
        d[9] AS genres
 FROM rows_in

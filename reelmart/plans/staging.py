@@ -44,12 +44,12 @@ def stage_ratings(ratings: DataFrame) -> DataFrame:
                           F.col("numVotes").alias("num_votes"))
 
 
-_LENIENT_INT = r"^\s*[+-]?[0-9]+\s*$"
+_LENIENT_INT = r"^ *[+-]?[0-9]+ *\z"
 
 
 def lenient_int(text: F.Column) -> F.Column:
-    """An int when the text is an optionally signed integer within int32, else NULL."""
-    return F.when(text.rlike(_LENIENT_INT), F.trim(text, F.lit(" \t\n\r\f\u000b")).try_cast("int"))
+    """An int when the text is an optionally signed integer within int32, with spaces around it or none, else NULL."""
+    return F.when(text.rlike(_LENIENT_INT), F.trim(text).try_cast("int"))
 
 
 def lenient_flag(text: F.Column) -> F.Column:

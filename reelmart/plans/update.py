@@ -21,6 +21,7 @@ from reelmart.plans.changes import key_columns, sent_rows, with_sent_rows
 from reelmart.plans.warehouse import ROLE_COLUMNS, Warehouse, write_table
 from reelmart.schemas import WAREHOUSE_TABLES
 from reelmart.session import run_concurrently, working_folders
+from reelmart.session import stored as working_table
 from reelmart.sources import dump
 from reelmart.sources.tables import ImportTables
 
@@ -81,9 +82,10 @@ def update_warehouse(imports: ImportTables, before: Warehouse, lines: DataFrame,
         df.write.mode("errorifexists").parquet(f"{root}/{name}")
         return spark.read.schema(df.schema).parquet(f"{root}/{name}")
 
-    files = stored(dump.file_outcomes(lines), "_dump_files")
-    # Two at a time, as the plans that parse dump lines are large.
-    sent = run_concurrently({t: (lambda t=t, df=df: stored(df, f"_sent/{t}")) for t, df in sent_rows(lines, files).items()}, 2)
+    with working_folders(spark):
+        parsed = working_table(dump.parse_lines(lines).drop("line"), "parsed-lines")
+        stored(dump.file_outcomes(parsed), "_dump_files")
+        sent = {t: stored(df, f"_sent/{t}") for t, df in sent_rows(lines, parsed).items()}
     after = with_sent_rows(imports, sent)
     with working_folders(spark):
         wh, counts = _merged(imports, before, after, sent, root, stored)

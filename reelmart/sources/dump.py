@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from reelmart.functions.text import NULL_MARKER, dump_value_sql, quoted_name, sql_string
+from reelmart.functions.text import dump_value_sql, quoted_name, sql_string
 from reelmart.schemas import DUMP_KINDS, DumpKind
 
 # \z, not $: a field that ends in an escaped line feed is no number.
@@ -37,112 +37,83 @@ def with_kind(lines: DataFrame) -> DataFrame:
     return lines.withColumn("kind", kind_of(F.col("file_name")))
 
 
-def _typed_sql(text: str, dtype: T.DataType) -> tuple[str, str | None]:
-    """(SQL of the typed value, failure reason) of decoded column ``text``."""
-    d = quoted_name(text)
-    if isinstance(dtype, T.IntegerType):
-        return f"CASE WHEN {d} RLIKE {sql_string(_INT)} THEN try_cast({d} AS INT) END", "bad_integer"
-    if isinstance(dtype, T.DecimalType):
-        target = f"DECIMAL({dtype.precision},{dtype.scale})"
-        return (f"CASE WHEN {d} RLIKE {sql_string(_DECIMAL)} THEN try_cast({d} AS {target}) END",
-                "bad_decimal")
+def _typed_sql(value: str, dtype: T.DataType) -> str:
+    """SQL of the typed value of column ``value`` on a good line."""
     if isinstance(dtype, T.BooleanType):
-        yes = ", ".join(sql_string(v) for v in _BOOLEANS_TRUE)
-        no = ", ".join(sql_string(v) for v in _BOOLEANS_FALSE)
-        return (f"CASE WHEN lower({d}) IN ({yes}) THEN true WHEN lower({d}) IN ({no}) THEN false END",
-                "bad_boolean")
-    return d, None
+        return f"lower({value}) IN ({', '.join(sql_string(v) for v in _BOOLEANS_TRUE)})"
+    return f"try_cast({value} AS {dtype.simpleString()})"
 
 
-def parse_kind(lines: DataFrame, kind: DumpKind) -> DataFrame:
-    """Parse the data lines of one kind.
-
-    Returns file_name, line_number, line, the typed columns and
-    ``reason``/``field`` of the leftmost failure (both NULL for a good line).
-    Header lines (line 1) are left out.  The raw field, its decoded text and
-    its typed value are separate projections, so each is computed once per
-    field and the failure tests reuse them.
-    """
-    fields = kind.schema.fields
-    n = len(fields)
-    rows = lines.filter(F.col("file_name").startswith(kind.kind + ".")
-                        & (kind_of(F.col("file_name")) == kind.kind)
-                        & (F.col("line_number") != 1))
-    raw = rows.selectExpr(*LINE_COLUMNS, f"split(line, {sql_string(chr(9))}, -1) AS __f") \
-        .selectExpr(*LINE_COLUMNS, "size(__f) AS __n",
-                    *[f"try_element_at(__f, {i + 1}) AS __r{i}" for i in range(n)])
-    decoded = raw.selectExpr("*", *[f"{dump_value_sql(f'__r{i}')} AS __d{i}" for i in range(n)])
-    typed_exprs, checks = [], []
-    for i, f in enumerate(fields):
-        value, reason = _typed_sql(f"__d{i}", f.dataType)
-        typed_exprs.append(f"{value} AS __v{i}")
+def _type_fault(value: str, dtype: T.DataType) -> tuple[str, str] | None:
+    """SQL that is true if column ``value`` fails its type, and the reason; NULL fails no type."""
+    if isinstance(dtype, T.BooleanType):
+        known = ", ".join(sql_string(v) for v in _BOOLEANS_TRUE + _BOOLEANS_FALSE)
+        return f"lower({value}) NOT IN ({known})", "bad_boolean"
+    if isinstance(dtype, (T.IntegerType, T.DecimalType)):
+        pattern, reason = (_INT, "bad_integer") if isinstance(dtype, T.IntegerType) else (_DECIMAL, "bad_decimal")
+        return (f"{value} IS NOT NULL AND NOT ({value} RLIKE {sql_string(pattern)} "
+                f"AND {_typed_sql(value, dtype)} IS NOT NULL)"), reason
+    return None
+
+
+def _fault_sql(kind: DumpKind) -> str:
+    """SQL of the leftmost fault of a line of ``kind``, as a struct of reason and field; NULL for a good line."""
+    def fault(reason: str, field: str | None = None) -> str:
+        name = "CAST(NULL AS STRING)" if field is None else sql_string(field)
+        return f"named_struct('reason', {sql_string(reason)}, 'field', {name})"
+
+    tests = [f"WHEN NOT (__n <=> {len(kind.schema.fields)}) THEN {fault('field_count')}"]
+    for i, f in enumerate(kind.schema.fields):
         if not f.nullable:
-            checks.append((f"__r{i} = {sql_string(NULL_MARKER)}", "null_required", f.name))
-        if reason is not None:
-            checks.append((f"__d{i} IS NOT NULL AND __v{i} IS NULL", reason, f.name))
-    typed = decoded.selectExpr("*", *typed_exprs)
-    reason = " ".join([f"CASE WHEN __n <> {n} THEN 'field_count'"]
-                      + [f"WHEN {test} THEN '{why}'" for test, why, _ in checks] + ["END"])
-    field = " ".join([f"CASE WHEN __n <> {n} THEN NULL"]
-                     + [f"WHEN {test} THEN {sql_string(name)}" for test, _, name in checks] + ["END"])
-    outputs = [f"CAST(CASE WHEN __n = {n} THEN __v{i} END AS {f.dataType.simpleString()}) "
-               f"AS {quoted_name(f.name)}" for i, f in enumerate(fields)]
-    return typed.selectExpr(*LINE_COLUMNS, *outputs, f"{reason} AS reason", f"{field} AS field")
-
-
-def unknown_kind_lines(lines: DataFrame) -> DataFrame:
-    """Data lines of files whose kind has no schema: they can never load."""
-    return (with_kind(lines)
-            .filter(~F.col("kind").isin(list(DUMP_KINDS)) & (F.col("line_number") != 1))
-            .select("file_name", "line_number", F.lit("unknown_kind").alias("reason"),
-                    F.lit(None).cast("string").alias("field"), "line"))
-
-
-def bad_lines(lines: DataFrame, parsed: dict[str, DataFrame] | None = None) -> DataFrame:
-    """Every bad data line: file_name, line_number, reason, field, line.
-
-    ``parsed`` may hold each kind's :func:`parse_kind` result, to reuse it.
+            tests.append(f"WHEN value_{i} IS NULL THEN {fault('null_required', f.name)}")
+        wrong = _type_fault(f"value_{i}", f.dataType)
+        if wrong:
+            tests.append(f"WHEN {wrong[0]} THEN {fault(wrong[1], f.name)}")
+    return f"CASE {' '.join(tests)} END"
+
+
+def parse_lines(lines: DataFrame, kinds: list[DumpKind] | None = None) -> DataFrame:
+    """Every line with its kind, its decoded fields and, for a bad line, the leftmost fault.
+
+    Returns file_name, line_number, line, kind, reason, field and the fields
+    by position as ``value_0``, ``value_1`` and so on (text, NULL beyond the
+    last one).  All kinds are parsed in one pass: each field is decoded
+    once, and the tests of the line's own kind are applied to it.  Headers
+    (line 1) and good lines have NULL reason; files of a kind that is not
+    in ``kinds`` (all, by default) are bad with reason 'unknown_kind'.
     """
-    parsed = parsed or {k.kind: parse_kind(lines, k) for k in DUMP_KINDS.values()}
-    parts = [p.filter(F.col("reason").isNotNull())
-              .select("file_name", "line_number", "reason", "field", "line")
-             for p in parsed.values()]
-    parts.append(unknown_kind_lines(lines))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
-
-def classify(lines: DataFrame) -> DataFrame:
-    """Every line with its kind, its typed columns and, for bad lines, reason and field.
-
-    The typed columns of all kinds sit side by side (a column name has one
-    type in every kind), NULL where a line is of another kind.  Header lines
-    and good lines have NULL reason; lines of files of an unknown kind are
-    bad with reason 'unknown_kind'.
-    """
-    none = F.lit(None).cast("string")
-    parts = [parse_kind(lines, k).withColumn("kind", F.lit(k.kind)) for k in DUMP_KINDS.values()]
-    kinded = with_kind(lines)
-    parts.append(kinded.filter(F.col("line_number") == 1)
-                 .select(*LINE_COLUMNS, "kind", none.alias("reason"), none.alias("field")))
-    parts.append(unknown_kind_lines(lines).select(*LINE_COLUMNS, kind_of(F.col("file_name"))
-                                                  .alias("kind"), "reason", "field"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p, allowMissingColumns=True)
-    return out
-
-
-def file_tallies(classified: DataFrame) -> DataFrame:
-    """Per file: file_lines, data_lines and first_bad_line of classified lines.
+    kinds = kinds or list(DUMP_KINDS.values())
+    width = range(max(len(k.schema.fields) for k in kinds))
+    kept = [*LINE_COLUMNS, "kind"]
+    raw = with_kind(lines).selectExpr(*kept, f"split(line, {sql_string(chr(9))}, -1) AS __f") \
+        .selectExpr(*kept, "size(__f) AS __n", *[f"try_element_at(__f, {i + 1}) AS __r{i}" for i in width])
+    decoded = raw.selectExpr(*kept, "__n", *[f"{dump_value_sql(f'__r{i}')} AS value_{i}" for i in width])
+    by_kind = " ".join(f"WHEN kind = {sql_string(k.kind)} THEN {_fault_sql(k)}" for k in kinds)
+    unknown = "named_struct('reason', 'unknown_kind', 'field', CAST(NULL AS STRING))"
+    return decoded.selectExpr("*", f"CASE WHEN line_number = 1 THEN NULL {by_kind} ELSE {unknown} END AS __fault") \
+        .selectExpr(*kept, "__fault.reason AS reason", "__fault.field AS field", *[f"value_{i}" for i in width])
+
+
+def bad_lines(parsed: DataFrame) -> DataFrame:
+    """Every bad data line of parsed lines: file_name, line_number, reason, field, line."""
+    return parsed.filter(F.col("reason").isNotNull()).select("file_name", "line_number", "reason", "field", "line")
+
+
+def typed_rows(parsed: DataFrame, kind: DumpKind) -> DataFrame:
+    """Good lines of ``kind`` with its typed columns: file_name, line_number, columns."""
+    return parsed.filter((F.col("kind") == kind.kind) & (F.col("line_number") != 1) & F.col("reason").isNull()) \
+        .selectExpr("file_name", "line_number", *[f"{_typed_sql(f'value_{i}', f.dataType)} AS {quoted_name(f.name)}"
+                                                  for i, f in enumerate(kind.schema.fields)])
+
+
+def file_tallies(parsed: DataFrame) -> DataFrame:
+    """Per file: file_lines, data_lines and first_bad_line of parsed lines.
 
     Only counts and a minimum, so it can be kept as streaming state and
     merged in any order.
     """
     data = F.col("line_number") != 1
-    return classified.groupBy("file_name", "kind").agg(
+    return parsed.groupBy("file_name", "kind").agg(
         F.count(F.lit(1)).alias("file_lines"),
         F.sum(F.when(data, 1).otherwise(0)).alias("data_lines"),
         F.min(F.when(F.col("reason").isNotNull(), F.col("line_number"))).alias("first_bad_line"))
@@ -159,30 +130,20 @@ def outcome_columns(tallies: DataFrame) -> DataFrame:
         F.when(failed, F.lit(0)).otherwise(F.col("data_lines")).cast("bigint").alias("loaded_rows"))
 
 
-def file_outcomes(lines: DataFrame, bad: DataFrame | None = None) -> DataFrame:
-    """Per file: kind, file_lines, data_lines, status, first_bad_line, loaded_rows.
-
-    ``bad`` may hold the file's bad lines already found (see :func:`bad_lines`).
-    """
-    bad = bad_lines(lines) if bad is None else bad
-    first_bad = bad.groupBy("file_name").agg(F.min("line_number").alias("first_bad_line"))
-    files = (with_kind(lines).groupBy("file_name", "kind")
-             .agg(F.count(F.lit(1)).alias("file_lines"),
-                  F.count_if(F.col("line_number") != 1).alias("data_lines")))
-    return outcome_columns(files.join(first_bad, "file_name", "left"))
+def file_outcomes(parsed: DataFrame) -> DataFrame:
+    """Per file of parsed lines: kind, file_lines, data_lines, status, first_bad_line, loaded_rows."""
+    return outcome_columns(file_tallies(parsed))
 
 
-def loaded_rows(lines: DataFrame, kind: DumpKind, outcomes: DataFrame | None = None) -> DataFrame:
+def loaded_rows(lines: DataFrame, kind: DumpKind, parsed: DataFrame | None = None) -> DataFrame:
     """Typed rows of the ``kind`` files that load: file_name, line_number, columns.
 
     A file with any bad line gives no rows; the anti join is against the
-    failed files only, one row per file.
+    failed files only, one row per file.  ``parsed`` may hold the stored
+    result of :func:`parse_lines`, else only lines of this kind are parsed.
     """
-    parsed = parse_kind(lines, kind)
-    if outcomes is None:
-        failed = parsed.filter(F.col("reason").isNotNull()).select("file_name").distinct()
-    else:
-        failed = outcomes.filter(F.col("status") == "failed").select("file_name")
-    return parsed.filter(F.col("reason").isNull()) \
-        .join(failed, "file_name", "left_anti") \
-        .select("file_name", "line_number", *kind.columns)
+    if parsed is None:
+        parsed = parse_lines(lines.filter(F.col("file_name").startswith(kind.kind + ".")
+                                          & (kind_of(F.col("file_name")) == kind.kind)), [kind])
+    failed = parsed.filter((F.col("kind") == kind.kind) & F.col("reason").isNotNull()).select("file_name").distinct()
+    return typed_rows(parsed, kind).join(failed, "file_name", "left_anti")

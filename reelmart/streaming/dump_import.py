@@ -2,7 +2,7 @@
 
 Two streaming queries read the same line stream:
 
-* ``landing``: every line with its kind, its typed columns and, for a bad
+* ``landing``: every line with its kind, its decoded fields and, for a bad
   line, the reason and field, appended to a Parquet file sink partitioned
   by kind, which commits each batch exactly once.
 * ``status``: per-file tallies (lines, data lines, first bad line) kept in
@@ -37,7 +37,7 @@ class DumpStreamFolders:
 
     @property
     def landing(self) -> str:
-        return f"{self.root}/landing"
+        return f"{self.root}/lines"
 
     @property
     def status(self) -> str:
@@ -49,11 +49,11 @@ class DumpStreamFolders:
 
 def start(lines: DataFrame, folders: DumpStreamFolders, available_now: bool = True):
     """Start the landing and status queries over the stream ``lines``."""
-    classified = dump.classify(lines)
-    landing = (classified.writeStream.format("parquet").outputMode("append")
-               .option("checkpointLocation", folders.checkpoint("landing"))
+    parsed = dump.parse_lines(lines)
+    landing = (parsed.writeStream.format("parquet").outputMode("append")
+               .option("checkpointLocation", folders.checkpoint("lines"))
                .partitionBy("kind"))
-    status = (dump.file_tallies(classified).writeStream.outputMode("update")
+    status = (dump.file_tallies(parsed).writeStream.outputMode("update")
               .option("checkpointLocation", folders.checkpoint("status"))
               .foreachBatch(snapshot_writer(folders.status)))
     if available_now:
@@ -79,10 +79,5 @@ def file_report(spark: SparkSession, folders: DumpStreamFolders) -> DataFrame:
 
 def stored_rows(spark: SparkSession, folders: DumpStreamFolders, kind: str) -> DataFrame:
     """Typed rows of ``kind`` stored so far, from files with no bad line so far."""
-    spec = DUMP_KINDS[kind]
-    landed = spark.read.parquet(folders.landing) \
-        .filter((F.col("kind") == kind) & (F.col("line_number") != 1) & F.col("reason").isNull())
     failed = file_report(spark, folders).filter(F.col("status") == "failed").select("file_name")
-    return landed.join(failed, "file_name", "left_anti").select(
-        "file_name", "line_number",
-        *[F.col(f.name).cast(f.dataType).alias(f.name) for f in spec.schema.fields])
+    return dump.typed_rows(spark.read.parquet(folders.landing), DUMP_KINDS[kind]).join(failed, "file_name", "left_anti")

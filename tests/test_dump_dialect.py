@@ -77,10 +77,11 @@ def test_boolean_and_integer_rules(spark):
 
 def test_normalize_is_lenient(spark):
     line = "\t".join(["tt1", "movie", "T", "T", "\\N", " 19x4", " 2001 ", "\\N", "Drama"])
-    lines = lines_df(spark, {"title.basics.0-0.tsv": [TITLES_HEADER, line, "too\tfew"]})
+    tabbed = "\t".join(["tt2", "movie", "T", "T", "1", "2001\\n", "\\t2001", " +7", "Drama"])
+    lines = lines_df(spark, {"title.basics.0-0.tsv": [TITLES_HEADER, line, "too\tfew", tabbed]})
     rows = imports.normalize_untyped_titles(lines).collect()
     assert [(r.isadult, r.startyear, r.endyear, r.runtimeminutes) for r in rows] == \
-        [(False, None, 2001, None)]
+        [(False, None, 2001, None), (True, None, None, 7)]
 
 
 def test_merge_new_titles_keeps_existing_and_first_new(spark):
