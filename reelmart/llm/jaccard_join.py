@@ -311,6 +311,19 @@ def _packed_sets(like: Likeness):
     return run
 
 
+def _without_chains(blocks: DataFrame, near: DataFrame) -> DataFrame:
+    """Replace each large block by smaller ones, which overlap: a set of ``near`` with all that it leads.
+
+    Texts that have only passages in common chain up to blocks that grow with
+    the corpus.  Sets with a common signature have the same leading set for
+    it, so every pair of them is still in one block.
+    """
+    large = blocks.groupBy("component").count().where(F.col("count") > BLOCK_DOCUMENTS).select("component")
+    chained = blocks.join(large, "component", "left_semi").select("node")
+    led = near.union(near.select("a", F.col("a").alias("b"))).distinct().toDF("component", "node")
+    return blocks.join(large, "component", "left_anti").unionByName(led.join(chained, "node", "left_semi"))
+
+
 def jaccard_components(docs: DataFrame, like: Likeness = Likeness(), count_links: bool = False,
                        tell_repeated: bool = False) -> DataFrame:
     """Return ``doc_id, n_shingles, component_id`` for every distinct document id.
@@ -335,10 +348,12 @@ def jaccard_components(docs: DataFrame, like: Likeness = Likeness(), count_links
     groups = stored(profile.where("n_shingles > 0").groupBy(*same).agg(
         F.min("doc_id").alias("first_id"), F.count("*").alias("copies")),
                     "groups")
-    near = (texts.mapInArrow(_signature_rows(like), "signature long, set_a long")
-            .repartition("signature").sortWithinPartitions("signature")
-            .mapInArrow(_edges_of_runs, "a long, b long"))
+    near = stored(texts.mapInArrow(_signature_rows(like), "signature long, set_a long")
+                  .repartition("signature").sortWithinPartitions("signature", "set_a")
+                  .mapInArrow(_edges_of_runs, "a long, b long"), "near")
     blocks = connected_components(near)
+    if not count_links:
+        blocks = _without_chains(blocks, near)
     sizes = blocks.groupBy("component").agg(F.count("*").alias("n")).withColumn(
         "pieces", F.when(F.col("n") <= BLOCK_DOCUMENTS, 1).otherwise(F.ceil(2 * F.col("n") / BLOCK_DOCUMENTS)))
     # A large block is cut into pieces; every pair of pieces is searched together.  Partners within a piece
@@ -374,8 +389,9 @@ def keep_one_per_group(docs: DataFrame, like: Likeness = Likeness()) -> DataFram
     All columns are kept as they are.  Rows without an id stay, and so do
     rows with different texts that share an id, as one of them may be unique.
     """
-    removed = jaccard_components(docs, like, tell_repeated=True).where("component_id <> doc_id and one_text") \
-        .select(F.col("doc_id").alias("__removed_id"))
+    removed = stored(jaccard_components(docs, like, tell_repeated=True).where("component_id <> doc_id and one_text")
+                     .select(F.col("doc_id").alias("__removed_id")), "removed")
+    removed = broadcast_if_small(removed, 0)  # so that the texts stay where they are
     return docs.join(removed, docs["doc_id"] == removed["__removed_id"], "left_anti")
 
 

@@ -8,6 +8,7 @@ import re
 import numpy as np
 import pytest
 
+from reelmart.llm import jaccard_join
 from reelmart.llm.jaccard_join import Likeness, jaccard_components, keep_one_per_group, search_block, signatures
 
 
@@ -69,6 +70,18 @@ def test_large_blocks_are_searched_in_pieces(spark, monkeypatch):
     assert {tuple(r) for r in jaccard_components(frame, like).collect()} == brute_force(docs, like)
 
 
+def test_texts_that_only_chain_are_searched_in_small_blocks(spark, monkeypatch):
+    monkeypatch.setattr("reelmart.llm.jaccard_join.BLOCK_DOCUMENTS", 8)
+    written = {}
+    monkeypatch.setattr(jaccard_join, "stored", lambda df, label, store=jaccard_join.stored: written.setdefault(label, store(df, label)))
+    # Each text has half of its words in common with the next one, which is too little for a link.
+    docs = [(i, " ".join(f"w{n}" for n in range(100 * i, 100 * i + 200))) for i in range(40)]
+    got = jaccard_components(spark.createDataFrame(docs, "doc_id long, text string")).collect()
+    assert all(r.component_id == r.doc_id for r in got) and len(got) == 40
+    rows = written["blocks"].groupBy("block").count().collect()
+    assert len(rows) > 10 and sum(r["count"] for r in rows) <= 4 * len(docs)
+
+
 @pytest.mark.parametrize("most", [3, 4000])
 def test_counts_every_link(spark, monkeypatch, most):
     monkeypatch.setattr("reelmart.llm.jaccard_join.BLOCK_DOCUMENTS", most)
