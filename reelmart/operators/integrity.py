@@ -5,14 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelmart.operators.tasks import dealt, tasks_for
+
 
 def duplicate_keys(df: DataFrame, cols: list[str]) -> DataFrame:
     """Key values held by more than one row, with ``occurrences``.
 
-    NULLs group together.  Partial aggregation runs before the shuffle, so a
-    hot key costs one row per map task, not one per occurrence.
+    NULLs group together.  Keys are expected to be nearly unique, so a large
+    table is dealt to tasks by key before it is counted.
     """
-    return (df.groupBy(*cols).agg(F.count(F.lit(1)).alias("occurrences"))
+    return (dealt(df.select(*cols), tasks_for(df), *cols).groupBy(*cols).agg(F.count(F.lit(1)).alias("occurrences"))
               .filter(F.col("occurrences") > 1))
 
 
