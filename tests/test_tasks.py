@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from reelmart.operators import tasks
 from reelmart.operators.integrity import duplicate_keys
+from reelmart.plans import quality
+from tests.helpers import person, warehouse_from
 
 
 def test_more_keys_are_dealt_to_more_tasks(spark, monkeypatch):
@@ -12,3 +14,10 @@ def test_more_keys_are_dealt_to_more_tasks(spark, monkeypatch):
     found = duplicate_keys(rows, ["k"])
     assert {tuple(r) for r in found.collect()} == {("7", 2), (None, 2)}
     assert found.rdd.getNumPartitions() == 21
+
+
+def test_warehouse_keys_are_dealt_too(spark, monkeypatch):
+    monkeypatch.setattr(tasks, "ROWS_PER_TASK", 10)
+    found = quality.warehouse_key_duplicates(warehouse_from(spark, name_basics_import=[person(f"nm{i}") for i in range(45)]))
+    assert found._jdf.queryExecution().executedPlan().toString().count("REPARTITION_BY_NUM") == 2
+    assert found.count() == 0
