@@ -21,14 +21,12 @@ def duplicate_keys(df: DataFrame, cols: list[str]) -> DataFrame:
 def orphans(child: DataFrame, col: str, parent: DataFrame, parent_col: str) -> DataFrame:
     """Distinct non-NULL ``child[col]`` values absent from ``parent[parent_col]``.
 
-    Returns ``value`` and ``referencing_rows``.  The child is aggregated per
-    value before the anti join, so the join sees each value once.
+    Returns ``value`` and ``referencing_rows``.  Only rows without a parent
+    are counted, so a sound table leaves nothing to group.
     """
-    values = (child.filter(F.col(col).isNotNull())
-                   .groupBy(F.col(col).alias("value"))
-                   .agg(F.count(F.lit(1)).alias("referencing_rows")))
+    values = child.select(F.col(col).alias("value")).filter(F.col("value").isNotNull())
     keys = parent.select(F.col(parent_col).alias("value")).filter(F.col("value").isNotNull())
-    return values.join(keys, "value", "left_anti")
+    return values.join(keys, "value", "left_anti").groupBy("value").agg(F.count(F.lit(1)).alias("referencing_rows"))
 
 
 def null_counts(df: DataFrame, cols: list[str]) -> DataFrame:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from reelmart.operators import tasks
-from reelmart.operators.integrity import duplicate_keys
+from reelmart.operators.integrity import duplicate_keys, orphans
 from reelmart.plans import quality
 from tests.helpers import person, warehouse_from
 
@@ -21,3 +21,16 @@ def test_warehouse_keys_are_dealt_too(spark, monkeypatch):
     found = quality.warehouse_key_duplicates(warehouse_from(spark, name_basics_import=[person(f"nm{i}") for i in range(45)]))
     assert found._jdf.queryExecution().executedPlan().toString().count("REPARTITION_BY_NUM") == 2
     assert found.count() == 0
+
+
+def test_only_orphans_are_grouped(spark):
+    child = spark.createDataFrame([(1,), (2,), (2,), (3,), (None,)], "k long")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = orphans(child, "k", spark.createDataFrame([(1,), (3,)], "p long"), "p")
+        assert [tuple(r) for r in found.collect()] == [(2, 2)]
+        plan = found._jdf.queryExecution().optimizedPlan().toString()
+        assert plan.index("Aggregate") < plan.index("LeftAnti")
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
