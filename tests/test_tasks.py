@@ -5,7 +5,8 @@ from __future__ import annotations
 from reelmart.operators import tasks
 from reelmart.operators.integrity import duplicate_keys, orphans
 from reelmart.plans import quality
-from tests.helpers import person, warehouse_from
+from reelmart.plans.people import known_credits
+from tests.helpers import credit, imports_from, person, title, warehouse_from
 
 
 def test_more_keys_are_dealt_to_more_tasks(spark, monkeypatch):
@@ -23,6 +24,15 @@ def test_warehouse_keys_are_dealt_too(spark, monkeypatch):
     assert found.count() == 0
 
 
+def test_more_credits_are_dealt_to_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(tasks, "ROWS_PER_TASK", 10)
+    imports = imports_from(spark, title_basics_import=[title("tt1")], name_basics_import=[person(f"nm{i}") for i in range(90)],
+                           principals=[credit("tt1", i, f"nm{i % 100}") for i in range(150)])
+    found = known_credits(imports)
+    assert sorted(r.nconst for r in found.collect()) == sorted(f"nm{i}" for i in range(90))
+    assert found.rdd.getNumPartitions() == 15
+
+
 def test_only_orphans_are_grouped(spark):
     child = spark.createDataFrame([(1,), (2,), (2,), (3,), (None,)], "k long")
     before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
