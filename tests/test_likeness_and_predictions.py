@@ -90,3 +90,12 @@ def test_predictions_recover_effects_of_type_genre_and_people(spark):
 def test_predictions_from_no_or_one_rating(spark, ratings, expected):
     got = predictions.predict_ratings(imports_from(spark, title_basics_import=[title("tt0"), title("tt1")], ratings=ratings)).collect()
     assert {r.tconst: r.predicted_rating for r in got}["tt0"] == (expected if expected is None else pytest.approx(expected))
+
+
+def test_each_work_meets_few_others_through_busy_people(spark):
+    # Person 0 is on every work, each time with one of 40 others: 40 different sets of busy people.
+    works = [(f"tt{i:04}", 2 + i % 3, [0, 1 + i % 40]) for i in range(400)]
+    met = likeness.works_alike_through_busy_people(spark.createDataFrame(works, "tconst string, people long, busy array<int>"), 2).collect()
+    assert len(met) <= len(works) * 2 * 3  # three for each number of shared people
+    best = {w: sorted((n, t) for t, n, b in works if b[1] != own[1])[:2] for w, _, own in works[:40]}
+    assert all({t for _, t in best[w]} <= {r.similar_tconst for r in met if r.tconst == w} for w in best)
