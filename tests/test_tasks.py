@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import re
+
 from reelmart.operators import tasks
 from reelmart.operators.integrity import duplicate_keys, orphans
 from reelmart.plans import quality
-from reelmart.plans.people import known_credits
+from reelmart.plans.people import frequent_collaborators, known_credits
 from tests.helpers import credit, imports_from, person, title, warehouse_from
 
 
@@ -44,3 +46,12 @@ def test_only_orphans_are_grouped(spark):
         assert plan.index("Aggregate") < plan.index("LeftAnti")
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_more_pairs_are_dealt_to_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(tasks, "ROWS_PER_TASK", 10)
+    imports = imports_from(spark, title_basics_import=[title(f"tt{t}") for t in range(5)], name_basics_import=[person(f"nm{i}") for i in range(12)],
+                           principals=[credit(f"tt{t}", i, f"nm{i}") for t in range(5) for i in range(12)])
+    found = frequent_collaborators(imports)
+    assert re.search(r"hashpartitioning\(person_a#\d+, person_b#\d+, 33\)", found._jdf.queryExecution().executedPlan().toString())
+    assert {r.number_of_titles for r in found.collect()} == {5} and found.count() == 66
