@@ -7,7 +7,7 @@ import re
 from reelmart.operators import tasks
 from reelmart.operators.integrity import duplicate_keys, orphans
 from reelmart.plans import quality
-from reelmart.plans.people import frequent_collaborators, known_credits
+from reelmart.plans.people import degrees_of_separation, frequent_collaborators, known_credits
 from tests.helpers import credit, imports_from, person, title, warehouse_from
 
 
@@ -55,3 +55,12 @@ def test_more_pairs_are_dealt_to_more_tasks(spark, monkeypatch):
     found = frequent_collaborators(imports)
     assert re.search(r"hashpartitioning\(person_a#\d+, person_b#\d+, 33\)", found._jdf.queryExecution().executedPlan().toString())
     assert {r.number_of_titles for r in found.collect()} == {5} and found.count() == 66
+
+
+def test_people_found_are_dealt_to_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(tasks, "ROWS_PER_TASK", 10)
+    imports = imports_from(spark, title_basics_import=[title("tt1")], name_basics_import=[person(f"nm{i}") for i in range(90)],
+                           principals=[credit("tt1", i, f"nm{i}") for i in range(90)])
+    found = degrees_of_separation(imports, "nm0")
+    assert {r.nconst: r.degree for r in found.collect()} == {f"nm{i}": int(i > 0) for i in range(90)}
+    assert sum("/degree=1/" in file for file in found.inputFiles()) > 4
