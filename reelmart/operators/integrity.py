@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,6 +31,23 @@ def orphans(child: DataFrame, col: str, parent: DataFrame, parent_col: str) -> D
     return values.join(keys, "value", "left_anti").groupBy("value").agg(F.count(F.lit(1)).alias("referencing_rows"))
 
 
+def broken_references(references: dict[str, tuple[DataFrame, str, DataFrame, str]]) -> set[str]:
+    """Names of the references (child, column, parent, column) in which a non-NULL whole number has no parent row.
+
+    Each 64 neighbouring numbers are the bits of one word, and words are
+    combined before the shuffle: far less is moved than by joining the rows.
+    """
+    sides = []
+    for name, (child, col, parent, parent_col) in references.items():
+        for df, column, held in ((child, col, False), (parent, parent_col, True)):
+            sides.append(df.select(F.lit(name).alias("name"), F.col(column).cast("bigint").alias("value"), F.lit(held).alias("held")))
+    bit = F.expr("shiftleft(1L, cast(value & 63 as int))")
+    words = reduce(DataFrame.unionByName, sides).filter(F.col("value").isNotNull()) \
+        .groupBy("name", F.shiftright("value", 6).alias("word")) \
+        .agg(F.bit_or(bit).alias("all"), F.bit_or(F.when(F.col("held"), bit)).alias("known"))
+    return {r["name"] for r in words.filter(~F.col("all").eqNullSafe(F.col("known"))).select("name").distinct().collect()}
+
+
 def null_counts(df: DataFrame, cols: list[str]) -> DataFrame:
     """One row per column: ``column_name``, ``null_count``, from a single scan."""
     counts = df.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in cols])

@@ -11,7 +11,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelmart.operators.integrity import duplicate_keys, null_counts, orphans, width_counts
+from reelmart.operators.integrity import broken_references, duplicate_keys, null_counts, orphans, width_counts
 from reelmart.plans.warehouse import Warehouse
 from reelmart.plans.warehouse import fact_load_rejects
 from reelmart.schemas import (COLUMN_WIDTHS, REQUIRED_COLUMNS, SOURCE_KEYS, SOURCE_REFERENCES,
@@ -82,9 +82,12 @@ def warehouse_key_duplicates(wh: Warehouse) -> DataFrame:
 def warehouse_orphans(wh: Warehouse) -> DataFrame:
     """Fact keys that point at no dimension row; a correct build has none.
 
-    table_name, column_name, value, referencing_rows.
+    table_name, column_name, value, referencing_rows.  Rows are joined only
+    for references that are broken.
     """
-    parts = [orphans(wh.table(fact), col, wh.table(dim), dim_col)
+    broken = broken_references({f"{fact}.{col}": (wh.table(fact), col, wh.table(dim), dim_col)
+                                for fact, col, dim, dim_col in WAREHOUSE_REFERENCES})
+    parts = [orphans(wh.table(fact) if f"{fact}.{col}" in broken else wh.table(fact).limit(0), col, wh.table(dim), dim_col)
              .select(F.lit(fact).alias("table_name"), F.lit(col).alias("column_name"),
                      F.col("value").cast("bigint").alias("value"),
                      F.col("referencing_rows").cast("bigint").alias("referencing_rows"))

@@ -20,7 +20,7 @@ from reelmart.functions.lists import nth_item
 from reelmart.operators.keys import with_surrogate_key
 from reelmart.plans.staging import stage_name_basics, stage_ratings, stage_title_basics
 from reelmart.schemas import WAREHOUSE_TABLES
-from reelmart.session import run_concurrently, working_folders
+from reelmart.session import run_concurrently, stored, working_folders
 from reelmart.sources.tables import ImportTables
 
 ROLE_COLUMNS = ["category", "job", "character_name"]
@@ -128,12 +128,12 @@ def fact_title_ratings(ratings: DataFrame, titles: DataFrame) -> DataFrame:
         "title_key", F.col("start_year").alias("date_key"), "average_rating", "num_votes")
 
 
-def fact_title_principals(principals: DataFrame, titles: DataFrame, people: DataFrame,
-                          roles: DataFrame) -> DataFrame:
-    """Credits resolved to title, person and role keys; unknown titles or people drop out.
+def keyed_credits(principals: DataFrame, titles: DataFrame, people: DataFrame, roles: DataFrame) -> DataFrame:
+    """Credits with their title, person and role keys; no title key where the title or the person is unknown.
 
     The role join runs first, comparing values NULL-safely, so the wide text
-    columns leave the rows before the person and title shuffles.
+    columns leave the rows before the person and title shuffles.  The ids
+    ``tconst`` and ``nconst`` are kept only where they found no row.
     """
     c = principals.select("tconst", "ordering", "nconst", "category", "job",
                           F.col("characters").alias("character_name"))
@@ -143,41 +143,58 @@ def fact_title_principals(principals: DataFrame, titles: DataFrame, people: Data
     with_role = c.join(r, matches[0] & matches[1] & matches[2]) \
         .select("tconst", "ordering", "nconst", "role_key")
     p = people.select(F.col("nconstid"), "person_key")
-    with_person = with_role.join(p, with_role.nconst == p.nconstid) \
-        .select("tconst", "ordering", "role_key", "person_key")
+    with_person = with_role.join(p, with_role.nconst == p.nconstid, "left") \
+        .select("tconst", "ordering", "role_key", "person_key",
+                F.when(F.col("person_key").isNull(), F.col("nconst")).alias("nconst"))
     t = titles.select("tconstid", "title_key")
-    return with_person.join(t, with_person.tconst == t.tconstid).select(
-        "title_key", "person_key", "role_key", F.col("ordering").alias("principal_ordering"))
+    return with_person.join(t, (with_person.tconst == t.tconstid) & with_person.person_key.isNotNull(), "left").select(
+        "title_key", "person_key", "role_key", F.col("ordering").alias("principal_ordering"),
+        F.when(F.col("title_key").isNull(), F.col("tconst")).alias("tconst"), "nconst")
+
+
+def resolved_credits(credits: DataFrame) -> DataFrame:
+    """The rows of the credit fact among :func:`keyed_credits`."""
+    return credits.filter(F.col("title_key").isNotNull()) \
+        .select("title_key", "person_key", "role_key", "principal_ordering")
+
+
+def fact_title_principals(principals: DataFrame, titles: DataFrame, people: DataFrame,
+                          roles: DataFrame) -> DataFrame:
+    """Credits resolved to title, person and role keys; unknown titles or people drop out."""
+    return resolved_credits(keyed_credits(principals, titles, people, roles))
 
 
 REJECTS_TABLE = "_rejects"
 
 
-def fact_load_rejects(imports: ImportTables) -> DataFrame:
+def fact_load_rejects(imports: ImportTables, credits: DataFrame, people: DataFrame) -> DataFrame:
     """Rating and credit rows the fact build drops, each with its first reason.
 
     Ratings: 'unknown_title', else 'no_start_year'.  Credits: 'unknown_title',
     else 'null_person', else 'unknown_person'.  Repeated rows are kept.
-    source_table, tconst, ordering, nconst, reason.
+    source_table, tconst, ordering, nconst, reason.  Of the
+    :func:`keyed_credits` only those that found no title or person are joined.
     """
     titles = imports.title_basics_import.select(F.col("tconst").alias("t_id"),
                                                 F.col("startYear").alias("t_year"))
-    people = imports.name_basics_import.select(F.col("nconst").alias("p_id"))
     r = imports.ratings.join(titles, F.col("tconst") == F.col("t_id"), "left")
     rated = r.select(
         F.lit("ratings").alias("source_table"), "tconst", F.lit(None).cast("int").alias("ordering"),
         F.lit(None).cast("string").alias("nconst"),
         F.when(F.col("t_id").isNull(), F.lit("unknown_title"))
          .when(F.col("t_year").isNull(), F.lit("no_start_year")).alias("reason"))
-    c = (imports.principals.join(titles.select("t_id"), F.col("tconst") == F.col("t_id"), "left")
-         .join(people, F.col("nconst") == F.col("p_id"), "left"))
-    credited = c.select(
-        F.lit("principals").alias("source_table"), "tconst", "ordering", "nconst",
-        F.when(F.col("t_id").isNull(), F.lit("unknown_title"))
-         .when(F.col("nconst").isNull(), F.lit("null_person"))
-         .when(F.col("p_id").isNull(), F.lit("unknown_person")).alias("reason"))
-    return rated.filter(F.col("reason").isNotNull()).unionByName(
-        credited.filter(F.col("reason").isNotNull()))
+    lost = credits.filter(F.col("title_key").isNull()) \
+        .select("tconst", F.col("principal_ordering").alias("ordering"), "nconst", "person_key")
+    # A known person was looked for among the titles in vain; the key leads back to the id.
+    untitled = lost.drop("nconst").join(people.select("person_key", F.col("nconstid").alias("nconst")), "person_key") \
+        .withColumn("reason", F.lit("unknown_title"))
+    unnamed = lost.filter(F.col("person_key").isNull()) \
+        .join(titles.select("t_id"), F.col("tconst") == F.col("t_id"), "left") \
+        .withColumn("reason", F.when(F.col("t_id").isNull(), F.lit("unknown_title"))
+                    .when(F.col("nconst").isNull(), F.lit("null_person")).otherwise(F.lit("unknown_person")))
+    columns = [F.lit("principals").alias("source_table"), "tconst", "ordering", "nconst", "reason"]
+    return rated.filter(F.col("reason").isNotNull()) \
+        .unionByName(untitled.select(*columns)).unionByName(unnamed.select(*columns))
 
 
 def build_frames(imports: ImportTables) -> Warehouse:
@@ -281,15 +298,20 @@ def write_warehouse(imports: ImportTables, path: str) -> Warehouse:
                                                        imports.akas), path, "dim_title"),
         })
     d_title, d_person, d_role = dims["dim_title"], dims["dim_person"], dims["dim_role"]
-    facts = run_concurrently({
-        # The rows the facts drop, kept beside them, so nothing vanishes silently.
-        "rejects": lambda: write_table(fact_load_rejects(imports), path, REJECTS_TABLE),
-        "fact_title_ratings": lambda: write_table(fact_title_ratings(imports.ratings, d_title),
-                                                  path, "fact_title_ratings"),
-        "fact_title_principals": lambda: write_table(
-            fact_title_principals(imports.principals, d_title, d_person, d_role), path,
-            "fact_title_principals"),
-    })
+
+    def write_credits() -> DataFrame:
+        # Resolved once, for the fact and for the rows it drops.
+        credits = stored(keyed_credits(imports.principals, d_title, d_person, d_role), "credits")
+        # The dropped rows are kept beside the facts, so nothing vanishes silently.
+        write_table(fact_load_rejects(imports, credits, d_person), path, REJECTS_TABLE)
+        return write_table(resolved_credits(credits), path, "fact_title_principals")
+
+    with working_folders(imports.principals.sparkSession):
+        facts = run_concurrently({
+            "fact_title_ratings": lambda: write_table(fact_title_ratings(imports.ratings, d_title),
+                                                      path, "fact_title_ratings"),
+            "fact_title_principals": write_credits,
+        })
     wh = Warehouse(dims["dim_date"], d_person, d_role, d_title, facts["fact_title_ratings"],
                    facts["fact_title_principals"])
     # The completion marker, written last.

@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import re
+from dataclasses import replace
 
 from reelmart.operators import tasks
 from reelmart.operators.integrity import duplicate_keys, orphans
-from reelmart.plans import quality
+from reelmart.plans import quality, warehouse
 from reelmart.plans.people import degrees_of_separation, frequent_collaborators, known_credits
 from tests.helpers import credit, imports_from, person, title, warehouse_from
 
@@ -64,3 +65,31 @@ def test_people_found_are_dealt_to_more_tasks(spark, monkeypatch):
     found = degrees_of_separation(imports, "nm0")
     assert {r.nconst: r.degree for r in found.collect()} == {f"nm{i}": int(i > 0) for i in range(90)}
     assert sum("/degree=1/" in file for file in found.inputFiles()) > 4
+
+
+def test_sound_references_join_no_rows(spark):
+    wh = warehouse_from(spark, title_basics_import=[title(f"tt{i}") for i in range(70)], name_basics_import=[person("nm1")],
+                        principals=[credit(f"tt{i}", 1, "nm1") for i in range(70)])
+    found = quality.warehouse_orphans(wh)
+    assert "Join" not in found._jdf.queryExecution().optimizedPlan().toString() and found.count() == 0
+    broken = replace(wh, dim_title=wh.dim_title.where("title_key not in (3, 64)"), dim_role=wh.dim_role.limit(0))
+    assert {tuple(r) for r in quality.warehouse_orphans(broken).collect()} == {
+        ("fact_title_principals", "title_key", 3, 1), ("fact_title_principals", "title_key", 64, 1),
+        ("fact_title_principals", "role_key", 1, 70)}
+
+
+def test_credits_are_resolved_once_for_the_fact_and_its_rejects(spark, scratch, monkeypatch):
+    written = {}
+    write = warehouse.write_table
+    monkeypatch.setattr(warehouse, "write_table", lambda df, path, name: written.update({name: df.inputFiles()}) or write(df, path, name))
+    imports = imports_from(spark, title_basics_import=[title("tt1"), title("tt2"), title("tt2")],
+                           name_basics_import=[person("nm1"), person("nm2"), person("nm2")],
+                           principals=[credit("tt1", 1, "nm1"), credit("tt9", 1, "nm1"), credit("tt9", 1, "nm1"), credit("tt9", 2, "nm9"),
+                                       credit("tt1", 2, None), credit("tt1", 3, "nm9", "self"), credit("tt9", 3, None)])
+    wh = warehouse.write_warehouse(imports, f"{scratch}/build")
+    assert any("/credits-" in f for f in written["_rejects"]) and any("/credits-" in f for f in written["fact_title_principals"])
+    assert wh.fact_title_principals.count() == 1
+    rejects = warehouse.read_rejects(spark, f"{scratch}/build").drop("source_table")
+    assert sorted(map(str, (tuple(r) for r in rejects.collect()))) == sorted(map(str, [
+        ("tt9", 1, "nm1", "unknown_title"), ("tt9", 1, "nm1", "unknown_title"), ("tt9", 2, "nm9", "unknown_title"),
+        ("tt1", 2, None, "null_person"), ("tt1", 3, "nm9", "unknown_person"), ("tt9", 3, None, "unknown_title")]))
