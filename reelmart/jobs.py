@@ -10,6 +10,7 @@ Jobs with choices, such as a vote floor or a name, take them as keywords.
 from __future__ import annotations
 
 import threading
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,7 +19,7 @@ from reelmart.plans import (build, changes, documents, imports, likeness, olap,
 from reelmart.plans import warehouse as wh_plans
 from reelmart.plans.warehouse import Warehouse
 from reelmart.schemas import IMPORT_SCHEMAS
-from reelmart.session import fresh_folder
+from reelmart.session import fresh_folder, working_folders
 from reelmart.sources import store
 from reelmart.sources.tables import ImportTables, cast_to_schema, read_dump_lines, read_imports, read_table
 from reelmart.streaming import dump_import, rating_facts, type_counts
@@ -54,6 +55,20 @@ def warehouse(spark: SparkSession, folder: str) -> Warehouse:
         return _opened[key]
 
 
+def _dimension(spark: SparkSession, folder: str, name: str, table: str, make: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """One dimension of the stored warehouse; without a warehouse, it alone is made from its ``table`` and stored."""
+    with _lock:
+        if store.newest_finished(spark, _builds(spark, folder), "_ready"):
+            return warehouse(spark, folder).table(name)
+        builds = store.builds_folder(spark, folder, [f"{folder.rstrip('/')}/{table}.parquet"], name)
+        path = store.newest_finished(spark, builds, name)
+        if path is None:
+            path = store.next_run(builds)
+            with working_folders(spark):
+                wh_plans.write_table(make(read_table(spark, folder, table)), path, name)
+        return spark.read.parquet(f"{path}/{name}")
+
+
 def _imports(spark: SparkSession, folder: str) -> ImportTables:
     return read_imports(spark, folder)
 
@@ -86,7 +101,7 @@ def dim_date(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def dim_person(spark: SparkSession, folder: str) -> DataFrame:
-    return warehouse(spark, folder).dim_person
+    return _dimension(spark, folder, "dim_person", "name_basics_import", wh_plans.dim_person)
 
 
 def dim_role(spark: SparkSession, folder: str) -> DataFrame:

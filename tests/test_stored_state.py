@@ -43,6 +43,14 @@ def test_year_dimension_needs_only_the_titles(spark, small_folder, scratch):
     assert jobs.dim_date(spark, scratch).count() > 0
 
 
+def test_person_dimension_needs_only_the_people(spark, small_folder, scratch):
+    _own_copy(spark, small_folder, scratch, "name_basics_import")
+    people = jobs.dim_person(spark, scratch)
+    assert people.count() == spark.read.parquet(f"{scratch}/name_basics_import.parquet").count()
+    assert jobs.dim_person(spark, scratch).inputFiles() == people.inputFiles()
+    assert people.exceptAll(jobs.warehouse(spark, small_folder).dim_person).count() == 0
+
+
 def test_type_counts_go_on_where_they_stopped(spark, small_folder, scratch):
     folder = _catalogue(spark, small_folder, scratch, "title_basics_import")
     path = f"{folder}/title_basics_import.parquet"
