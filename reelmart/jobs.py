@@ -105,7 +105,7 @@ def dim_person(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def dim_role(spark: SparkSession, folder: str) -> DataFrame:
-    return warehouse(spark, folder).dim_role
+    return _dimension(spark, folder, "dim_role", "principals", wh_plans.dim_role)
 
 
 def dim_title(spark: SparkSession, folder: str) -> DataFrame:
@@ -475,7 +475,7 @@ def merge_new_titles(spark: SparkSession, folder: str) -> DataFrame:
 
 def append_new_roles(spark: SparkSession, folder: str) -> DataFrame:
     """Extend the role dimension with new dump roles; store and return it."""
-    roles = warehouse(spark, folder).dim_role
+    roles = dim_role(spark, folder)
     credits = _read_kind(spark, folder, "title.principals")
     path = fresh_folder(spark, "roles")
     imports.append_new_roles(roles, credits).write.parquet(path)

@@ -51,6 +51,13 @@ def test_person_dimension_needs_only_the_people(spark, small_folder, scratch):
     assert people.exceptAll(jobs.warehouse(spark, small_folder).dim_person).count() == 0
 
 
+def test_new_roles_need_only_credits_and_dump_lines(spark, small_folder, scratch):
+    for name in ("principals", "dump_lines"):
+        _own_copy(spark, small_folder, scratch, name)
+    extended = jobs.append_new_roles(spark, scratch)
+    assert jobs.warehouse(spark, small_folder).dim_role.exceptAll(extended).count() == 0
+
+
 def test_type_counts_go_on_where_they_stopped(spark, small_folder, scratch):
     folder = _catalogue(spark, small_folder, scratch, "title_basics_import")
     path = f"{folder}/title_basics_import.parquet"
