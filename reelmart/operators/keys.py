@@ -13,8 +13,14 @@ _OFFSET = "__offset"
 _LOW_BITS = (1 << 33) - 1
 
 
+def in_ranges(df: DataFrame, order_by: list[str], num_partitions: int | None = None) -> DataFrame:
+    """Deal the rows to tasks by ranges of ``order_by``, NULLs first."""
+    n = num_partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartitionByRange(n, *[F.col(c).asc_nulls_first() for c in order_by])
+
+
 def with_surrogate_key(df: DataFrame, key: str, order_by: list[str],
-                       num_partitions: int | None = None) -> DataFrame:
+                       num_partitions: int | None = None, ranged: bool = False) -> DataFrame:
     """Add ``key``: distinct integers 1..n, equal to the row's rank by ``order_by``.
 
     The rows are range-partitioned and sorted by ``order_by`` (NULLs first)
@@ -24,16 +30,16 @@ def with_surrogate_key(df: DataFrame, key: str, order_by: list[str],
     A small table of per-partition counts (one row per partition, read from
     the id column alone) gives each partition its offset.  No step moves all
     rows into one task.  Rows that tie on ``order_by`` get consecutive keys
-    in an unspecified order.
+    in an unspecified order.  ``ranged`` rows lie :func:`in_ranges` of the
+    first column already and are not moved again.
     """
     spark = df.sparkSession
-    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ordered = [F.col(c).asc_nulls_first() for c in order_by]
     path = fresh_folder(spark, "keys")
-    (df.repartitionByRange(n, *ordered)
-       .sortWithinPartitions(*ordered)
-       .withColumn(_ROW_ID, F.monotonically_increasing_id())
-       .write.parquet(path))
+    ((df if ranged else in_ranges(df, order_by, num_partitions))
+     .sortWithinPartitions(*ordered)
+     .withColumn(_ROW_ID, F.monotonically_increasing_id())
+     .write.parquet(path, compression="zstd"))
     stored = spark.read.parquet(path)
     part = F.shiftright(F.col(_ROW_ID), 33)
     offsets = (stored.select(part.alias(_PART)).groupBy(_PART).count()

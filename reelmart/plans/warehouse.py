@@ -11,13 +11,13 @@ from __future__ import annotations
 
 from dataclasses import dataclass, fields
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from reelmart.functions.catalogue import century_of, decade_of
 from reelmart.functions.lists import nth_item
-from reelmart.operators.keys import with_surrogate_key
+from reelmart.operators.keys import in_ranges, null_safe_match, with_surrogate_key
 from reelmart.plans.staging import stage_name_basics, stage_ratings, stage_title_basics
 from reelmart.schemas import WAREHOUSE_TABLES
 from reelmart.session import run_concurrently, stored, working_folders
@@ -90,29 +90,47 @@ def original_titles(akas: DataFrame) -> DataFrame:
     return akas.filter(F.col("is_original_title")).select("title_id", "language")
 
 
+def _title_parts(titles: DataFrame, episode: DataFrame, akas: DataFrame) -> DataFrame:
+    """Titles, episode positions and original languages in one table, so that they are moved together."""
+    position = F.struct("parent_tconst", "season_number", "episode_number")
+    e = episode.filter(F.col("tconst").isNotNull()).select("tconst", position.alias("position"))
+    o = original_titles(akas).filter(F.col("title_id").isNotNull()) \
+        .select(F.col("title_id").alias("tconst"), F.struct("language").alias("original"))
+    return stage_title_basics(titles).withColumn("is_title", F.lit(True)) \
+        .unionByName(e, allowMissingColumns=True).unionByName(o, allowMissingColumns=True)
+
+
+def _joined_titles(parts: DataFrame) -> DataFrame:
+    same_title = Window.partitionBy("tconst")
+    genres = F.col("genres")
+    return (parts.withColumn("positions", F.collect_list("position").over(same_title))
+            .withColumn("originals", F.collect_list("original").over(same_title))
+            .filter("is_title")
+            .withColumn("position", F.explode_outer("positions"))
+            .withColumn("original", F.explode_outer("originals"))
+            .select(F.col("tconst").alias("tconstid"), "title_type", "position.parent_tconst",
+                    "primary_title", "original_title", F.col("original.language").alias("title_language"), "is_adult",
+                    "start_year", "end_year", "position.episode_number", "position.season_number",
+                    nth_item(genres, 1).alias("genre_1"), nth_item(genres, 2).alias("genre_2"),
+                    nth_item(genres, 3).alias("genre_3")))
+
+
 def title_rows(titles: DataFrame, episode: DataFrame, akas: DataFrame) -> DataFrame:
     """Every title with its episode position, original language and first genres, without a key.
 
-    Both left joins are on the title id, so they share one partitioning of
-    the titles.  A title with two original-title rows appears twice.
+    A title with two original-title rows appears twice.
     """
-    t = stage_title_basics(titles)
-    e = episode.select(F.col("tconst").alias("e_tconst"), "parent_tconst", "season_number",
-                       "episode_number")
-    o = original_titles(akas).select(F.col("title_id"), F.col("language").alias("title_language"))
-    genres = F.col("genres")
-    return (t.join(e, t.tconst == e.e_tconst, "left")
-             .join(o, t.tconst == o.title_id, "left")
-             .select(F.col("tconst").alias("tconstid"), "title_type", "parent_tconst",
-                     "primary_title", "original_title", "title_language", "is_adult",
-                     "start_year", "end_year", "episode_number", "season_number",
-                     nth_item(genres, 1).alias("genre_1"), nth_item(genres, 2).alias("genre_2"),
-                     nth_item(genres, 3).alias("genre_3")))
+    return _joined_titles(_title_parts(titles, episode, akas))
 
 
 def dim_title(titles: DataFrame, episode: DataFrame, akas: DataFrame) -> DataFrame:
-    """The titles, keyed by rank of tconst."""
-    return with_surrogate_key(title_rows(titles, episode, akas), "title_key", ["tconstid", "title_language"])
+    """The titles, keyed by rank of tconst.
+
+    Everything about a title is dealt by ranges of its id, which serve both
+    to put it together and to number the titles: the wide rows move once.
+    """
+    parts = in_ranges(_title_parts(titles, episode, akas), ["tconst"])
+    return with_surrogate_key(_joined_titles(parts), "title_key", ["tconstid", "title_language"], ranged=True)
 
 
 def fact_title_ratings(ratings: DataFrame, titles: DataFrame) -> DataFrame:
@@ -128,20 +146,37 @@ def fact_title_ratings(ratings: DataFrame, titles: DataFrame) -> DataFrame:
         "title_key", F.col("start_year").alias("date_key"), "average_rating", "num_votes")
 
 
+COMMON_ROLES = 10_000
+
+
+def common_roles(credits: DataFrame, roles: DataFrame) -> DataFrame:
+    """At most ``COMMON_ROLES`` rows of ``roles``, those most often met in a hundredth of the credits."""
+    met = credits.sample(0.01, seed=1).groupBy(*ROLE_COLUMNS).count().filter("count > 1") \
+        .orderBy(F.desc("count")).limit(COMMON_ROLES).toDF(*[f"m_{k}" for k in ROLE_COLUMNS], "count")
+    matches = null_safe_match(roles, met, [f"r_{k}" for k in ROLE_COLUMNS], [f"m_{k}" for k in ROLE_COLUMNS])
+    return roles.join(F.broadcast(met), matches, "left_semi")
+
+
 def keyed_credits(principals: DataFrame, titles: DataFrame, people: DataFrame, roles: DataFrame) -> DataFrame:
     """Credits with their title, person and role keys; no title key where the title or the person is unknown.
 
     The role join runs first, comparing values NULL-safely, so the wide text
-    columns leave the rows before the person and title shuffles.  The ids
-    ``tconst`` and ``nconst`` are kept only where they found no row.
+    columns leave the rows before the person and title shuffles.  Most
+    credits have one of a few common roles, which are sent to every task, so
+    only the other credits are moved to find theirs.  The ids ``tconst`` and
+    ``nconst`` are kept only where they found no row.
     """
     c = principals.select("tconst", "ordering", "nconst", "category", "job",
                           F.col("characters").alias("character_name"))
     # Renamed, as the roles may derive from the same credits in one plan.
     r = roles.select("role_key", *[F.col(k).alias(f"r_{k}") for k in ROLE_COLUMNS])
-    matches = [c[k].eqNullSafe(r[f"r_{k}"]) for k in ROLE_COLUMNS]
-    with_role = c.join(r, matches[0] & matches[1] & matches[2]) \
-        .select("tconst", "ordering", "nconst", "role_key")
+    # Stored, so that both halves of the credits are split by the same roles.
+    common = stored(common_roles(c, r), "common-roles")
+    matches = null_safe_match(c, common, ROLE_COLUMNS, [f"r_{k}" for k in ROLE_COLUMNS])
+    rare = c.join(F.broadcast(common), matches, "left_anti")
+    with_role = c.join(F.broadcast(common), matches).select("tconst", "ordering", "nconst", "role_key").unionByName(
+        rare.join(r, null_safe_match(rare, r, ROLE_COLUMNS, [f"r_{k}" for k in ROLE_COLUMNS]))
+        .select("tconst", "ordering", "nconst", "role_key"))
     p = people.select(F.col("nconstid"), "person_key")
     with_person = with_role.join(p, with_role.nconst == p.nconstid, "left") \
         .select("tconst", "ordering", "role_key", "person_key",

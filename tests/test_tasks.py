@@ -93,3 +93,33 @@ def test_credits_are_resolved_once_for_the_fact_and_its_rejects(spark, scratch,
     assert sorted(map(str, (tuple(r) for r in rejects.collect()))) == sorted(map(str, [
         ("tt9", 1, "nm1", "unknown_title"), ("tt9", 1, "nm1", "unknown_title"), ("tt9", 2, "nm9", "unknown_title"),
         ("tt1", 2, None, "null_person"), ("tt1", 3, "nm9", "unknown_person"), ("tt9", 3, None, "unknown_title")]))
+
+
+def test_titles_are_put_together_and_numbered_in_one_move(spark, monkeypatch):
+    monkeypatch.setattr(warehouse, "with_surrogate_key", lambda df, *args, **choices: df)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        imports = imports_from(spark, title_basics_import=[title("tt1"), title("tt2"), title("tt2")])
+        found = warehouse.dim_title(imports.title_basics_import, imports.episode, imports.akas)
+        plan = found._jdf.queryExecution().executedPlan().toString()
+        assert len(re.findall(r"Exchange \w+partitioning", plan)) == 1
+        assert sorted(r.tconstid for r in found.collect()) == ["tt1", "tt2", "tt2"]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_credits_with_a_common_role_are_not_moved_to_find_it(spark):
+    imports = imports_from(spark, title_basics_import=[title("tt1")], name_basics_import=[person("nm1")],
+                           principals=[credit("tt1", i, "nm1", "self" if i % 1000 == 0 else "director") for i in range(3000)])
+    titles, people = imports.title_basics_import, imports.name_basics_import
+    keys = (titles.selectExpr("tconst tconstid", "1L title_key"), people.selectExpr("nconst nconstid", "1L person_key"))
+    roles = warehouse.role_rows(imports.principals).selectExpr("if(category = 'self', 1L, 2L) role_key", "*")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = warehouse.keyed_credits(imports.principals, *keys, roles)
+        assert "BroadcastHashJoin" in found._jdf.queryExecution().executedPlan().toString()
+        assert {r.role_key: r["count"] for r in found.groupBy("role_key").count().collect()} == {1: 3, 2: 2997}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
